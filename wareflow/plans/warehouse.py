@@ -14,6 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wareflow.plans import logistics_base as lb
+from wareflow.plans import logistics_reports as lr
 from wareflow.plans import retail_base as rb
 from wareflow.plans import retail_reports as rr
 from wareflow.sources import applog
@@ -52,6 +54,179 @@ class Warehouse:
         """The same warehouse on another business date (shares the raw reads)."""
         return Warehouse(self.spark, self.raw, d, self.login_zone)
 
+    # ------------------------------------------------------------- logistics
+    @cached_property
+    def logistics_org_dimension(self) -> DataFrame:
+        return lb.logistics_org_dimension(self.raw.geo_area)
+
+    @cached_property
+    def district_geography(self) -> DataFrame:
+        return lb.district_geography(self.raw.geo_area, self.logistics_org_dimension)
+
+    @cached_property
+    def area_names(self) -> DataFrame:
+        return lb.area_names(self.raw.geo_area)
+
+    @cached_property
+    def live_waybill_rows(self) -> DataFrame:
+        return lb.live_waybill_rows(self.raw.waybill, self.d)
+
+    @cached_property
+    def latest_waybills(self) -> DataFrame:
+        return lb.latest_waybills(self.live_waybill_rows)
+
+    @cached_property
+    def waybill_cargo_fact(self) -> DataFrame:
+        return lb.waybill_cargo_fact(self.latest_waybills)
+
+    @cached_property
+    def waybill_milestones(self) -> DataFrame:
+        return lb.waybill_milestones(self.live_waybill_rows)
+
+    @cached_property
+    def waybill_lifecycle(self) -> DataFrame:
+        return lb.waybill_lifecycle(self.latest_waybills)
+
+    @cached_property
+    def trip_fact(self) -> DataFrame:
+        return lb.trip_fact(self.raw.transport_task)
+
+    @cached_property
+    def hub_events(self) -> DataFrame:
+        return lb.hub_events(self.raw.hub_bound)
+
+    @cached_property
+    def shift_dimension(self) -> DataFrame:
+        return lb.shift_dimension(self.raw.transport_task)
+
+    @cached_property
+    def truck_dimension(self) -> DataFrame:
+        return lb.truck_dimension(self.raw.transport_task)
+
+    @cached_property
+    def driver_dimension(self) -> DataFrame:
+        return lb.driver_dimension(self.raw.transport_task)
+
+    @cached_property
+    def courier_dimension(self) -> DataFrame:
+        return lb.courier_dimension(self.hub_events, self.logistics_org_dimension)
+
+    @cached_property
+    def complex_dimension(self) -> DataFrame:
+        return lb.complex_dimension(self.latest_waybills, self.raw.geo_area, self.district_geography)
+
+    @cached_property
+    def shipper_dimension(self) -> DataFrame:
+        return lb.shipper_dimension(self.raw.waybill)
+
+    @cached_property
+    def org_cargo_orders_daily(self) -> DataFrame:
+        return lr.org_cargo_orders_daily(self.waybill_cargo_fact, self.district_geography,
+                                         self.area_names)
+
+    @cached_property
+    def org_pickups_daily(self) -> DataFrame:
+        return lr.org_pickups_daily(self.waybill_milestones, self.district_geography)
+
+    @cached_property
+    def org_deliveries_daily(self) -> DataFrame:
+        return lr.org_deliveries_daily(self.waybill_milestones, self.district_geography)
+
+    @cached_property
+    def org_sorts_daily(self) -> DataFrame:
+        return lr.org_sorts_daily(self.hub_events, self.logistics_org_dimension)
+
+    @cached_property
+    def org_truck_trips_daily(self) -> DataFrame:
+        return lr.org_truck_trips_daily(self.trip_fact, self.logistics_org_dimension)
+
+    @cached_property
+    def dispatches_daily(self) -> DataFrame:
+        return lr.dispatches_daily(self.waybill_milestones)
+
+    @cached_property
+    def org_cargo_orders_trailing(self) -> DataFrame:
+        return lr.org_cargo_orders_trailing(self.org_cargo_orders_daily, self.d)
+
+    @cached_property
+    def org_pickups_trailing(self) -> DataFrame:
+        return lr.org_pickups_trailing(self.org_pickups_daily, self.d)
+
+    @cached_property
+    def org_deliveries_trailing(self) -> DataFrame:
+        return lr.org_deliveries_trailing(self.org_deliveries_daily, self.d)
+
+    @cached_property
+    def org_sorts_trailing(self) -> DataFrame:
+        return lr.org_sorts_trailing(self.org_sorts_daily, self.d)
+
+    @cached_property
+    def shift_trips_trailing(self) -> DataFrame:
+        return lr.shift_trips_trailing(self.trip_fact, self.logistics_org_dimension, self.d)
+
+    @cached_property
+    def waybill_stats(self) -> DataFrame:
+        return lr.waybill_stats(self.org_cargo_orders_daily, self.d)
+
+    @cached_property
+    def cargo_type_stats(self) -> DataFrame:
+        return lr.cargo_type_stats(self.org_cargo_orders_daily, self.d)
+
+    @cached_property
+    def pickup_dispatch_stats(self) -> DataFrame:
+        return lr.pickup_dispatch_stats(self.waybill_milestones, self.d)
+
+    @cached_property
+    def dispatches_to_date(self) -> DataFrame:
+        return lr.dispatches_to_date(self.dispatches_daily, self.d)
+
+    @cached_property
+    def transfers_to_date(self) -> DataFrame:
+        return lr.transfers_to_date(self.waybill_milestones, self.d)
+
+    @cached_property
+    def in_transit_to_date(self) -> DataFrame:
+        return lr.in_transit_to_date(self.waybill_milestones, self.d)
+
+    @cached_property
+    def transport_stats(self) -> DataFrame:
+        return lr.transport_stats(self.trip_fact, self.d)
+
+    @cached_property
+    def city_logistics_stats(self) -> DataFrame:
+        return lr.city_logistics_stats(self.org_cargo_orders_daily, self.trip_fact,
+                                       self.logistics_org_dimension, self.area_names, self.d)
+
+    @cached_property
+    def org_logistics_stats(self) -> DataFrame:
+        return lr.org_logistics_stats(self.org_cargo_orders_daily, self.trip_fact,
+                                      self.logistics_org_dimension, self.d)
+
+    @cached_property
+    def shift_stats(self) -> DataFrame:
+        return lr.shift_stats(self.trip_fact, self.d)
+
+    @cached_property
+    def line_stats(self) -> DataFrame:
+        return lr.line_stats(self.trip_fact, self.raw.transport_task, self.d)
+
+    @cached_property
+    def driver_stats(self) -> DataFrame:
+        return lr.driver_stats(self.trip_fact, self.d)
+
+    @cached_property
+    def truck_type_stats(self) -> DataFrame:
+        return lr.truck_type_stats(self.trip_fact, self.d)
+
+    @cached_property
+    def express_stats(self) -> DataFrame:
+        return lr.express_stats(self.waybill_milestones, self.hub_events, self.d)
+
+    @cached_property
+    def express_by_area(self) -> DataFrame:
+        return lr.express_by_area(self.org_pickups_daily, self.org_deliveries_daily,
+                                  self.org_sorts_daily, self.raw.geo_area, self.d)
+
     # ---------------------------------------------------------------- retail
     @cached_property
     def log_page_views(self) -> DataFrame:

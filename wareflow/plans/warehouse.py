@@ -13,8 +13,14 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wareflow.plans import affinity as af
+from wareflow.plans import launches as nl
 from wareflow.plans import logistics_base as lb
+from wareflow.plans import monitoring as pm
+from wareflow.plans import ranking as pr
+from wareflow.plans import traffic as tr
 from wareflow.plans import logistics_reports as lr
 from wareflow.plans import retail_base as rb
 from wareflow.plans import retail_reports as rr
@@ -54,6 +60,166 @@ class Warehouse:
         """The same warehouse on another business date (shares the raw reads)."""
         return Warehouse(self.spark, self.raw, d, self.login_zone)
 
+    # ----------------------------------------------------------- launches
+    @cached_property
+    def launched_products(self) -> DataFrame:
+        return nl.launched_products(self.raw.sku_info, self.paid_line_fact, self.d)
+
+    @cached_property
+    def recent_launch_totals(self) -> DataFrame:
+        return nl.recent_launch_totals(self.launched_products, self.d)
+
+    @cached_property
+    def recent_by_tag(self) -> DataFrame:
+        return nl.recent_by_tag(self.launched_products, self.d)
+
+    @cached_property
+    def monthly_launches(self) -> DataFrame:
+        return nl.monthly_launches(self.launched_products, self.d)
+
+    @cached_property
+    def launch_list(self) -> DataFrame:
+        return nl.launch_list(self.launched_products)
+
+    @cached_property
+    def launch_monitor(self) -> DataFrame:
+        return nl.launch_monitor(self.launched_products, self.d - _dt.timedelta(days=30), self.d)
+
+    @cached_property
+    def launch_heatmap(self) -> DataFrame:
+        return nl.launch_heatmap(self.launched_products, self.d.year, self.d)
+
+    @cached_property
+    def tag_category_stats(self) -> DataFrame:
+        return nl.tag_category_stats(self.launched_products, self.d)
+
+    @cached_property
+    def top_by_tag(self) -> DataFrame:
+        return nl.top_by_tag(self.launched_products, self.d)
+
+    @cached_property
+    def recent_top_by_tag(self) -> DataFrame:
+        return nl.recent_top_by_tag(self.launched_products)
+
+    @cached_property
+    def price_histogram(self) -> DataFrame:
+        return nl.price_histogram(self.launched_products, self.d)
+
+    # ----------------------------------------------------------- affinity
+    @cached_property
+    def behaviour_records(self) -> DataFrame:
+        return af.behaviour_records(self.log_page_views, self.favorite_fact, self.paid_line_fact,
+                                    self.d)
+
+    @cached_property
+    def recent_behaviour(self) -> DataFrame:
+        return af.recent_behaviour(self.behaviour_records)
+
+    @cached_property
+    def anchor_products(self) -> DataFrame:
+        return af.anchor_products(self.recent_behaviour, self.sku_dimension)
+
+    @cached_property
+    def co_occurrence_pairs(self) -> DataFrame:
+        return af.co_occurrence_pairs(self.recent_behaviour)
+
+    @cached_property
+    def top_related_products(self) -> DataFrame:
+        return af.top_related_products(self.anchor_products, self.co_occurrence_pairs)
+
+    @cached_property
+    def cross_sell_effect(self) -> DataFrame:
+        return af.cross_sell_effect(self.co_occurrence_pairs)
+
+    @cached_property
+    def guided_edges(self) -> DataFrame:
+        return af.guided_edges(self.log_page_views, self.d)
+
+    @cached_property
+    def top_guides(self) -> DataFrame:
+        return af.top_guides(self.guided_edges, self.recent_behaviour)
+
+    @cached_property
+    def guide_details(self) -> DataFrame:
+        return af.guide_details(self.guided_edges, self.recent_behaviour, self.top_guides)
+
+    # --------------------------------------------------------- monitoring
+    @cached_property
+    def sku_visits(self) -> DataFrame:
+        return pm.sku_visits(self.log_page_views)
+
+    @cached_property
+    def item_daily_monitor(self) -> DataFrame:
+        return pm.item_daily_monitor(self.sku_visits, self.favorite_fact, self.cart_add_fact,
+                                     self.paid_line_fact, self.sku_dimension)
+
+    @cached_property
+    def shop_daily_monitor(self) -> DataFrame:
+        return pm.shop_daily_monitor(self.item_daily_monitor)
+
+    @cached_property
+    def item_band_board(self) -> DataFrame:
+        return pm.item_band_board(self.item_daily_monitor, self.sku_dimension, self.d)
+
+    @cached_property
+    def product_efficiency(self) -> DataFrame:
+        return pm.product_efficiency(self.sku_visits, self.favorite_fact, self.cart_add_fact,
+                                     self.order_line_fact, self.paid_line_fact, self.sku_dimension)
+
+    @cached_property
+    def product_zones(self) -> DataFrame:
+        return pm.product_zones(self.paid_line_fact, self.sku_dimension)
+
+    # ------------------------------------------------------------ ranking
+    @cached_property
+    def product_daily_rows(self) -> DataFrame:
+        return pr.product_daily_rows(self.sku_visits, self.paid_line_fact, self.sku_dimension)
+
+    @cached_property
+    def product_sales_ranking(self) -> DataFrame:
+        return pr.product_sales_ranking(self.product_daily_rows)
+
+    @cached_property
+    def top_traffic_sources(self) -> DataFrame:
+        return pr.top_traffic_sources(self.sku_visits, self.paid_line_fact, self.d)
+
+    @cached_property
+    def top_skus_per_spu(self) -> DataFrame:
+        return pr.top_skus_per_spu(self.paid_line_fact, self.sku_dimension, self.d)
+
+    @cached_property
+    def product_sales_summary(self) -> DataFrame:
+        return pr.product_sales_summary(self.sku_visits, self.paid_line_fact, self.sku_dimension,
+                                        self.d)
+
+    # ------------------------------------------------------------ traffic
+    @cached_property
+    def store_visit_detail(self) -> DataFrame:
+        return tr.store_visit_detail(self.log_page_views)
+
+    @cached_property
+    def store_visits(self) -> DataFrame:
+        return tr.store_visits(self.log_page_views)
+
+    @cached_property
+    def entry_page_summary(self) -> DataFrame:
+        return tr.entry_page_summary(self.store_visits, self.d)
+
+    @cached_property
+    def mobile_entry_board(self) -> DataFrame:
+        views = applog.page_views(self.raw.app_log, ("os",))
+        visits = tr.store_visits(views).join(
+            views.groupBy("session_id", "dt").agg(F.min("os").alias("os")), ["session_id", "dt"])
+        return tr.mobile_entry_board(visits, self.d)
+
+    @cached_property
+    def page_visit_ranking(self) -> DataFrame:
+        return tr.page_visit_ranking(self.entry_page_summary, self.d)
+
+    @cached_property
+    def store_flow_paths(self) -> DataFrame:
+        return tr.store_flow_paths(self.log_page_views, self.d)
+
     # ------------------------------------------------------------- logistics
     @cached_property
     def logistics_org_dimension(self) -> DataFrame:

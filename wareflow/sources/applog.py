@@ -68,8 +68,9 @@ def parse_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("ts_ms", ts_ms).withColumn("is_valid", F.coalesce(valid, F.lit(False)))
 
 
-def page_view_columns(parsed: DataFrame) -> DataFrame:
-    """Project parsed lines to the page-view fact columns."""
+def page_view_columns(parsed: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
+    """Project parsed lines to the page-view fact columns (plus any extra
+    ``common`` fields, e.g. ``os``)."""
     c = "j.common"
     p = "j.page"
     view_time = epoch_ms_to_ts(F.col("ts_ms"))
@@ -88,11 +89,12 @@ def page_view_columns(parsed: DataFrame) -> DataFrame:
         digits_to_long(F.col(f"{p}.during_time")).alias("during_time"),
         view_time.alias("view_time"),
         utc_date(view_time).alias("dt"),
+        *[F.col(f"{c}.{f}").alias(f) for f in extra_common],
         F.sha2(F.col("line"), 256).alias("line_key"),
     )
 
 
-def page_views(log: DataFrame) -> DataFrame:
+def page_views(log: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
     """Page-view fact from raw log lines, one row per distinct line text.
 
     Lines are deduplicated on a SHA-256 of their text after parsing and
@@ -101,7 +103,8 @@ def page_views(log: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(log.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
-    return page_view_columns(views).dropDuplicates(["line_key"]).drop("line_key")
+    out = page_view_columns(views, extra_common)
+    return out.dropDuplicates(["line_key"]).drop("line_key")
 
 
 def quarantine(log: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ headers AS (
     SELECT order_id, user_id, province_id
     FROM (SELECT order_id, user_id, province_id,
                  row_number() OVER (PARTITION BY order_id
-                                    ORDER BY operate_time DESC NULLS LAST, order_status DESC) AS rn
+                                    ORDER BY operate_time DESC NULLS LAST, order_status DESC, user_id DESC NULLS LAST, province_id DESC NULLS LAST, total_amount DESC NULLS LAST, activity_reduce_amount DESC NULLS LAST, coupon_reduce_amount DESC NULLS LAST, original_total_amount DESC NULLS LAST, create_time DESC NULLS LAST) AS rn
           FROM order_info)
     WHERE rn = 1
 ),

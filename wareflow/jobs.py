@@ -702,3 +702,38 @@ def guide_details(spark: SparkSession, root: str,
                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per top guiding product and next product: users, favourites, payments."""
     return Warehouse(spark, root, d).guide_details
+
+
+def retail_daily_run(spark: SparkSession, root: str,
+                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Load every retail table of day d in layer order; status per table."""
+    from wareflow.plans.runs import retail_daily_run as run
+    return run(spark, root, d)
+
+
+def logistics_daily_run(spark: SparkSession, root: str,
+                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Load every carrier table of day d in layer order, resuming after a stop."""
+    from wareflow.plans.runs import logistics_daily_run as run
+    return run(spark, root, d)
+
+
+def report_history_merge(spark: SparkSession, root: str,
+                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """A report's stored history after day d is merged in (and merged again)."""
+    from wareflow.plans.runs import report_history_merge as merge
+    return merge(spark, root, d)
+
+
+def log_stream_page_views(spark: SparkSession, root: str,
+                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Page views built by the streaming job over every landed log file."""
+    import os
+    import uuid
+
+    from wareflow.session import scratch_path
+    from wareflow.streaming import log_stream
+    landing = os.path.join(root, "app_log")
+    source = landing if os.path.isdir(landing) else os.path.join(root, "{app_log.parquet}")
+    out_dir = scratch_path(spark, f"log-stream-{uuid.uuid4().hex}")
+    return log_stream.run_to_end(spark, source, out_dir)

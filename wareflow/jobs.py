@@ -737,3 +737,21 @@ def log_stream_page_views(spark: SparkSession, root: str,
     source = landing if os.path.isdir(landing) else os.path.join(root, "{app_log.parquet}")
     out_dir = scratch_path(spark, f"log-stream-{uuid.uuid4().hex}")
     return log_stream.run_to_end(spark, source, out_dir)
+
+
+def coupon_dimension(spark: SparkSession, root: str,
+                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """One row per coupon: decoded type, usage range and rule text."""
+    return Warehouse(spark, root, d).coupon_dimension
+
+
+def activity_dimension(spark: SparkSession, root: str,
+                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """One row per promotion rule: decoded activity type and rule text."""
+    return Warehouse(spark, root, d).activity_dimension
+
+
+def promo_slot_dimension(spark: SparkSession, root: str,
+                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Day-d snapshot of promotion slots and of marketing channels."""
+    return Warehouse(spark, root, d).promo_slot_dimension

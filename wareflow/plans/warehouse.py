@@ -19,6 +19,7 @@ from wareflow.plans import affinity as af
 from wareflow.plans import launches as nl
 from wareflow.plans import logistics_base as lb
 from wareflow.plans import monitoring as pm
+from wareflow.plans import promotions as pp
 from wareflow.plans import ranking as pr
 from wareflow.plans import traffic as tr
 from wareflow.plans import logistics_reports as lr
@@ -60,6 +61,19 @@ class Warehouse:
         """The same warehouse on another business date (shares the raw reads)."""
         return Warehouse(self.spark, self.raw, d, self.login_zone)
 
+    # --------------------------------------------------------- promotions
+    @cached_property
+    def coupon_dimension(self) -> DataFrame:
+        return pp.coupon_dimension(self.order_line_fact, self.sku_dimension)
+
+    @cached_property
+    def activity_dimension(self) -> DataFrame:
+        return pp.activity_dimension(self.order_line_fact, self.sku_dimension)
+
+    @cached_property
+    def promo_slot_dimension(self) -> DataFrame:
+        return pp.promo_slot_dimension(self.raw.app_log, self.d)
+
     # ----------------------------------------------------------- launches
     @cached_property
     def launched_products(self) -> DataFrame:

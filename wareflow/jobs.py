@@ -755,3 +755,9 @@ def promo_slot_dimension(spark: SparkSession, root: str,
                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Day-d snapshot of promotion slots and of marketing channels."""
     return Warehouse(spark, root, d).promo_slot_dimension
+
+
+def log_quarantine(spark: SparkSession, root: str,
+                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Client log lines that fail validation, with the day they were loaded."""
+    return Warehouse(spark, root, d).log_quarantine

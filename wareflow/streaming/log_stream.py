@@ -3,22 +3,23 @@
 The landing folder receives one or more files per load; each file is read
 once with an explicit schema (no inference on the stream).  Valid page-view
 lines go to a Parquet sink partitioned by event date; invalid lines go to a
-quarantine sink with their load date.  Both queries keep their progress in a
-checkpoint, so a stop at any point followed by a restart neither loses nor
-repeats a row: the file source remembers which files were committed and the
-file sink commits each batch atomically.
+quarantine sink partitioned by load date.  The file source records in the
+checkpoint which files each batch read, so a restart resumes at the first
+file not yet committed and a stop at any point loses nothing.
 
 Identical line texts are kept once even when they arrive in different
-batches.  Copies of a line share its event time, so de-duplication keys on
-(line hash, event time) under an event-time watermark; the state then only
-holds lines newer than the watermark delay, which must exceed the latest
-arrival of a late line (lines here arrive at most a few days late).
+batches.  The sink itself is the de-duplication state: each micro-batch
+keeps the lines whose hash is not yet stored under the event dates it
+touches (an anti-join that reads only those date partitions) and appends
+them.  A batch replayed after a failure therefore adds nothing twice, and no
+streaming state grows with the log.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,8 +32,6 @@ RAW_LOG_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()),
 ])
 
-DEFAULT_WATERMARK = "30 days"
-
 
 def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder (or glob) of raw log files as a stream."""
@@ -42,45 +41,61 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def stream_page_views(stream: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Streaming page views with cross-batch de-duplication of line texts."""
-    parsed = applog.parse_lines(stream.select("line"))
+def _append_unseen(batch: DataFrame, path: str, date_col: str) -> None:
+    """Append the rows whose ``line_key`` is not stored yet under their date."""
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["line_key", date_col])
+    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
+    if not dates:
+        return
+    try:
+        stored = (spark.read.parquet(path).where(F.col(date_col).isin(dates))
+                       .select("line_key", date_col))
+        batch = batch.join(stored, ["line_key", date_col], "left_anti")
+    except AnalysisException:
+        pass
+    batch.write.mode("append").partitionBy(date_col).parquet(path)
+
+
+def _page_view_batch(raw: DataFrame) -> DataFrame:
+    parsed = applog.parse_lines(raw.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
-    cols = applog.page_view_columns(views)
-    return (cols.withWatermark("view_time", watermark)
-                .dropDuplicatesWithinWatermark(["line_key", "view_time"])
-                .drop("line_key"))
+    return applog.page_view_columns(views)
 
 
-def stream_quarantine(stream: DataFrame) -> DataFrame:
-    parsed = applog.parse_lines(stream.select("line", "dt"))
-    return parsed.where(~F.col("is_valid")).select("line", F.col("dt").alias("load_dt"))
+def _quarantine_batch(raw: DataFrame) -> DataFrame:
+    parsed = applog.parse_lines(raw.select("line", "dt"))
+    return parsed.where(~F.col("is_valid")).select(
+        "line", F.col("dt").alias("load_dt"), F.sha2(F.col("line"), 256).alias("line_key"))
 
 
 def start(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
-          max_files_per_trigger: int | None = None,
-          watermark: str = DEFAULT_WATERMARK) -> list[StreamingQuery]:
-    """Start the page-view and quarantine queries writing under ``out_dir``.
-
-    ``out_dir`` holds ``page_views/`` (partitioned by ``dt``),
-    ``quarantine/`` (partitioned by ``load_dt``) and their checkpoints;
-    restarting with the same ``out_dir`` resumes where the last run stopped.
-    """
-    stream = read_log_stream(spark, source, max_files_per_trigger)
-    queries = []
-    for name, df, part in (("page_views", stream_page_views(stream, watermark), "dt"),
-                           ("quarantine", stream_quarantine(stream), "load_dt")):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                    .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", name))
-                    .partitionBy(part))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime="1 minute")
-        queries.append(writer.start(os.path.join(out_dir, name)))
-    return queries
+          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the job writing ``page_views/`` (by ``dt``) and ``quarantine/``
+    (by ``load_dt``) under ``out_dir``; its checkpoint lives there too, so a
+    restart with the same ``out_dir`` resumes where the last run stopped."""
+    views_path = os.path.join(out_dir, "page_views")
+    bad_path = os.path.join(out_dir, "quarantine")
+
+    def load(raw: DataFrame, batch_id: int) -> None:
+        _append_unseen(_page_view_batch(raw), views_path, "dt")
+        _append_unseen(_quarantine_batch(raw), bad_path, "load_dt")
+
+    writer = (read_log_stream(spark, source, max_files_per_trigger).writeStream
+              .foreachBatch(load)
+              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()
+
+
+def read_page_views(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The page views written so far (without the de-duplication key)."""
+    cols = [f.name for f in applog.PAGE_VIEW_SCHEMA.fields]
+    return spark.read.parquet(os.path.join(out_dir, "page_views")).select(*cols)
 
 
 def run_to_end(spark: SparkSession, source: str, out_dir: str, **kwargs) -> DataFrame:
-    """Process every file available now, then return the committed page views."""
-    for q in start(spark, source, out_dir, available_now=True, **kwargs):
-        q.awaitTermination()
-    return spark.read.schema(applog.PAGE_VIEW_SCHEMA).parquet(os.path.join(out_dir, "page_views"))
+    """Process every file available now, then return the stored page views."""
+    start(spark, source, out_dir, available_now=True, **kwargs).awaitTermination()
+    return read_page_views(spark, out_dir)

@@ -31,3 +31,22 @@ def test_co_occurrence_matches_brute_force_and_is_symmetric(spark):
     expect = {k: v for k, v in sums.items() if any(v)}
     assert got == expect
     assert all(got[(b, a)] == v for (a, b), v in got.items())
+
+
+def test_guided_edges_cross_hour_buckets_exactly(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    base = dt.datetime(2025, 6, 30, 0, 0, 0)
+    # (user, sku, seconds after base): made-up visits around bucket edges.
+    rows = [(1, 10, 3599), (1, 11, 3600),      # 1 s apart across a bucket edge: edge
+            (1, 12, 7300), (1, 13, 10901),     # 3601 s apart: no edge
+            (1, 14, 14000), (1, 15, 21000),    # two buckets apart: no edge
+            (2, 20, 100), (2, 20, 200), (2, 21, 3700)]  # same product, then 3500 s: edge
+    views = spark.createDataFrame(
+        [(u, "good_detail", str(s), base + dt.timedelta(seconds=t)) for u, s, t in rows],
+        "user_id long, page_id string, item string, view_time timestamp")
+    got = {tuple(r) for r in affinity.guided_edges(views, dt.date(2025, 7, 1)).select(
+        "user_id", "sku_id", "next_sku_id").orderBy(F.col("user_id")).collect()}
+    assert got == {(1, 10, 11), (2, 20, 21)}

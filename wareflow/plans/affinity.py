@@ -125,14 +125,34 @@ def cross_sell_effect(pairs: DataFrame, k: int = 10, related_k: int = 10) -> Dat
 
 def guided_edges(page_views: DataFrame, d: _dt.date, max_gap: int = MAX_GAP_SECONDS,
                  days: int = LOOKBACK_DAYS) -> DataFrame:
-    """(user, sku_id, next_sku_id) moves to a different product within max_gap s."""
-    visits = detail_visits(page_views, d, days)
-    w = Window.partitionBy("user_id").orderBy("view_time", "sku_id")
+    """(user, sku_id, next_sku_id) moves to a different product within max_gap s.
+
+    A user's visits are ordered by time (ties by SKU) and each visit is
+    paired with the next one.  The ordering window is keyed on (user, time
+    bucket of max_gap seconds) rather than the user alone, so one very
+    active user is spread over many tasks.  A next visit close enough to
+    count lies in the same bucket or the following one; for the last visit
+    of a bucket it is the first visit of the next bucket, found with two
+    aggregations and a join on (user, bucket).
+    """
     secs = F.floor(F.unix_millis("view_time") / 1000)
-    steps = visits.select("user_id", "sku_id", secs.alias("s"),
-                          F.lead("sku_id").over(w).alias("next_sku_id"),
-                          F.lead(secs).over(w).alias("next_s"))
-    return (steps.where(F.col("next_sku_id").isNotNull() & (F.col("next_sku_id") != F.col("sku_id"))
+    visits = detail_visits(page_views, d, days).select(
+        "user_id", "sku_id", "view_time", secs.alias("s"),
+        F.floor(secs / max_gap).alias("bucket"))
+    w = Window.partitionBy("user_id", "bucket").orderBy("view_time", "sku_id")
+    inner = visits.select("user_id", "sku_id", "s", F.lead("sku_id").over(w).alias("next_sku_id"),
+                          F.lead("s").over(w).alias("next_s"))
+    ends = visits.groupBy("user_id", "bucket").agg(
+        F.max(F.struct("view_time", "sku_id", "s")).alias("last"),
+        F.min(F.struct("view_time", "sku_id", "s")).alias("first"))
+    last = ends.select("user_id", (F.col("bucket") + 1).alias("bucket"),
+                       F.col("last.sku_id").alias("sku_id"), F.col("last.s").alias("s"))
+    first = ends.select("user_id", "bucket", F.col("first.sku_id").alias("next_sku_id"),
+                        F.col("first.s").alias("next_s"))
+    across = last.join(first, ["user_id", "bucket"]).select(
+        "user_id", "sku_id", "s", "next_sku_id", "next_s")
+    steps = inner.where(F.col("next_sku_id").isNotNull()).unionByName(across)
+    return (steps.where((F.col("next_sku_id") != F.col("sku_id"))
                         & ((F.col("next_s") - F.col("s")) <= max_gap))
                  .select("user_id", "sku_id", "next_sku_id").distinct())
 

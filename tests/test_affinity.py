@@ -42,7 +42,7 @@ def test_guided_edges_cross_hour_buckets_exactly(spark):
     # (user, sku, seconds after base): made-up visits around bucket edges.
     rows = [(1, 10, 3599), (1, 11, 3600),      # 1 s apart across a bucket edge: edge
             (1, 12, 7300), (1, 13, 10901),     # 3601 s apart: no edge
-            (1, 14, 14000), (1, 15, 21000),    # two buckets apart: no edge
+            (1, 14, 14600), (1, 15, 21000),    # next bucket but 3699 s, then 6400 s: none
             (2, 20, 100), (2, 20, 200), (2, 21, 3700)]  # same product, then 3500 s: edge
     views = spark.createDataFrame(
         [(u, "good_detail", str(s), base + dt.timedelta(seconds=t)) for u, s, t in rows],

@@ -230,8 +230,15 @@ def upsert_order_state(current: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def order_headers(order_info: DataFrame) -> DataFrame:
-    """order_id -> user_id, province_id of the order's latest version."""
-    return order_state(order_info).select("order_id", "user_id", "province_id")
+    """order_id -> user_id, province_id of the order's latest version.
+
+    Only the ordering columns and the two looked-up columns travel through
+    the shuffle; the tie rule is that of :func:`order_state`, whose first
+    tie-breakers are these same two columns.
+    """
+    return latest_per_key(order_info, ["order_id"],
+                          [F.col("operate_time").isNotNull(), F.col("operate_time"),
+                           F.col("order_status")], cols=["user_id", "province_id"])
 
 
 ORDER_LINE_COLUMNS = ("detail_id", "order_id", "user_id", "province_id", "sku_id", "sku_num",

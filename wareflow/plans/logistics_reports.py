@@ -330,7 +330,8 @@ def line_stats(trips: DataFrame, tasks: DataFrame, d: _dt.date) -> DataFrame:
 
 def driver_stats(trips: DataFrame, d: _dt.date) -> DataFrame:
     """Per 7/30 days and driver; a two-driver trip gives each driver half the
-    distance and time but a full trip (and a full late trip)."""
+    distance and time but a full trip (and a full late trip).  Means are
+    taken from the exact sums of halves, rounded once."""
     two = F.col("driver2_emp_id").isNotNull()
     share = F.when(two, F.lit(0.5)).otherwise(F.lit(1.0)).cast("decimal(2,1)")
     slots = F.explode(F.filter(F.array(F.col("driver1_emp_id"), F.col("driver2_emp_id")),
@@ -340,14 +341,13 @@ def driver_stats(trips: DataFrame, d: _dt.date) -> DataFrame:
         (F.col("actual_distance") * share).alias("dist"),
         (F.col("trans_time_sec").cast("decimal(20,0)") * share).alias("secs"))
     agg = rows.groupBy("recent_days", "driver_emp_id").agg(
-        F.count(F.lit(1)).alias("trans_finish_count"),
-        F.sum("dist").cast("decimal(18,2)").alias("trans_finish_distance"),
-        F.sum("secs").cast("decimal(18,1)").alias("trans_finish_dur_sec"),
-        F.count_if(F.col("is_late")).alias("trans_finish_late_count"))
+        F.count(F.lit(1)).alias("trans_finish_count"), F.sum("dist").alias("dist"),
+        F.sum("secs").alias("secs"), F.count_if(F.col("is_late")).alias("trans_finish_late_count"))
     return agg.select(
         F.lit(d).alias("dt"), "recent_days", "driver_emp_id", "trans_finish_count",
-        "trans_finish_distance", "trans_finish_dur_sec", *_trip_means(),
-        "trans_finish_late_count")
+        F.col("dist").cast("decimal(18,2)").alias("trans_finish_distance"),
+        F.col("secs").cast("decimal(18,1)").alias("trans_finish_dur_sec"),
+        *_trip_means(dist="dist", secs="secs"), "trans_finish_late_count")
 
 
 def truck_type_stats(trips: DataFrame, d: _dt.date) -> DataFrame:

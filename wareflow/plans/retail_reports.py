@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wareflow.functions import ratio, round_half_up, utc_date
 from wareflow.operators import explode_windows, in_window, top_k_per_group
+from wareflow.operators.sequence import sequence_in_groups
 from wareflow.plans.retail_base import brand_names
 
 WINDOWS = (1, 7, 30)
@@ -241,11 +242,15 @@ def channel_visitors_approx(page_views: DataFrame, d: _dt.date, rsd: float = 0.0
 
 
 def page_path_report(page_views: DataFrame, d: _dt.date) -> DataFrame:
-    """Counts of step-numbered page-to-page moves within the sessions of d."""
+    """Counts of step-numbered page-to-page moves within the sessions of d.
+
+    Steps are numbered per session in 10-minute buckets with carried
+    offsets, so one very long session does not become one long task.
+    """
     day = page_views.where(F.col("dt") == F.lit(d)).select("session_id", "view_time", "page_id")
-    w = Window.partitionBy("session_id").orderBy("view_time", "page_id")
-    steps = (day.withColumn("n", F.row_number().over(w))
-                .withColumn("next_page", F.lead("page_id").over(w)))
+    bucket = F.floor(F.unix_millis("view_time") / 600_000)
+    steps = sequence_in_groups(day, ["session_id"], ["view_time", "page_id"], bucket, ["page_id"]) \
+        .withColumnRenamed("pos", "n").withColumnRenamed("next_page_id", "next_page")
     source = F.concat(F.lit("step-"), F.col("n").cast("string"), F.lit(":"), F.col("page_id"))
     target = F.when(F.col("next_page").isNull(), F.lit("null")).otherwise(
         F.concat(F.lit("step-"), (F.col("n") + 1).cast("string"), F.lit(":"), F.col("next_page")))

@@ -8,17 +8,24 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.functions import ratio, round_half_up
 from wareflow.operators import in_window, top_k
+from wareflow.operators.sequence import sequence_in_groups
 
 VISIT_KEYS = ["session_id", "dt"]
 
 
-def _ordered() -> Window:
-    return Window.partitionBy(*VISIT_KEYS).orderBy("view_time", "page_id")
+# Ordering inside a visit runs per (visit, 10-minute bucket); see
+# wareflow.operators.sequence.
+BUCKET_MS = 600_000
+
+
+def _sequenced(views: DataFrame, keys: list[str], firsts=()) -> DataFrame:
+    bucket = F.floor(F.unix_millis("view_time") / BUCKET_MS)
+    return sequence_in_groups(views, keys, ["view_time", "page_id"], bucket, ["page_id"], firsts)
 
 
 def store_visit_detail(page_views: DataFrame) -> DataFrame:
@@ -26,21 +33,16 @@ def store_visit_detail(page_views: DataFrame) -> DataFrame:
 
     Visits with a single view give one row with no destination, position 0.
     """
-    w = _ordered()
-    whole = Window.partitionBy(*VISIT_KEYS)
-    rows = page_views.select(
-        "session_id", "dt", "device_id", "page_id", "last_page_id",
-        F.row_number().over(w).alias("n"), F.count(F.lit(1)).over(whole).alias("views"),
-        F.first("page_id").over(w).alias("entry_page"),
-        F.first("device_id").over(w).alias("entry_device"),
-        F.first("last_page_id").over(w).alias("entry_last"))
-    keep = (F.col("n") > 1) | (F.col("views") == 1)
-    single = F.col("views") == 1
-    return rows.where(keep).select(
-        "dt", "session_id", F.col("entry_device").alias("device_id"), "entry_page",
+    views = page_views.select("session_id", "dt", "device_id", "page_id", "last_page_id",
+                              "view_time")
+    rows = _sequenced(views, VISIT_KEYS, ["page_id", "device_id", "last_page_id"])
+    single = F.col("group_rows") == 1
+    return rows.where((F.col("pos") > 1) | single).select(
+        "dt", "session_id", F.col("first_device_id").alias("device_id"),
+        F.col("first_page_id").alias("entry_page"),
         F.when(single, F.lit(None).cast("string")).otherwise(F.col("page_id")).alias("destination_page"),
-        F.when(single, F.lit(0)).otherwise(F.col("n") - 1).cast("int").alias("position"),
-        F.col("entry_last").isNull().alias("is_direct"))
+        F.when(single, F.lit(0)).otherwise(F.col("pos") - 1).cast("int").alias("position"),
+        F.col("first_last_page_id").isNull().alias("is_direct"))
 
 
 def store_visits(page_views: DataFrame) -> DataFrame:
@@ -98,10 +100,11 @@ def store_flow_paths(page_views: DataFrame, d: _dt.date) -> DataFrame:
 
     The grand total is a scalar subquery evaluated by Spark, not a join.
     """
-    day = page_views.where(F.col("dt") == F.lit(d))
-    w = _ordered()
-    moves = day.select("device_id", F.col("page_id").alias("source_page"),
-                       F.lead("page_id").over(w).alias("destination_page")).where(
+    day = page_views.where(F.col("dt") == F.lit(d)).select(
+        "session_id", "dt", "device_id", "page_id", "view_time")
+    moves = _sequenced(day, VISIT_KEYS).select(
+        "device_id", F.col("page_id").alias("source_page"),
+        F.col("next_page_id").alias("destination_page")).where(
         F.col("destination_page").isNotNull())
     per = moves.groupBy("source_page", "destination_page").agg(
         F.count_distinct("device_id").alias("visitor_count"))

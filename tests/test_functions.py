@@ -56,3 +56,13 @@ def test_text_times_are_read_as_utc_whatever_the_session_zone(spark):
 def test_digits_to_long_rejects_non_integers(spark):
     df = spark.createDataFrame([("42",), ("-7",), ("1.5",), ("x1",), (None,)], "s string")
     assert [r[0] for r in df.select(digits_to_long(F.col("s"))).collect()] == [42, -7, None, None, None]
+
+
+def test_mask_columns_applies_each_rule(spark):
+    from wareflow.functions import mask_columns
+
+    # Made-up personal data for the test.
+    df = spark.createDataFrame([("Lee Ann", "13812345678", "x@y", "k")], "name string, phone string, email string, other string")
+    out = mask_columns(df, {"name": ("first_char", None), "phone": ("md5_if", r"^1[3-9][0-9]{9}$"),
+                            "email": ("md5_if", r"^[a-z]+@[a-z]+(\.[a-z]+)+$")}).collect()[0]
+    assert out.name == "L*" and len(out.phone) == 32 and out.email is None and out.other == "k"

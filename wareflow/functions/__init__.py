@@ -10,6 +10,7 @@ from wareflow.functions.columns import (
     digits_to_long,
     epoch_ms_to_ts,
     first_char_mask,
+    mask_columns,
     md5_if_match,
     parse_utc_text,
     ratio,
@@ -23,6 +24,6 @@ from wareflow.functions.columns import (
 
 __all__ = [
     "END_OF_TIME", "band", "digits_to_long", "epoch_ms_to_ts",
-    "first_char_mask", "md5_if_match", "parse_utc_text", "ratio",
+    "first_char_mask", "mask_columns", "md5_if_match", "parse_utc_text", "ratio",
     "round_half_up", "shift_zone", "strip_ws", "trunc_long", "utc_date", "utc_midnight",
 ]

@@ -121,3 +121,24 @@ def band(value, edges: Sequence, labels: Sequence[str]) -> Column:
         cond = v <= F.lit(edge)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.when(v.isNotNull(), labels[-1])
+
+
+def mask_columns(df, policy: dict[str, tuple[str, str | None]]):
+    """Apply a masking rule to each column named in ``policy``.
+
+    Rules: ``("first_char", None)`` keeps the first character and adds ``*``;
+    ``("md5", None)`` hashes the text; ``("md5_if", pattern)`` hashes only
+    text that fully matches ``pattern`` and gives NULL otherwise.  Other
+    columns pass through unchanged.
+    """
+    rules = {"first_char": lambda c, _: first_char_mask(c),
+             "md5": lambda c, _: F.md5(F.col(c)),
+             "md5_if": lambda c, p: md5_if_match(c, p)}
+    cols = []
+    for name in df.columns:
+        if name in policy:
+            kind, arg = policy[name]
+            cols.append(rules[kind](name, arg).alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)

@@ -761,3 +761,9 @@ def log_quarantine(spark: SparkSession, root: str,
                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Client log lines that fail validation, with the day they were loaded."""
     return Warehouse(spark, root, d).log_quarantine
+
+
+def region_dimension(spark: SparkSession, root: str,
+                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Live areas (provinces, cities, districts) with parent, level and codes."""
+    return Warehouse(spark, root, d).region_dimension

@@ -84,6 +84,14 @@ def logistics_org_dimension(geo_area: DataFrame) -> DataFrame:
                              "parent_org_id", "parent_org_name"))
 
 
+def region_dimension(geo_area: DataFrame) -> DataFrame:
+    """Live areas: id, parent, level, name, code and short name."""
+    return live(geo_area).select(F.col("area_id").alias("region_id"), "parent_id",
+                                 F.col("area_level").cast("int").alias("region_level"),
+                                 F.col("area_name").alias("region_name"),
+                                 F.col("dict_code").alias("region_code"), "short_name")
+
+
 def district_geography(geo_area: DataFrame, org_dim: DataFrame) -> DataFrame:
     """district_id -> its live station, city and province (names included)."""
     areas = geo_area.select("area_id", "parent_id", "area_name")

@@ -272,19 +272,27 @@ def churn_and_return_report(logins_td_d: DataFrame, logins_td_prev: DataFrame, d
     ).select(F.lit(d).alias("dt"), "user_churn_count", "user_back_count")
 
 
+RETENTION_SQL = """
+SELECT :d AS dt,
+       login_date_first AS create_date,
+       CAST(datediff(:d, login_date_first) AS INT) AS retention_day,
+       count_if(login_date_last = :d) AS retention_count,
+       count(*) AS new_user_count,
+       CAST(round(CAST(count_if(login_date_last = :d) * 100 AS DECIMAL(20,4))
+                  / CAST(count(*) AS DECIMAL(20,4)), 2) AS DECIMAL(16,2)) AS retention_rate
+FROM {logins}
+WHERE login_date_first BETWEEN date_sub(:d, 7) AND date_sub(:d, 1)
+GROUP BY login_date_first
+"""
+
+
 def retention_report(logins_td: DataFrame, d: _dt.date) -> DataFrame:
-    """Registration cohorts of D-7..D-1: size, users active on D, rate x 100."""
-    cohort = logins_td.where(F.col("login_date_first").between(
-        F.lit(d - _dt.timedelta(days=7)), F.lit(d - _dt.timedelta(days=1))))
-    agg = cohort.groupBy(F.col("login_date_first").alias("create_date")).agg(
-        F.count(F.lit(1)).alias("new_user_count"),
-        F.count_if(F.col("login_date_last") == F.lit(d)).alias("retention_count"))
-    return agg.select(
-        F.lit(d).alias("dt"), "create_date",
-        F.datediff(F.lit(d), F.col("create_date")).cast("int").alias("retention_day"),
-        "retention_count", "new_user_count",
-        round_half_up(ratio(F.col("retention_count") * 100, "new_user_count"), 2, 16)
-        .alias("retention_rate"))
+    """Registration cohorts of D-7..D-1: size, users active on D, rate x 100.
+
+    Written as Spark SQL with the business date bound as a named parameter
+    and the input passed as a DataFrame, so no session-wide view is needed.
+    """
+    return logins_td.sparkSession.sql(RETENTION_SQL, args={"d": d}, logins=logins_td)
 
 
 def new_and_active_users(logins_td: DataFrame, d: _dt.date) -> DataFrame:

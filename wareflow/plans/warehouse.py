@@ -239,6 +239,10 @@ class Warehouse:
     def logistics_org_dimension(self) -> DataFrame:
         return lb.logistics_org_dimension(self.raw.geo_area)
 
+    @cached_property
+    def region_dimension(self) -> DataFrame:
+        return lb.region_dimension(self.raw.geo_area)
+
     @cached_property
     def district_geography(self) -> DataFrame:
         return lb.district_geography(self.raw.geo_area, self.logistics_org_dimension)

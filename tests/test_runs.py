@@ -38,3 +38,18 @@ def test_logistics_run_resumes_after_a_stop(spark, monkeypatch):
         a = spark.read.parquet(os.path.join(out, layer, name))
         b = spark.read.parquet(os.path.join(clean, layer, name))
         assert spark_rows(a) == spark_rows(b.select(*a.columns))
+
+
+def test_daily_log_loads_add_up_to_the_batch_fact(spark):
+    import datetime as dt
+
+    from wareflow.sources import applog
+
+    log = spark.read.parquet(os.path.join(data_root("sf0.01"), "app_log.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="wareflow-log-"), "page_views")
+    runs.load_log_day(log, dt.date(2025, 6, 30), path)
+    for day in (1, 1, 2, 3, 4):
+        runs.load_log_day(log, dt.date(2025, 7, day), path)
+    batch = applog.page_views(log)
+    stored = spark.read.parquet(path).drop("line_key").select(*batch.columns)
+    assert spark_rows(stored) == spark_rows(batch)

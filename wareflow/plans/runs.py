@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from wareflow.plans.warehouse import Warehouse
 from wareflow.session import scratch_path
-from wareflow.sources import sinks
+from wareflow.sources import applog, sinks
 from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 
 # How a table is stored: "event" = partitioned by event date, replacing the
 # dates present; "day" = the snapshot / report partition of the business
-# day; "full" = the whole table replaced.
+# day; "full" = the whole table replaced; "log" = the lines loaded on the
+# business day appended under their event dates unless already stored.
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
                    ("calendar_dimension", "full"), ("user_history_zip", "full")]),
-    ("fact", [("log_page_views", "event"), ("order_state_upsert", "full"),
+    ("fact", [("log_page_views", "log"), ("order_state_upsert", "full"),
               ("order_line_fact", "event"), ("paid_line_fact", "event"),
               ("cart_add_fact", "event"), ("favorite_fact", "event"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
@@ -86,6 +87,28 @@ def _mark(spark: SparkSession, progress: str, d: _dt.date, name: str) -> None:
           .write.mode("append").partitionBy("run_dt").parquet(progress))
 
 
+def load_log_day(app_log: DataFrame, d: _dt.date, path: str) -> None:
+    """Add the page views of the lines loaded on ``d`` to the stored fact.
+
+    Only the day's load is parsed (on the first load into an empty store,
+    every load up to ``d``).  Lines already stored (identical text, whatever
+    day they were loaded) are skipped, late lines land in their event date,
+    and rerunning a load date changes nothing.  Invalid lines go to
+    ``<path>_quarantine`` by load date.
+    """
+    spark = app_log.sparkSession
+    first = sinks.read_history(spark, path) is None
+    day = app_log.where((F.col("dt") <= F.lit(d)) if first else (F.col("dt") == F.lit(d)))
+    sinks.append_new_keys(applog.page_views_with_key(day), path, "line_key", "dt")
+    sinks.append_new_keys(applog.quarantine_with_key(day), path + "_quarantine", "line_key",
+                          "load_dt")
+
+
+def _stored(spark: SparkSession, path: str, mode: str) -> DataFrame:
+    df = spark.read.parquet(path)
+    return df.drop("line_key") if mode == "log" else df
+
+
 def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
     if mode == "event":
         sinks.write_partitioned(df, path, _EVENT_PARTITIONS.get(name, ["dt"]))
@@ -130,10 +153,13 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
             if name in done:
                 state = "skipped"
             else:
-                _write(getattr(wh, name), path, mode, name, wh.d)
+                if mode == "log":
+                    load_log_day(wh.raw.app_log, wh.d, path)
+                else:
+                    _write(getattr(wh, name), path, mode, name, wh.d)
                 _mark(spark, progress, wh.d, name)
                 state = "written"
-            wh.use_stored(name, spark.read.parquet(path))
+            wh.use_stored(name, _stored(spark, path, mode))
             status.append((layer, name, path, state))
     return spark.createDataFrame(status, "layer string, table_name string, path string, status string")
 

@@ -111,3 +111,15 @@ def quarantine(log: DataFrame) -> DataFrame:
     """Invalid lines with their load date, kept as received for inspection."""
     parsed = parse_lines(log.select("line", "dt"))
     return parsed.where(~F.col("is_valid")).select("line", F.col("dt").alias("load_dt"))
+
+
+def page_views_with_key(log: DataFrame) -> DataFrame:
+    """Page views of ``log`` with ``line_key`` (SHA-256 of the line text)."""
+    parsed = parse_lines(log.select("line"))
+    views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
+    return page_view_columns(views)
+
+
+def quarantine_with_key(log: DataFrame) -> DataFrame:
+    """Invalid lines with load date and ``line_key``."""
+    return quarantine(log).withColumn("line_key", F.sha2(F.col("line"), 256))

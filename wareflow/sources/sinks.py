@@ -96,3 +96,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def append_new_keys(batch: DataFrame, path: str, key: str, date_col: str) -> int:
+    """Append the rows of ``batch`` whose ``key`` is not stored yet under their date.
+
+    The stored dataset is partitioned by ``date_col``; only the partitions of
+    the dates in ``batch`` are read for the anti-join.  Appending the same
+    batch again adds nothing, so a replay after a failure is harmless.
+    Returns the number of dates touched.
+    """
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates([key, date_col])
+    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
+    if not dates:
+        return 0
+    try:
+        stored = spark.read.parquet(path).where(F.col(date_col).isin(dates)).select(key, date_col)
+        batch = batch.join(stored, [key, date_col], "left_anti")
+    except AnalysisException:
+        pass
+    batch.write.mode("append").partitionBy(date_col).parquet(path)
+    return len(dates)

@@ -19,13 +19,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wareflow.sources import applog
+from wareflow.sources import applog, sinks
 
 RAW_LOG_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
@@ -41,22 +40,6 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _append_unseen(batch: DataFrame, path: str, date_col: str) -> None:
-    """Append the rows whose ``line_key`` is not stored yet under their date."""
-    spark = batch.sparkSession
-    batch = batch.dropDuplicates(["line_key", date_col])
-    dates = [r[0] for r in batch.select(date_col).distinct().collect()]
-    if not dates:
-        return
-    try:
-        stored = (spark.read.parquet(path).where(F.col(date_col).isin(dates))
-                       .select("line_key", date_col))
-        batch = batch.join(stored, ["line_key", date_col], "left_anti")
-    except AnalysisException:
-        pass
-    batch.write.mode("append").partitionBy(date_col).parquet(path)
-
-
 def _page_view_batch(raw: DataFrame) -> DataFrame:
     parsed = applog.parse_lines(raw.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
@@ -78,8 +61,8 @@ def start(spark: SparkSession, source: str, out_dir: str, available_now: bool =
     bad_path = os.path.join(out_dir, "quarantine")
 
     def load(raw: DataFrame, batch_id: int) -> None:
-        _append_unseen(_page_view_batch(raw), views_path, "dt")
-        _append_unseen(_quarantine_batch(raw), bad_path, "load_dt")
+        sinks.append_new_keys(_page_view_batch(raw), views_path, "line_key", "dt")
+        sinks.append_new_keys(_quarantine_batch(raw), bad_path, "line_key", "load_dt")
 
     writer = (read_log_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(load)

@@ -99,12 +99,15 @@ def page_views(log: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
 
     Lines are deduplicated on a SHA-256 of their text after parsing and
     filtering, so the shuffle carries only page views and their narrow
-    columns rather than whole raw lines.  ``dt`` is the event date.
+    columns rather than whole raw lines.  Equal hashes mean equal lines and
+    so equal parsed columns, which makes a plain ``distinct`` (a hash
+    aggregation) equivalent to keeping one row per hash.  ``dt`` is the
+    event date.
     """
     parsed = parse_lines(log.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
     out = page_view_columns(views, extra_common)
-    return out.dropDuplicates(["line_key"]).drop("line_key")
+    return out.distinct().drop("line_key")
 
 
 def quarantine(log: DataFrame) -> DataFrame:

@@ -53,3 +53,22 @@ def test_daily_log_loads_add_up_to_the_batch_fact(spark):
     batch = applog.page_views(log)
     stored = spark.read.parquet(path).drop("line_key").select(*batch.columns)
     assert spark_rows(stored) == spark_rows(batch)
+
+
+@pytest.mark.parametrize("name", ["order_state_upsert", "user_history_zip"])
+def test_state_snapshots_applied_day_by_day_equal_a_full_build(spark, name):
+    import datetime as dt
+
+    from wareflow.sources import sinks
+
+    root = data_root("sf0.01")
+    path = os.path.join(tempfile.mkdtemp(prefix="wareflow-state-"), name)
+    last = None
+    for day in (dt.date(2025, 6, 27), dt.date(2025, 6, 28), dt.date(2025, 6, 30),
+                dt.date(2025, 7, 1), dt.date(2025, 7, 1)):
+        wh = Warehouse(spark, root, day)
+        sinks.write_snapshot(runs.build_state(wh, name, path), path, day)
+        last = wh
+    stored = spark.read.parquet(path).where("dt = DATE'2025-07-01'").drop("dt")
+    full = getattr(last, name)
+    assert spark_rows(stored.select(*full.columns)) == spark_rows(full)

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wareflow.plans import retail_base as rb
 from wareflow.plans.warehouse import Warehouse
 from wareflow.session import scratch_path
 from wareflow.sources import applog, sinks
@@ -25,11 +26,13 @@ from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 # How a table is stored: "event" = partitioned by event date, replacing the
 # dates present; "day" = the snapshot / report partition of the business
 # day; "full" = the whole table replaced; "log" = the lines loaded on the
-# business day appended under their event dates unless already stored.
+# business day appended under their event dates unless already stored;
+# "state" = a snapshot per business day, built from the previous snapshot
+# and the changes loaded since.
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
-                   ("calendar_dimension", "full"), ("user_history_zip", "full")]),
-    ("fact", [("log_page_views", "log"), ("order_state_upsert", "full"),
+                   ("calendar_dimension", "full"), ("user_history_zip", "state")]),
+    ("fact", [("log_page_views", "log"), ("order_state_upsert", "state"),
               ("order_line_fact", "event"), ("paid_line_fact", "event"),
               ("cart_add_fact", "event"), ("favorite_fact", "event"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
@@ -104,9 +107,54 @@ def load_log_day(app_log: DataFrame, d: _dt.date, path: str) -> None:
                           "load_dt")
 
 
-def _stored(spark: SparkSession, path: str, mode: str) -> DataFrame:
+def _previous_snapshot(spark: SparkSession, path: str, d: _dt.date):
+    """(day, rows) of the latest stored snapshot before ``d``, or None."""
+    stored = sinks.read_history(spark, path)
+    if stored is None:
+        return None
+    row = stored.where(F.col("dt") < F.lit(d)).agg(F.max("dt").alias("m")).collect()[0]
+    if row.m is None:
+        return None
+    return row.m, stored.where(F.col("dt") == F.lit(row.m)).drop("dt")
+
+
+def build_state(wh: Warehouse, name: str, path: str) -> DataFrame:
+    """Day-d snapshot of a current-state table.
+
+    With an earlier snapshot stored, only the changes loaded after it are
+    applied (an upsert by key); otherwise the state is built from the whole
+    feed.  Both give the same rows, and rerunning a day rewrites its
+    snapshot from the same inputs.
+    """
+    spark, d = wh.spark, wh.d
+    prev = _previous_snapshot(spark, path, d)
+    if name == "order_state_upsert":
+        if prev is None:
+            state = wh.order_state_upsert
+        else:
+            day, rows = prev
+            changes = wh.raw.order_info.where((F.col("dt") > F.lit(day)) & (F.col("dt") <= F.lit(d)))
+            state = rb.upsert_order_state(rows, changes)
+    else:
+        if prev is None:
+            state = rb.close_ranges(rb.user_versions(wh.raw.user_info, d)).select(
+                *rb.USER_ZIP_COLUMNS, "version_time")
+        else:
+            day, rows = prev
+            state = rows
+            for k in range((d - day).days):
+                state = rb.merge_user_history(state, wh.raw.user_info, day + _dt.timedelta(days=k + 1))
+    return state.withColumn("dt", F.lit(d))
+
+
+def _stored(spark: SparkSession, path: str, mode: str, d: _dt.date, name: str) -> DataFrame:
     df = spark.read.parquet(path)
-    return df.drop("line_key") if mode == "log" else df
+    if mode == "log":
+        return df.drop("line_key")
+    if mode == "state":
+        df = df.where(F.col("dt") == F.lit(d)).drop("dt")
+        return df.select(*rb.USER_ZIP_COLUMNS) if name == "user_history_zip" else df
+    return df
 
 
 def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
@@ -155,11 +203,13 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
             else:
                 if mode == "log":
                     load_log_day(wh.raw.app_log, wh.d, path)
+                elif mode == "state":
+                    sinks.write_snapshot(build_state(wh, name, path), path, wh.d)
                 else:
                     _write(getattr(wh, name), path, mode, name, wh.d)
                 _mark(spark, progress, wh.d, name)
                 state = "written"
-            wh.use_stored(name, _stored(spark, path, mode))
+            wh.use_stored(name, _stored(spark, path, mode, wh.d, name))
             status.append((layer, name, path, state))
     return spark.createDataFrame(status, "layer string, table_name string, path string, status string")
 

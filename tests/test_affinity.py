@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 
+import pytest
+
 from wareflow.plans import affinity
 
 
@@ -13,7 +15,8 @@ def _behaviour(spark, rows):
                                        "fav_count long, pay_count long")
 
 
-def test_co_occurrence_matches_brute_force_and_is_symmetric(spark):
+@pytest.mark.parametrize("hot", [1000, 1])
+def test_co_occurrence_matches_brute_force_and_is_symmetric(spark, hot):
     rows = [(1, 10, 2, 0, 1), (1, 11, 1, 1, 0), (1, 12, 0, 1, 1),
             (2, 10, 1, 0, 0), (2, 11, 3, 0, 2), (3, 12, 5, 5, 5), (3, 12 + 1, 0, 0, 0)]
     got = {(r.sku_id, r.related_sku_id): (r.co_visit, r.co_fav, r.co_pay)

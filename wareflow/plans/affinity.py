@@ -74,19 +74,28 @@ def anchor_products(behaviour: DataFrame, sku_dim: DataFrame, k: int = 10) -> Da
         "visit_count", "pay_count", "pay_amount")
 
 
-def co_occurrence_pairs(behaviour: DataFrame) -> DataFrame:
+def co_occurrence_pairs(behaviour: DataFrame, hot_products: int = 1000, salts: int = 32) -> DataFrame:
     """Per ordered pair (a, b), a != b: sums over users of count products.
 
     The per-(user, sku) counts are joined to themselves on the user; the
     product sums are aggregated map-side right after the join, so only
-    partial sums per pair leave each task.  A user holding many products is
-    split by adaptive skew-join handling rather than routed to one task.
+    partial sums per pair leave each task.  A user with more than
+    ``hot_products`` products would put all of its n x n pairs in one task,
+    so such a user's left rows are spread over ``salts`` buckets by product
+    hash and its right rows are copied once per bucket: every pair is still
+    formed exactly once, by ``salts`` tasks instead of one.
     """
-    a = behaviour.select("user_id", F.col("sku_id").alias("a"), F.col("visit_count").alias("va"),
-                         F.col("fav_count").alias("fa"), F.col("pay_count").alias("pa"))
-    b = behaviour.select("user_id", F.col("sku_id").alias("b"), F.col("visit_count").alias("vb"),
-                         F.col("fav_count").alias("fb"), F.col("pay_count").alias("pb"))
-    pairs = a.join(b, "user_id").where(F.col("a") != F.col("b"))
+    sizes = behaviour.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    tagged = behaviour.join(sizes, "user_id").withColumn(
+        "s", F.when(F.col("n") > hot_products, F.lit(salts)).otherwise(F.lit(1)))
+    a = tagged.select("user_id", F.pmod(F.xxhash64("sku_id"), F.col("s")).alias("salt"),
+                      F.col("sku_id").alias("a"), F.col("visit_count").alias("va"),
+                      F.col("fav_count").alias("fa"), F.col("pay_count").alias("pa"))
+    b = tagged.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                      (F.col("s") - 1).cast("bigint"))).alias("salt"),
+                      F.col("sku_id").alias("b"), F.col("visit_count").alias("vb"),
+                      F.col("fav_count").alias("fb"), F.col("pay_count").alias("pb"))
+    pairs = a.join(b, ["user_id", "salt"]).where(F.col("a") != F.col("b"))
     agg = pairs.groupBy("a", "b").agg(
         F.sum(F.col("va") * F.col("vb")).alias("co_visit"),
         F.sum(F.col("fa") * F.col("fb")).alias("co_fav"),

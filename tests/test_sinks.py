@@ -35,3 +35,31 @@ def test_csv_sink_writes_nested_lists_as_json(spark):
     sinks.write_csv(df, path)
     back = spark.read.option("header", True).csv(path).collect()[0]
     assert json.loads(back.related) == [{"id": 7, "n": 3}]
+
+
+def test_delimited_text_lands_as_a_replaceable_day(spark):
+    from wareflow.sources import files
+
+    work = tempfile.mkdtemp(prefix="wareflow-test-")
+    src = os.path.join(work, "feed.tsv")
+    # Made-up feed rows; the second has a quoted separator inside a field.
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("id\tname\tprice\n1\tplain\t9.50\n2\t\"tab\there\"\t10\n")
+    schema = "id bigint, name string, price decimal(16,2)"
+    target = os.path.join(work, "ods_feed")
+    assert files.land_delimited(spark, src, schema, target, D2).count() == 2
+    again = files.land_delimited(spark, src, schema, target, D2)
+    rows = sorted((r.id, r.name) for r in again.collect())
+    assert rows == [(1, "plain"), (2, "tab\there")]
+
+
+def test_catalog_table_and_partitioned_parquet(spark):
+    from wareflow.sources import files
+
+    work = tempfile.mkdtemp(prefix="wareflow-test-")
+    df = spark.createDataFrame([(1, D1, [1, 2]), (2, D2, [3])], "id int, dt date, xs array<int>")
+    files.create_table(df, "wareflow_test_table", path=os.path.join(work, "t"), partition_by=["dt"])
+    assert spark.table("wareflow_test_table").count() == 2
+    sinks.write_parquet(df, os.path.join(work, "p"), ["dt"])
+    back = spark.read.parquet(os.path.join(work, "p"))
+    assert sorted(r.xs for r in back.collect()) == [[1, 2], [3]]

@@ -35,20 +35,15 @@ def explode_windows(df: DataFrame, d: _dt.date, days: Sequence[int],
               .where(F.col(date_col) >= F.date_sub(F.lit(d), F.col(name) - 1)))
 
 
-def fixed_windows(spark_df: DataFrame, days: Sequence[int], name: str = "recent_days") -> DataFrame:
-    """A tiny frame with one row per window length (for always-present rows)."""
-    spark = spark_df.sparkSession
-    return spark.createDataFrame([(int(n),) for n in days], f"{name} int")
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    cols: Sequence[str] | None = None) -> DataFrame:
     """The row with the largest ``order`` tuple for each key.
 
-    Computed as one hash aggregation of ``max(struct(order..., row...))``,
-    which combines map-side before the shuffle, so a key holding a large
-    share of rows costs no more than its partial aggregates.  NULL order
-    values sort first (count as earliest).
+    Computed as one aggregation of ``max(struct(order..., row...))`` (Spark
+    plans it sort-based, as the struct buffer is not fixed-width) with a
+    partial aggregate before the shuffle, so a key holding a large share of
+    rows leaves each task as a single row.  NULL order values sort first
+    (count as earliest).
     """
     cols = [c for c in (cols or df.columns) if c not in keys]
     ordered = [o.alias(f"_o{i}") for i, o in enumerate(order)]

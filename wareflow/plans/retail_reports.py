@@ -144,10 +144,8 @@ def user_sku_orders_trailing(usod: DataFrame, d: _dt.date) -> DataFrame:
                         .alias(f"{m}_{n}d"))
     return rows.groupBy("user_id", "sku_id").agg(
         F.max("tm_id").alias("tm_id"), F.max("category3_id").alias("category3_id"), *aggs
-    ).select("user_id", "sku_id", "tm_id", "category3_id", F.lit(d).alias("dt"),
-             *[f"{m}_{n}d" for n in (7, 30) for m in _SIX]).select(
-        "dt", "user_id", "sku_id", "tm_id", "category3_id",
-        *[f"{m}_{n}d" for n in (7, 30) for m in _SIX])
+    ).select(F.lit(d).alias("dt"), "user_id", "sku_id", "tm_id", "category3_id",
+             *[f"{m}_{n}d" for n in (7, 30) for m in _SIX])
 
 
 def province_orders_trailing(pod: DataFrame, province_dim: DataFrame, d: _dt.date) -> DataFrame:

@@ -32,3 +32,9 @@ def test_plan_has_no_python_or_cartesian_product(spark, name):
 def test_load_date_filter_reaches_the_scan(spark):
     plan = _plan(jobs.order_state_upsert(spark, data_root("sf0.001")))
     assert "PushedFilters: [IsNotNull(dt), LessThanOrEqual(dt,2025-07-01)]" in plan
+
+
+def test_trailing_report_pushes_its_event_window_to_the_scan(spark):
+    plan = _plan(jobs.brand_order_report(spark, data_root("sf0.001")))
+    assert ("GreaterThanOrEqual(create_time,2025-06-02 00:00:00.0), "
+            "LessThan(create_time,2025-07-02 00:00:00.0)") in plan

@@ -11,7 +11,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wareflow.plans.warehouse import DEFAULT_DAY, Warehouse
+from wareflow.plans.warehouse import DEFAULT_DAY, Warehouse, as_date
+
+
+def _last(days: int, d) -> tuple[_dt.date, _dt.date]:
+    """The UTC dates [d - days + 1, d]: the only event dates a report reads."""
+    d = as_date(d)
+    return d - _dt.timedelta(days=days - 1), d
 
 
 def log_page_views(spark: SparkSession, root: str,
@@ -467,13 +473,13 @@ def login_fact(spark: SparkSession, root: str,
 def brand_order_report(spark: SparkSession, root: str,
                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days and brand: order lines and distinct buyers."""
-    return Warehouse(spark, root, d).brand_order_report
+    return Warehouse(spark, root, d, event_window=_last(30, d)).brand_order_report
 
 
 def category_order_report(spark: SparkSession, root: str,
                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days and three-level category path: lines and buyers."""
-    return Warehouse(spark, root, d).category_order_report
+    return Warehouse(spark, root, d, event_window=_last(30, d)).category_order_report
 
 
 def top_carted_skus(spark: SparkSession, root: str,
@@ -485,19 +491,19 @@ def top_carted_skus(spark: SparkSession, root: str,
 def top_favorited_skus(spark: SparkSession, root: str,
                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k SKUs by favourites added on d within each brand, ties kept."""
-    return Warehouse(spark, root, d).top_favorited_skus
+    return Warehouse(spark, root, d, event_window=_last(1, d)).top_favorited_skus
 
 
 def province_order_report(spark: SparkSession, root: str,
                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days and province: orders and final amount with map codes."""
-    return Warehouse(spark, root, d).province_order_report
+    return Warehouse(spark, root, d, event_window=_last(30, d)).province_order_report
 
 
 def coupon_usage_report(spark: SparkSession, root: str,
                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per coupon used on d: uses and distinct users."""
-    return Warehouse(spark, root, d).coupon_usage_report
+    return Warehouse(spark, root, d, event_window=_last(1, d)).coupon_usage_report
 
 
 def user_coupon_uses_daily(spark: SparkSession, root: str,
@@ -515,7 +521,7 @@ def user_cart_adds_daily(spark: SparkSession, root: str,
 def province_orders_trailing(spark: SparkSession, root: str,
                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per province: five order measures over W(7) and W(30)."""
-    return Warehouse(spark, root, d).province_orders_trailing
+    return Warehouse(spark, root, d, event_window=_last(30, d)).province_orders_trailing
 
 
 def channel_visitors_approx(spark: SparkSession, root: str,
@@ -557,7 +563,7 @@ def new_and_active_users(spark: SparkSession, root: str,
 def conversion_funnel(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Day-d funnel: devices on home and detail pages; carting, ordering, paying users."""
-    return Warehouse(spark, root, d).conversion_funnel
+    return Warehouse(spark, root, d, event_window=_last(1, d)).conversion_funnel
 
 
 def new_buyer_report(spark: SparkSession, root: str,
@@ -569,13 +575,13 @@ def new_buyer_report(spark: SparkSession, root: str,
 def streak_buyers(spark: SparkSession, root: str,
                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Users who ordered on ``run`` consecutive days within the last ``days``."""
-    return Warehouse(spark, root, d).streak_buyers
+    return Warehouse(spark, root, d, event_window=_last(7, d)).streak_buyers
 
 
 def brand_repeat_rate(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per brand over W(30): buyers with 2+ order lines / buyers with 1+."""
-    return Warehouse(spark, root, d).brand_repeat_rate
+    return Warehouse(spark, root, d, event_window=_last(30, d)).brand_repeat_rate
 
 
 def order_to_pay_seconds(spark: SparkSession, root: str,
@@ -629,7 +635,7 @@ def visitor_page_daily(spark: SparkSession, root: str,
 def user_sku_orders_trailing(spark: SparkSession, root: str,
                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per user and SKU: six measures over W(7) and W(30)."""
-    return Warehouse(spark, root, d).user_sku_orders_trailing
+    return Warehouse(spark, root, d, event_window=_last(30, d)).user_sku_orders_trailing
 
 
 def user_orders_to_date(spark: SparkSession, root: str,

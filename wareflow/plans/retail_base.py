@@ -30,6 +30,7 @@ PAYMENT_SUCCEEDED = "1602"
 PHONE_PATTERN = r"^1[3-9][0-9]{9}$"
 EMAIL_PATTERN = r"^[a-zA-Z0-9_-]+@[a-zA-Z0-9_-]+(\.[a-zA-Z0-9_-]+)+$"
 
+
 def zero_money() -> F.Column:
     return F.lit(0).cast("decimal(16,2)")
 
@@ -247,6 +248,17 @@ ORDER_LINE_COLUMNS = ("detail_id", "order_id", "user_id", "province_id", "sku_id
                       "activity_rule_id", "coupon_id", "create_time", "dt")
 
 
+def event_bounds(ts_col: str, window: tuple[_dt.date, _dt.date]) -> F.Column:
+    """Rows whose event time falls on a UTC date in [lo, hi].
+
+    Written on the raw timestamp column, so the bounds reach the Parquet
+    scan and skip row groups by their min / max statistics.
+    """
+    lo, hi = window
+    return ((F.col(ts_col) >= utc_midnight(lo))
+            & (F.col(ts_col) < utc_midnight(hi + _dt.timedelta(days=1))))
+
+
 def order_line_fact(order_detail: DataFrame, headers: DataFrame) -> DataFrame:
     """Order lines with user and province, dated by the line's create time."""
     lines = order_detail.dropDuplicates(["detail_id"])

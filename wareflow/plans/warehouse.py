@@ -41,11 +41,17 @@ class Warehouse:
     """All tables of the shop and carrier warehouses for business date ``d``."""
 
     def __init__(self, spark: SparkSession, root: str | RawTables, d=DEFAULT_DAY,
-                 login_zone: str = "+08:00"):
+                 login_zone: str = "+08:00", event_window: tuple | None = None):
+        """``event_window`` (lo, hi), when given, limits the order-line, cart
+        and favourite facts to events on those UTC dates, with the bounds
+        pushed into the raw scans.  Use it only for tables that read no
+        other dates of those facts (trailing reports do, to-date ones not)."""
         self.spark = spark
         self.raw = root if isinstance(root, RawTables) else RawTables(spark, root)
         self.d = as_date(d)
         self.login_zone = login_zone
+        self.event_window = (tuple(as_date(x) for x in event_window)
+                             if event_window is not None else None)
 
     def use_stored(self, name: str, df: DataFrame) -> None:
         """Serve layer ``name`` from ``df`` (e.g. its written copy) from now on.
@@ -59,7 +65,7 @@ class Warehouse:
 
     def at(self, d) -> "Warehouse":
         """The same warehouse on another business date (shares the raw reads)."""
-        return Warehouse(self.spark, self.raw, d, self.login_zone)
+        return Warehouse(self.spark, self.raw, d, self.login_zone, self.event_window)
 
     # --------------------------------------------------------- promotions
     @cached_property
@@ -454,7 +460,12 @@ class Warehouse:
 
     @cached_property
     def order_line_fact(self) -> DataFrame:
-        return rb.order_line_fact(self.raw.order_detail, self.order_headers)
+        if self.event_window is None:
+            return rb.order_line_fact(self.raw.order_detail, self.order_headers)
+        lines = self.raw.order_detail.where(rb.event_bounds("create_time", self.event_window))
+        orders = self.raw.order_info.join(lines.select("order_id").distinct(), "order_id",
+                                          "left_semi")
+        return rb.order_line_fact(lines, rb.order_headers(orders))
 
     @cached_property
     def paid_line_fact(self) -> DataFrame:
@@ -462,11 +473,17 @@ class Warehouse:
 
     @cached_property
     def cart_add_fact(self) -> DataFrame:
-        return rb.cart_add_fact(self.raw.cart_info)
+        carts = self.raw.cart_info
+        if self.event_window is not None:
+            carts = carts.where(rb.event_bounds("create_time", self.event_window))
+        return rb.cart_add_fact(carts)
 
     @cached_property
     def favorite_fact(self) -> DataFrame:
-        return rb.favorite_fact(self.raw.favor_info)
+        favs = self.raw.favor_info
+        if self.event_window is not None:
+            favs = favs.where(rb.event_bounds("create_time", self.event_window))
+        return rb.favorite_fact(favs)
 
     @cached_property
     def open_cart_snapshot(self) -> DataFrame:

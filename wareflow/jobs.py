@@ -215,7 +215,7 @@ def cargo_type_stats(spark: SparkSession, root: str,
 def transport_stats(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days: completed trips, distance and driving time."""
-    return Warehouse(spark, root, d).transport_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).transport_stats
 
 
 def city_logistics_stats(spark: SparkSession, root: str,
@@ -233,25 +233,25 @@ def org_logistics_stats(spark: SparkSession, root: str,
 def shift_stats(spark: SparkSession, root: str,
                 d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and shift: trips, distance, time and waybills carried."""
-    return Warehouse(spark, root, d).shift_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).shift_stats
 
 
 def line_stats(spark: SparkSession, root: str,
                d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and line: trips, distance, time and waybills carried."""
-    return Warehouse(spark, root, d).line_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).line_stats
 
 
 def driver_stats(spark: SparkSession, root: str,
                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and driver; a two-driver trip gives each driver half the."""
-    return Warehouse(spark, root, d).driver_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).driver_stats
 
 
 def truck_type_stats(spark: SparkSession, root: str,
                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and truck type: trip totals and means."""
-    return Warehouse(spark, root, d).truck_type_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).truck_type_stats
 
 
 def express_stats(spark: SparkSession, root: str,
@@ -293,7 +293,7 @@ def org_truck_trips_daily(spark: SparkSession, root: str,
 def shift_trips_trailing(spark: SparkSession, root: str,
                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and shift, line, origin, driver pair and truck: totals."""
-    return Warehouse(spark, root, d).shift_trips_trailing
+    return Warehouse(spark, root, d, event_window=_last(30, d)).shift_trips_trailing
 
 
 def org_cargo_orders_trailing(spark: SparkSession, root: str,

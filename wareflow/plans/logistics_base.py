@@ -222,6 +222,15 @@ TRIP_COLUMNS = ("task_id", "shift_id", "line_id", "start_org_id", "end_org_id",
                 "start_time", "end_time", "estimated_end_time", "is_late", "dt")
 
 
+def end_time_bounds(window: tuple[_dt.date, _dt.date]) -> F.Column:
+    """Tasks ending on a UTC date in [lo, hi], as a range on the raw epoch-ms
+    column (so it reaches the scan)."""
+    lo, hi = window
+    start = (lo - _dt.date(1970, 1, 1)).days * 86_400_000
+    end = (hi + _dt.timedelta(days=1) - _dt.date(1970, 1, 1)).days * 86_400_000
+    return (F.col("actual_end_time") >= F.lit(start)) & (F.col("actual_end_time") < F.lit(end))
+
+
 def trip_fact(transport_task: DataFrame) -> DataFrame:
     """Completed live trips with duration, estimated end and masked names."""
     done = live(transport_task).where(F.col("actual_end_time").isNotNull())

@@ -42,9 +42,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | RawTables, d=DEFAULT_DAY,
                  login_zone: str = "+08:00", event_window: tuple | None = None):
-        """``event_window`` (lo, hi), when given, limits the order-line, cart
-        and favourite facts to events on those UTC dates, with the bounds
-        pushed into the raw scans.  Use it only for tables that read no
+        """``event_window`` (lo, hi), when given, limits the order-line, cart,
+        favourite and trip facts to events on those UTC dates, with the
+        bounds pushed into the raw scans.  Use it only for tables that read no
         other dates of those facts (trailing reports do, to-date ones not)."""
         self.spark = spark
         self.raw = root if isinstance(root, RawTables) else RawTables(spark, root)
@@ -279,7 +279,10 @@ class Warehouse:
 
     @cached_property
     def trip_fact(self) -> DataFrame:
-        return lb.trip_fact(self.raw.transport_task)
+        tasks = self.raw.transport_task
+        if self.event_window is not None:
+            tasks = tasks.where(lb.end_time_bounds(self.event_window))
+        return lb.trip_fact(tasks)
 
     @cached_property
     def hub_events(self) -> DataFrame:

@@ -14,7 +14,7 @@ from wareflow import jobs
 WRITERS = {"retail_daily_run", "logistics_daily_run", "report_history_merge",
            "log_stream_page_views"}
 JOBS = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-              if f.__module__ == jobs.__name__ and n not in WRITERS)
+              if f.__module__ == jobs.__name__ and n not in WRITERS and not n.startswith("_"))
 FORBIDDEN = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin")
 

@@ -257,13 +257,13 @@ def truck_type_stats(spark: SparkSession, root: str,
 def express_stats(spark: SparkSession, root: str,
                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days: distinct waybills delivered and sort events."""
-    return Warehouse(spark, root, d).express_stats
+    return Warehouse(spark, root, d, event_window=_last(30, d)).express_stats
 
 
 def express_by_area(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 1/7/30 days, for each province, city and organisation: pickups,."""
-    return Warehouse(spark, root, d).express_by_area
+    return Warehouse(spark, root, d, event_window=_last(30, d)).express_by_area
 
 
 def dispatches_daily(spark: SparkSession, root: str,
@@ -317,7 +317,7 @@ def org_deliveries_trailing(spark: SparkSession, root: str,
 def org_sorts_trailing(spark: SparkSession, root: str,
                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per 7/30 days and organisation: sort events."""
-    return Warehouse(spark, root, d).org_sorts_trailing
+    return Warehouse(spark, root, d, event_window=_last(30, d)).org_sorts_trailing
 
 
 def shift_dimension(spark: SparkSession, root: str,

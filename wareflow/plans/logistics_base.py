@@ -222,13 +222,24 @@ TRIP_COLUMNS = ("task_id", "shift_id", "line_id", "start_org_id", "end_org_id",
                 "start_time", "end_time", "estimated_end_time", "is_late", "dt")
 
 
-def end_time_bounds(window: tuple[_dt.date, _dt.date]) -> F.Column:
-    """Tasks ending on a UTC date in [lo, hi], as a range on the raw epoch-ms
+def epoch_ms_bounds(col: str, window: tuple[_dt.date, _dt.date]) -> F.Column:
+    """Epoch-ms values on a UTC date in [lo, hi], as a range on the raw
     column (so it reaches the scan)."""
     lo, hi = window
     start = (lo - _dt.date(1970, 1, 1)).days * 86_400_000
     end = (hi + _dt.timedelta(days=1) - _dt.date(1970, 1, 1)).days * 86_400_000
-    return (F.col("actual_end_time") >= F.lit(start)) & (F.col("actual_end_time") < F.lit(end))
+    return (F.col(col) >= F.lit(start)) & (F.col(col) < F.lit(end))
+
+
+def end_time_bounds(window: tuple[_dt.date, _dt.date]) -> F.Column:
+    """Tasks ending on a UTC date in [lo, hi]."""
+    return epoch_ms_bounds("actual_end_time", window)
+
+
+def hub_rows_in(window: tuple[_dt.date, _dt.date]) -> F.Column:
+    """Hub rows with any of their three event times on a date in [lo, hi]."""
+    return (epoch_ms_bounds("inbound_time", window) | epoch_ms_bounds("sort_time", window)
+            | epoch_ms_bounds("outbound_time", window))
 
 
 def trip_fact(transport_task: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | RawTables, d=DEFAULT_DAY,
                  login_zone: str = "+08:00", event_window: tuple | None = None):
         """``event_window`` (lo, hi), when given, limits the order-line, cart,
-        favourite and trip facts to events on those UTC dates, with the
-        bounds pushed into the raw scans.  Use it only for tables that read no
+        favourite, trip and hub-event facts to events on those UTC dates,
+        with the bounds pushed into the raw scans.  Use it only for tables that read no
         other dates of those facts (trailing reports do, to-date ones not)."""
         self.spark = spark
         self.raw = root if isinstance(root, RawTables) else RawTables(spark, root)
@@ -286,7 +286,11 @@ class Warehouse:
 
     @cached_property
     def hub_events(self) -> DataFrame:
-        return lb.hub_events(self.raw.hub_bound)
+        if self.event_window is None:
+            return lb.hub_events(self.raw.hub_bound)
+        lo, hi = self.event_window
+        rows = self.raw.hub_bound.where(lb.hub_rows_in(self.event_window))
+        return lb.hub_events(rows).where(F.col("dt").between(F.lit(lo), F.lit(hi)))
 
     @cached_property
     def shift_dimension(self) -> DataFrame:

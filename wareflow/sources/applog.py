@@ -1,9 +1,10 @@
 """Client log lines: explicit JSON schema, validation and quarantine.
 
 Each line is one JSON object ``{"common": {...}, "page": {...} | "start":
-{...}, "ts": epoch-ms}``.  App-start lines carry no page and are not read.  All leaf fields are read as text so that a field of
-an unexpected JSON type never poisons the rest of the line; typed values are
-derived afterwards with explicit, NULL-on-failure conversions.
+{...}, "ts": epoch-ms}``.  App-start lines carry no page and are not read.
+All leaf fields are read as text so that a field of an unexpected JSON type
+never poisons the rest of the line; typed values are derived afterwards with
+explicit, NULL-on-failure conversions.
 """
 
 from __future__ import annotations

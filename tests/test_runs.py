@@ -72,3 +72,18 @@ def test_state_snapshots_applied_day_by_day_equal_a_full_build(spark, name):
     stored = spark.read.parquet(path).where("dt = DATE'2025-07-01'").drop("dt")
     full = getattr(last, name)
     assert spark_rows(stored.select(*full.columns)) == spark_rows(full)
+
+
+@pytest.mark.parametrize("name", ["cart_add_fact", "favorite_fact"])
+def test_append_only_facts_loaded_day_by_day_equal_the_full_fact(spark, name):
+    import datetime as dt
+
+    root = data_root("sf0.01")
+    path = os.path.join(tempfile.mkdtemp(prefix="wareflow-append-"), name)
+    for day in (dt.date(2025, 6, 28), dt.date(2025, 6, 29), dt.date(2025, 6, 29),
+                dt.date(2025, 6, 30), dt.date(2025, 7, 1)):
+        runs.append_day(Warehouse(spark, root, day), name, path)
+    stored = spark.read.parquet(path)
+    raw_until = Warehouse(spark, root).raw.table(runs.APPEND_ONLY[name][0]).where("dt <= DATE'2025-07-01'")
+    full = runs.APPEND_ONLY[name][2](raw_until)
+    assert spark_rows(stored.select(*full.columns)) == spark_rows(full)

@@ -28,13 +28,15 @@ from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 # day; "full" = the whole table replaced; "log" = the lines loaded on the
 # business day appended under their event dates unless already stored;
 # "state" = a snapshot per business day, built from the previous snapshot
-# and the changes loaded since.
+# and the changes loaded since; "append" = the fact rows of the day's load
+# appended by key under their event dates (for facts whose rows depend on
+# their own source row only).
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
                    ("calendar_dimension", "full"), ("user_history_zip", "state")]),
     ("fact", [("log_page_views", "log"), ("order_state_upsert", "state"),
               ("order_line_fact", "event"), ("paid_line_fact", "event"),
-              ("cart_add_fact", "event"), ("favorite_fact", "event"),
+              ("cart_add_fact", "append"), ("favorite_fact", "append"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
               ("registration_fact", "event"), ("login_fact", "event")]),
     ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "event"),
@@ -107,6 +109,23 @@ def load_log_day(app_log: DataFrame, d: _dt.date, path: str) -> None:
                           "load_dt")
 
 
+# Append-only facts: source table, key, and the fact built from source rows.
+APPEND_ONLY = {
+    "cart_add_fact": ("cart_info", "cart_id", rb.cart_add_fact),
+    "favorite_fact": ("favor_info", "fav_id", rb.favorite_fact),
+}
+
+
+def append_day(wh: Warehouse, name: str, path: str) -> None:
+    """Append the fact rows built from the source rows loaded on d (every
+    load up to d on the first load into an empty store)."""
+    table, key, build = APPEND_ONLY[name]
+    first = sinks.read_history(wh.spark, path) is None
+    src = wh.raw.table(table)
+    rows = src.where((F.col("dt") <= F.lit(wh.d)) if first else (F.col("dt") == F.lit(wh.d)))
+    sinks.append_new_keys(build(rows), path, key, "dt")
+
+
 def _previous_snapshot(spark: SparkSession, path: str, d: _dt.date):
     """(day, rows) of the latest stored snapshot before ``d``, or None."""
     stored = sinks.read_history(spark, path)
@@ -203,6 +222,8 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
             else:
                 if mode == "log":
                     load_log_day(wh.raw.app_log, wh.d, path)
+                elif mode == "append":
+                    append_day(wh, name, path)
                 elif mode == "state":
                     sinks.write_snapshot(build_state(wh, name, path), path, wh.d)
                 else:

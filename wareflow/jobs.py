@@ -401,7 +401,7 @@ def store_visit_detail(spark: SparkSession, root: str,
 def recent_behaviour(spark: SparkSession, root: str,
                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per (user, sku): visit, favourite and payment counts, amount, times."""
-    return Warehouse(spark, root, d).recent_behaviour
+    return Warehouse(spark, root, d, event_window=_last(8, d)).recent_behaviour
 
 
 def complex_dimension(spark: SparkSession, root: str,
@@ -677,37 +677,37 @@ def store_flow_paths(spark: SparkSession, root: str,
 def anchor_products(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k products by distinct engaged users, then payments."""
-    return Warehouse(spark, root, d).anchor_products
+    return Warehouse(spark, root, d, event_window=_last(8, d)).anchor_products
 
 
 def co_occurrence_pairs(spark: SparkSession, root: str,
                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per ordered pair (a, b), a != b: sums over users of count products."""
-    return Warehouse(spark, root, d).co_occurrence_pairs
+    return Warehouse(spark, root, d, event_window=_last(8, d)).co_occurrence_pairs
 
 
 def top_related_products(spark: SparkSession, root: str,
                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Each anchor's k most related products by co-payments."""
-    return Warehouse(spark, root, d).top_related_products
+    return Warehouse(spark, root, d, event_window=_last(8, d)).top_related_products
 
 
 def cross_sell_effect(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k products by total co-visits with their top related products nested."""
-    return Warehouse(spark, root, d).cross_sell_effect
+    return Warehouse(spark, root, d, event_window=_last(8, d)).cross_sell_effect
 
 
 def top_guides(spark: SparkSession, root: str,
                d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k products leading users to another product, with next-product outcomes."""
-    return Warehouse(spark, root, d).top_guides
+    return Warehouse(spark, root, d, event_window=_last(8, d)).top_guides
 
 
 def guide_details(spark: SparkSession, root: str,
                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per top guiding product and next product: users, favourites, payments."""
-    return Warehouse(spark, root, d).guide_details
+    return Warehouse(spark, root, d, event_window=_last(8, d)).guide_details
 
 
 def retail_daily_run(spark: SparkSession, root: str,

@@ -353,7 +353,7 @@ def shop_daily_monitor(spark: SparkSession, root: str,
 def item_band_board(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Per shop, category path and price / units / amount band over W(days)."""
-    return Warehouse(spark, root, d).item_band_board
+    return Warehouse(spark, root, d, event_window=_last(30, d)).item_band_board
 
 
 def product_efficiency(spark: SparkSession, root: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -45,3 +46,20 @@ def test_keys_are_unique(spark):
                        ("item_daily_monitor", ["dt", "sku_id"])]:
         df = getattr(wh, name)
         assert df.groupBy(*keys).count().where("count > 1").count() == 0, name
+
+
+def _windowed_jobs() -> list[str]:
+    import inspect
+    import re
+
+    from wareflow import jobs
+    return sorted(re.findall(r"event_window=_last\(\d+, d\)\)\.(\w+)", inspect.getsource(jobs)))
+
+
+@pytest.mark.parametrize("name", _windowed_jobs())
+def test_event_window_does_not_change_a_result(spark, name):
+    from tests.compare import spark_rows
+    from wareflow import jobs
+
+    root = data_root("sf0.01")
+    assert spark_rows(getattr(jobs, name)(spark, root)) == spark_rows(getattr(Warehouse(spark, root), name))

@@ -38,12 +38,25 @@ def test_channel_visitor_estimates_within_five_percent(spark):
         assert abs(approx[key] - n) <= max(0.05 * n, 5 if n < 100 else 0)
 
 
-def test_keys_are_unique(spark):
-    wh = _wh(spark)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keys_are_unique(spark, scale):
+    wh = Warehouse(spark, data_root(scale))
     for name, keys in [("order_line_fact", ["detail_id"]), ("paid_line_fact", ["detail_id"]),
                        ("waybill_milestones", ["milestone", "cargo_id"]),
                        ("trip_fact", ["task_id"]), ("registration_fact", ["user_id"]),
-                       ("item_daily_monitor", ["dt", "sku_id"])]:
+                       ("item_daily_monitor", ["dt", "sku_id"]),
+                       ("coupon_dimension", ["coupon_id"]),
+                       ("activity_dimension", ["activity_id", "activity_rule_id"]),
+                       ("promo_slot_dimension", ["kind", "id"]),
+                       ("courier_dimension", ["courier_emp_id"]),
+                       ("complex_dimension", ["complex_id"]),
+                       ("shipper_dimension", ["user_id", "start_date"]),
+                       ("product_efficiency", ["dt", "sku_id"]),
+                       ("mobile_entry_board", ["period", "os_family", "entry_page"]),
+                       ("item_band_board", ["shop_id", "category1_id", "category2_id",
+                                            "category3_id", "price_band", "unit_band",
+                                            "amount_band"]),
+                       ("region_dimension", ["region_id"])]:
         df = getattr(wh, name)
         assert df.groupBy(*keys).count().where("count > 1").count() == 0, name
 

@@ -42,7 +42,7 @@ def test_channel_visitor_estimates_within_five_percent(spark):
 def test_keys_are_unique(spark, scale):
     wh = Warehouse(spark, data_root(scale))
     for name, keys in [("order_line_fact", ["detail_id"]), ("paid_line_fact", ["detail_id"]),
-                       ("waybill_milestones", ["milestone", "cargo_id"]),
+                       ("waybill_milestones", ["milestone", "waybill_id", "cargo_id"]),
                        ("trip_fact", ["task_id"]), ("registration_fact", ["user_id"]),
                        ("item_daily_monitor", ["dt", "sku_id"]),
                        ("coupon_dimension", ["coupon_id"]),

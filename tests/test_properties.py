@@ -76,3 +76,31 @@ def test_event_window_does_not_change_a_result(spark, name):
 
     root = data_root("sf0.01")
     assert spark_rows(getattr(jobs, name)(spark, root)) == spark_rows(getattr(Warehouse(spark, root), name))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from pyspark.sql import types as T
+
+    from tests.compare import spark_rows
+    from wareflow import jobs
+
+    root = data_root("sf0.01")
+    names = ["log_page_views", "login_fact", "trip_fact", "waybill_milestones", "launch_heatmap",
+             "open_cart_snapshot"]
+
+    def run():
+        out = {}
+        for n in names:
+            df = getattr(jobs, n)(spark, root)
+            keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.TimestampType)]
+            out[n] = spark_rows(df.select(*keep))
+        return out
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [n for n in names if before[n] != after[n]] == []

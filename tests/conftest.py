@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 
@@ -11,7 +12,9 @@ from wareflow.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app="wareflow-tests", shuffle_partitions=4)
+    warehouse = tempfile.mkdtemp(prefix="wareflow-tests-warehouse-")
+    session = build_session("local[4]", app="wareflow-tests", shuffle_partitions=4,
+                            extra={"spark.sql.warehouse.dir": warehouse})
     yield session
     session.stop()
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.llm import language, mixing, packing, perplexity, sharding
+from wareflow.llm import language, mixing, neighbours, packing, pages, perplexity, sharding
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -51,3 +51,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     found = language.identify_language(docs, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return pages.extract_main_text(read(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_vectors(read(spark, folder, "embeddings"))

@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wareflow.llm import language, mixing, neighbours, packing, pages, perplexity, sharding
+from wareflow.llm import (
+    language,
+    mixing,
+    neighbours,
+    packing,
+    pages,
+    perplexity,
+    sharding,
+    similarity,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +71,9 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest_vectors(read(spark, folder, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: 4-word runs, similarity 0.85."""
+    return similarity.similar_documents(read(spark, folder, "documents")).select(
+        "doc_id", F.col("size").alias("n_shingles"), "component_id")

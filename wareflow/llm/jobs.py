@@ -14,6 +14,7 @@ from wareflow.llm import (
     packing,
     pages,
     perplexity,
+    repeats,
     sharding,
     similarity,
 )
@@ -77,3 +78,9 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 4-word runs, similarity 0.85."""
     return similarity.similar_documents(read(spark, folder, "documents")).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wareflow.llm import (
     language,
+    likelihood,
     mixing,
     neighbours,
     packing,
@@ -84,3 +85,12 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeats.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a fifth of them is held out."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return likelihood.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")

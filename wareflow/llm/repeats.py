@@ -192,12 +192,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return known.unionByName(stored(found, "match-ranges"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Removed bytes without those of characters that lose only a part."""
+    if not len(data):
+        return gone
+    begins = (data & 0xC0) != 0x80
+    begins[0] = True
+    stays = np.add.reduceat(~gone, np.flatnonzero(begins), dtype=np.int64) > 0
+    return ~stays[np.cumsum(begins) - 1]
+
+
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """Removes every byte that a ``MATCH``-byte string covers which also starts
     earlier: in a document with a smaller id, or earlier in the same one.
 
     Texts are taken as UTF-8 bytes and matches never cross documents.  Strings
-    are judged on the input, so overlapping matches all count.  Needs unique
+    are judged on the input, so overlapping matches all count.  ``characters``
+    spares characters of which a match covers only some bytes.  Needs unique
     ``doc_id`` and ``text``; other columns are ignored.  A null text is empty,
     texts shorter than ``MATCH`` stay whole, and an empty table gives an empty
     result.  Returns ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``,
@@ -216,6 +227,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 row = np.repeat(rows, lists.value_lengths().fill_null(0).to_numpy())
                 np.add.at(edges, offsets[row] + lists.flatten().to_numpy(), step)
             gone = np.cumsum(edges)[:-1] > 0
+            gone = whole_characters(data, gone) if characters else gone
             begins = gone.copy()
             begins[1:] &= ~gone[:-1]
             starts = offsets[:-1][np.diff(offsets) > 0]

@@ -48,7 +48,8 @@ def test_keys_are_unique(spark, scale):
                        ("coupon_dimension", ["coupon_id"]),
                        ("activity_dimension", ["activity_id", "activity_rule_id"]),
                        ("promo_slot_dimension", ["kind", "id"]),
-                       ("courier_dimension", ["courier_emp_id"]),
+                       ("courier_dimension", ["courier_id"]),
+                       ("shipper_address_dimension", ["address_id", "start_date"]),
                        ("complex_dimension", ["complex_id"]),
                        ("shipper_dimension", ["user_id", "start_date"]),
                        ("product_efficiency", ["dt", "sku_id"]),

@@ -56,9 +56,10 @@ def shift_zone(ts, zone: str) -> Column:
 
 
 def digits_to_long(text) -> Column:
-    """Text of an optionally signed integer to bigint; anything else NULL."""
+    """Text of an optionally signed integer to bigint; anything else, and
+    what a bigint can't hold, is NULL."""
     c = _col(text)
-    return F.when(c.rlike(r"^-?[0-9]{1,18}$"), c.cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def strip_ws(text) -> Column:
@@ -78,7 +79,8 @@ def first_char_mask(text) -> Column:
 def md5_if_match(text, pattern: str) -> Column:
     """Lower-case hex MD5 of the text when it fully matches ``pattern``."""
     c = _col(text)
-    return F.when(c.rlike(pattern), F.md5(c))
+    # "$" alone would also match before a final line break.
+    return F.when(c.rlike(rf"^(?:{pattern})\z"), F.md5(c))
 
 
 def round_half_up(value, scale: int, precision: int = 18) -> Column:

@@ -406,22 +406,28 @@ def recent_behaviour(spark: SparkSession, root: str,
 
 def complex_dimension(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Residential complexes seen on waybills, with city and province names."""
+    """Residential complexes with city, province, stations and couriers."""
     return Warehouse(spark, root, d).complex_dimension
 
 
 def courier_dimension(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Hub and station staff seen in hub events, with organisation and role."""
+    """Couriers with their organisation, type label and hashed phone number."""
     return Warehouse(spark, root, d).courier_dimension
 
 
 def shipper_dimension(spark: SparkSession, root: str,
                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Validity ranges of carrier customers' sender identity."""
+    """Validity ranges of carrier customers, personal data hashed."""
     return Warehouse(spark, root, d).shipper_dimension
 
 
+def shipper_address_dimension(spark: SparkSession, root: str,
+                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Validity ranges of carrier customers' addresses, phones hashed."""
+    return Warehouse(spark, root, d).shipper_address_dimension
+
+
 def cart_add_fact(spark: SparkSession, root: str,
                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Cart additions dated by the time of adding, ordered or not."""

@@ -9,18 +9,20 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareflow.functions import (
     END_OF_TIME,
     epoch_ms_to_ts,
     first_char_mask,
+    md5_if_match,
     parse_utc_text,
     utc_date,
     utc_midnight,
 )
 from wareflow.operators import earliest_per_key, latest_per_key
+from wareflow.plans.retail_base import EMAIL_PATTERN, PHONE_PATTERN
 
 # Waybill status codes: placed, paid, picked up (two codes), dispatched,
 # transferred, delivered, signed, cancelled.
@@ -57,10 +59,9 @@ def logistics_org_dimension(geo_area: DataFrame) -> DataFrame:
     """Live organisations with region, city and province resolved.
 
     Level 1 (hub): the region is the city.  Otherwise the region's parent is
-    the city.  The province is the city's parent.  The area table has a
-    fixed, small size, so its lookups are broadcast.
+    the city.  The province is the city's parent.
     """
-    areas = F.broadcast(geo_area.select("area_id", "parent_id", "area_name"))
+    areas = geo_area.select("area_id", "parent_id", "area_name")
     orgs = live(geo_area).where(F.col("org_id").isNotNull()).select(
         "org_id", "org_name", F.col("org_level").cast("int").alias("org_level"),
         F.col("area_id").alias("region_id"), F.col("area_name").alias("region_name"),
@@ -72,10 +73,8 @@ def logistics_org_dimension(geo_area: DataFrame) -> DataFrame:
                         F.col("parent_id").alias("province_id"))
     province = areas.select(F.col("area_id").alias("province_id"),
                             F.col("area_name").alias("province_name"))
-    parent_names = F.broadcast(
-        geo_area.where(F.col("org_id").isNotNull())
-                .groupBy(F.col("org_id").alias("parent_org_id"))
-                .agg(F.min("org_name").alias("parent_org_name")))
+    parent_names = geo_area.where(F.col("org_id").isNotNull()).groupBy(
+        F.col("org_id").alias("parent_org_id")).agg(F.min("org_name").alias("parent_org_name"))
     return (with_city.join(city, "city_id", "left")
                      .join(province, "province_id", "left")
                      .join(parent_names, "parent_org_id", "left")
@@ -106,13 +105,13 @@ def district_geography(geo_area: DataFrame, org_dim: DataFrame) -> DataFrame:
                             F.col("area_name").alias("province_name"))
     geo = (districts.join(city, "city_id", "left").join(province, "province_id", "left")
                     .join(stations, "district_id", "left"))
-    return F.broadcast(geo.select("district_id", "org_id", "org_name", "city_id", "city_name",
-                                  "province_id", "province_name"))
+    return geo.select("district_id", "org_id", "org_name", "city_id", "city_name",
+                                  "province_id", "province_name")
 
 
 def area_names(geo_area: DataFrame) -> DataFrame:
     """area_id -> area_name (every area, deleted ones included)."""
-    return F.broadcast(geo_area.select("area_id", "area_name"))
+    return geo_area.select("area_id", "area_name")
 
 
 # --------------------------------------------------------------------------
@@ -327,31 +326,28 @@ def driver_dimension(transport_task: DataFrame) -> DataFrame:
                       "trip_count")
 
 
-COURIER_ROLES = ("inbound", "sort", "outbound")
+# What a courier does, by the carrier's type codes; 72003 is withdrawn.
+COURIER_TYPES = {"72001": "收货", "72002": "发货"}
 
 
-def courier_dimension(events: DataFrame, org_dim: DataFrame) -> DataFrame:
-    """Hub and station staff seen in hub events, with organisation and role.
+def courier_dimension(couriers: DataFrame, org_dim: DataFrame) -> DataFrame:
+    """Couriers that still work, with organisation, type label and hashed phone.
 
-    The organisation is that of the employee's latest event; the type label
-    is the role (inbound, sort, outbound) the employee performed most.
+    A withdrawn or unknown type has no label, and an unknown organisation no
+    name.  Phones that are not mobile numbers are NULL.
     """
-    per_role = events.where(F.col("emp_id").isNotNull()).groupBy("emp_id", "event").agg(
-        F.count(F.lit(1)).alias("n"))
-    role = per_role.groupBy("emp_id").agg(
-        F.max(F.struct("n", F.col("event"))).alias("r"), F.sum("n").alias("event_count"))
-    last = latest_per_key(events.where(F.col("emp_id").isNotNull()), ["emp_id"],
-                          [F.col("event_time"), F.col("bound_id")], cols=["org_id"])
+    label = F.create_map(*[F.lit(x) for pair in COURIER_TYPES.items() for x in pair])
     names = org_dim.select("org_id", "org_name", "org_level")
-    return (role.join(last, "emp_id", "left").join(F.broadcast(names), "org_id", "left")
-                .select(F.col("emp_id").alias("courier_emp_id"), "org_id", "org_name",
-                        F.col("r.event").alias("courier_type"), "event_count",
-                        F.md5(F.col("emp_id").cast("string")).alias("emp_key_md5")))
+    return live(couriers).join(names, "org_id", "left").select(
+        "courier_id", "emp_id", "org_id", "org_name", "org_level",
+        F.col("express_type").alias("courier_type"),
+        F.try_element_at(label, F.col("express_type")).alias("courier_type_name"),
+        md5_if_match("working_phone", PHONE_PATTERN).alias("phone_md5"))
 
 
-def complex_dimension(latest: DataFrame, geo_area: DataFrame, district_geo: DataFrame) -> DataFrame:
-    """Residential complexes seen on waybills, with city and province names
-    and the set of stations serving their districts."""
+def complex_dimension(latest: DataFrame, couriers: DataFrame, district_geo: DataFrame) -> DataFrame:
+    """Residential complexes seen on waybills, with city and province names,
+    the stations serving their districts and the couriers of those stations."""
     ends = F.explode(F.array(
         F.struct(F.col("sender_complex_id").alias("complex_id"),
                  F.col("sender_district_id").alias("district_id")),
@@ -365,32 +361,56 @@ def complex_dimension(latest: DataFrame, geo_area: DataFrame, district_geo: Data
     geo = district_geo.select("district_id", "city_id", "city_name", "province_id",
                               "province_name")
     stations = district_geo.select(F.col("district_id").alias("sd"), F.col("org_id"))
-    couriers = (per.select("complex_id", F.explode("districts").alias("sd"))
-                   .join(stations, "sd", "inner")
-                   .where(F.col("org_id").isNotNull())
-                   .groupBy("complex_id").agg(F.sort_array(F.collect_set("org_id")).alias("station_ids")))
-    return (per.join(geo, "district_id", "left").join(couriers, "complex_id", "left")
+    served = per.select("complex_id", F.explode("districts").alias("sd")).join(
+        stations.where(F.col("org_id").isNotNull()), "sd")
+    staff = live(couriers).groupBy("org_id").agg(F.collect_set("courier_id").alias("staff"))
+    served = served.join(staff, "org_id", "left").groupBy("complex_id").agg(
+        F.sort_array(F.collect_set("org_id")).alias("station_ids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("staff")))).alias("courier_ids"))
+    none = F.array().cast("array<bigint>")
+    return (per.join(geo, "district_id", "left").join(served, "complex_id", "left")
                .select("complex_id", "district_id", "city_id", "city_name", "province_id",
-                       "province_name",
-                       F.coalesce("station_ids", F.array().cast("array<bigint>")).alias("station_ids")))
+                       "province_name", F.coalesce("station_ids", none).alias("station_ids"),
+                       F.coalesce("courier_ids", none).alias("courier_ids")))
+
+
+def version_ranges(feed: DataFrame, key: str, changed: Column, d: _dt.date) -> DataFrame:
+    """Validity ranges from a change feed as loaded up to ``d``.
+
+    ``changed`` is a row's UTC time.  Per key and date the latest live row
+    counts (ties: the larger values in column order); it is valid until the day
+    before the next one, and the last stays open.
+    """
+    rows = live(feed.where(F.col("dt") <= F.lit(d))).withColumn("version_time", changed)
+    rows = rows.withColumn("start_date", utc_date("version_time"))
+    last = latest_per_key(rows, [key, "start_date"],
+                          [F.col("version_time"), *[F.col(c) for c in feed.columns if c != key]])
+    following = F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date"))
+    return last.withColumn("end_date", F.coalesce(
+        F.date_sub(following, 1), F.lit(END_OF_TIME))).withColumn(
+        "is_current", F.col("end_date") == F.lit(END_OF_TIME))
 
 
-def shipper_dimension(waybill: DataFrame) -> DataFrame:
-    """Validity ranges of carrier customers' sender identity.
+def shipper_dimension(shippers: DataFrame, d: _dt.date) -> DataFrame:
+    """Validity ranges of carrier customers, personal data hashed.
 
-    A version starts on the first day a customer sends under a new name;
-    names are stored hashed (MD5) and masked, never in clear.  Each version
-    ends the day before the next one; the last stays open.
+    Phones and e-mails are hashed only when they are well-formed.
     """
-    rows = live(waybill).withColumn("t", parse_utc_text("create_time")).where(
-        F.col("t").isNotNull())
-    first_seen = rows.groupBy("user_id", "sender_name").agg(F.min("t").alias("t"))
-    per_day = latest_per_key(first_seen.withColumn("start_date", utc_date("t")),
-                             ["user_id", "start_date"], [F.col("t"), F.col("sender_name")],
-                             cols=["sender_name"])
-    w = Window.partitionBy("user_id").orderBy("start_date")
-    end = F.coalesce(F.date_sub(F.lead("start_date").over(w), 1), F.lit(END_OF_TIME))
-    return per_day.select(
-        "user_id", F.md5("sender_name").alias("name_md5"),
-        first_char_mask("sender_name").alias("name_masked"), "start_date",
-        end.alias("end_date")).withColumn("is_current", F.col("end_date") == F.lit(END_OF_TIME))
+    changed = epoch_ms_to_ts(F.coalesce("update_time", "create_time"))
+    return version_ranges(shippers, "user_id", changed, d).select(
+        "user_id", "login_name", "nick_name", F.md5("passwd").alias("passwd_md5"),
+        F.md5("real_name").alias("real_name_md5"),
+        md5_if_match("phone_num", PHONE_PATTERN).alias("phone_md5"),
+        md5_if_match("email", EMAIL_PATTERN).alias("email_md5"), "user_level",
+        F.date_add(F.lit(_dt.date(1970, 1, 1)), F.col("birthday")).alias("birthday"), "gender",
+        "start_date", "end_date", "is_current")
+
+
+def shipper_address_dimension(addresses: DataFrame, d: _dt.date) -> DataFrame:
+    """Validity ranges of carrier customers' addresses; well-formed phones are
+    hashed and others NULL."""
+    changed = parse_utc_text(F.coalesce("update_time", "create_time"))
+    return version_ranges(addresses, "address_id", changed, d).select(
+        "address_id", "user_id", md5_if_match("phone", PHONE_PATTERN).alias("phone_md5"),
+        "province_id", "city_id", "district_id", "complex_id", "address",
+        F.col("is_default").cast("int").alias("is_default"), "start_date", "end_date", "is_current")

@@ -89,8 +89,8 @@ def org_sorts_daily(events: DataFrame, org_dim: DataFrame) -> DataFrame:
     """Per date and organisation: sort events, with city and province."""
     agg = (events.where(F.col("event") == "sort")
                  .groupBy("dt", "org_id").agg(F.count(F.lit(1)).alias("sort_count")))
-    names = F.broadcast(org_dim.select("org_id", "org_name", "city_id", "city_name",
-                                       "province_id", "province_name"))
+    names = org_dim.select("org_id", "org_name", "city_id", "city_name", "province_id",
+                           "province_name")
     return agg.join(names, "org_id", "left").select(
         "dt", "org_id", "org_name", "city_id", "city_name", "province_id", "province_name",
         "sort_count")
@@ -102,7 +102,7 @@ def org_truck_trips_daily(trips: DataFrame, org_dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trans_finish_count"),
         _sum18("actual_distance").alias("trans_finish_distance"),
         F.sum("trans_time_sec").alias("trans_finish_dur_sec"))
-    names = F.broadcast(org_dim.select(F.col("org_id").alias("start_org_id"), "org_name"))
+    names = org_dim.select(F.col("org_id").alias("start_org_id"), "org_name")
     return agg.join(names, "start_org_id", "left").select(
         "dt", "start_org_id", "org_name", "truck_type", "trans_finish_count",
         "trans_finish_distance", "trans_finish_dur_sec")
@@ -177,7 +177,7 @@ def shift_trips_trailing(trips: DataFrame, org_dim: DataFrame, d: _dt.date) -> D
         *_trip_totals(), F.sum("order_num").alias("trans_finish_order_count"),
         F.count_if(F.col("is_late")).alias("trans_finish_delay_count"),
         F.min("truck_type").alias("truck_type"))
-    city = F.broadcast(org_dim.select(F.col("org_id").alias("start_org_id"), "city_id"))
+    city = org_dim.select(F.col("org_id").alias("start_org_id"), "city_id")
     return agg.join(city, "start_org_id", "left").select(
         F.lit(d).alias("dt"), "recent_days", "shift_id", "line_id", "start_org_id", "city_id",
         "driver1_emp_id", "driver2_emp_id", "truck_id", "truck_type", "trans_finish_count",
@@ -281,7 +281,7 @@ def city_logistics_stats(cargo_daily: DataFrame, trips: DataFrame, org_dim: Data
     """Per 1/7/30 days and city: waybills and amount beside trip totals and means."""
     orders = explode_windows(cargo_daily, d, WINDOWS).groupBy("recent_days", "city_id").agg(
         F.sum("order_count").alias("order_count"), _sum18("order_amount").alias("order_amount"))
-    start_city = F.broadcast(org_dim.select(F.col("org_id").alias("start_org_id"), "city_id"))
+    start_city = org_dim.select(F.col("org_id").alias("start_org_id"), "city_id")
     trip_rows = trips.join(start_city, "start_org_id", "left")
     trip_side = explode_windows(trip_rows, d, WINDOWS).groupBy("recent_days", "city_id").agg(
         *_trip_totals())
@@ -300,7 +300,7 @@ def org_logistics_stats(cargo_daily: DataFrame, trips: DataFrame, org_dim: DataF
         F.sum("order_count").alias("order_count"), _sum18("order_amount").alias("order_amount"))
     trip_side = _trip_side(trips, d, "org_id", F.col("start_org_id"))
     both = align_metrics([orders, trip_side], ["recent_days", "org_id"])
-    names = F.broadcast(org_dim.select("org_id", "org_name"))
+    names = org_dim.select("org_id", "org_name")
     return both.join(names, "org_id", "left").select(
         F.lit(d).alias("dt"), "recent_days", "org_id", "org_name", "order_count",
         "order_amount", "trans_finish_count", "trans_finish_distance", "trans_finish_dur_sec",
@@ -401,7 +401,7 @@ def express_by_area(pickups_daily: DataFrame, deliveries_daily: DataFrame,
     orgs = (geo_area.where(F.col("org_id").isNotNull())
                     .groupBy(F.col("org_id").alias("area_id")).agg(F.min("org_name").alias("name"))
                     .select(F.lit("org").alias("kind"), "area_id", "name"))
-    names = F.broadcast(area.unionByName(orgs))
+    names = area.unionByName(orgs)
     kind = F.when(F.col("level") == "org", F.lit("org")).otherwise(F.lit("area"))
     out = both.withColumn("kind", kind).join(names, ["kind", "area_id"], "left")
     return out.select(F.lit(d).alias("dt"), "recent_days", "level", "area_id",

@@ -80,7 +80,7 @@ def province_orders_daily(order_lines: DataFrame, province_dim: DataFrame) -> Da
     agg = order_lines.groupBy("dt", "province_id").agg(
         F.count_distinct("order_id").alias("order_count_1d"), *_four_amounts("1d"))
     names = province_dim.select("province_id", "province_name", "area_code", "iso_code")
-    return agg.join(F.broadcast(names), "province_id", "left").select(
+    return agg.join(names, "province_id", "left").select(
         "dt", "province_id", "province_name", "area_code", "iso_code", "order_count_1d",
         "order_original_amount_1d", "activity_reduce_amount_1d", "coupon_reduce_amount_1d",
         "order_total_amount_1d")
@@ -162,7 +162,7 @@ def province_orders_trailing(pod: DataFrame, province_dim: DataFrame, d: _dt.dat
                         .alias(f"{m}_{n}d"))
     agg = rows.groupBy("province_id").agg(*aggs)
     names = province_dim.select("province_id", "province_name")
-    return agg.join(F.broadcast(names), "province_id", "left").select(
+    return agg.join(names, "province_id", "left").select(
         F.lit(d).alias("dt"), "province_id", "province_name",
         *[f"{m}_{n}d" for n in (7, 30) for m in five])
 
@@ -434,7 +434,7 @@ def province_order_report(pod: DataFrame, province_dim: DataFrame, d: _dt.date)
         F.sum("order_count_1d").alias("order_count"),
         _d18("order_total_amount_1d").alias("order_total_amount"))
     names = province_dim.select("province_id", "province_name", "area_code", "iso_code")
-    return agg.join(F.broadcast(names), "province_id", "left").select(
+    return agg.join(names, "province_id", "left").select(
         F.lit(d).alias("dt"), "recent_days", "province_id", "province_name", "area_code",
         "iso_code", "order_count", "order_total_amount")
 

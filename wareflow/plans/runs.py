@@ -4,7 +4,7 @@ Each table is written as soon as it is built and later layers read the
 written copy, so lineage is cut at every layer and a lost executor only
 recomputes the current table.  Progress is recorded per business day; a run
 restarted after a stop skips the tables already written and resumes at the
-first one missing.
+first one missing, while a day that finished is loaded anew.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +22,17 @@ from wareflow.session import scratch_path
 from wareflow.sources import applog, sinks
 from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 
-# How a table is stored: "event" = partitioned by event date, replacing the
-# dates present; "day" = the snapshot / report partition of the business
-# day; "full" = the whole table replaced; "log" = the lines loaded on the
-# business day appended under their event dates unless already stored;
+# How a table is stored: "event" = the whole fact, partitioned by event date; "day" = the snapshot / report partition of the business
+# day; "full" = the whole table replaced; "log" = the lines loaded since
+# the last run appended under their event dates unless already stored;
 # "state" = a snapshot per business day, built from the previous snapshot
-# and the changes loaded since; "append" = the fact rows of the day's load
+# and the changes loaded since; "append" = the fact rows loaded since the last run
 # appended by key under their event dates (for facts whose rows depend on
 # their own source row only).
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
-                   ("calendar_dimension", "full"), ("user_history_zip", "state")]),
+                   ("calendar_dimension", "full"), ("user_history_zip", "state"),
+                   ("coupon_dimension", "full"), ("activity_dimension", "full")]),
     ("fact", [("log_page_views", "log"), ("order_state_upsert", "state"),
               ("order_line_fact", "event"), ("paid_line_fact", "event"),
               ("cart_add_fact", "append"), ("favorite_fact", "append"),
@@ -58,7 +57,10 @@ RETAIL_LAYERS = [
 
 LOGISTICS_LAYERS = [
     ("dimension", [("logistics_org_dimension", "full"), ("shift_dimension", "full"),
-                   ("truck_dimension", "full"), ("driver_dimension", "full")]),
+                   ("truck_dimension", "full"), ("driver_dimension", "full"),
+                   ("region_dimension", "full"), ("complex_dimension", "full"),
+                   ("courier_dimension", "full"), ("shipper_dimension", "full"),
+                   ("shipper_address_dimension", "full")]),
     ("fact", [("waybill_cargo_fact", "event"), ("waybill_milestones", "event"),
               ("waybill_lifecycle", "full"), ("trip_fact", "event"), ("hub_events", "event")]),
     ("summary", [("org_cargo_orders_daily", "event"), ("org_pickups_daily", "event"),
@@ -79,31 +81,54 @@ LOGISTICS_LAYERS = [
 _EVENT_PARTITIONS = {"waybill_milestones": ["milestone", "dt"], "hub_events": ["event", "dt"]}
 
 
-def _done(spark: SparkSession, progress: str, d: _dt.date) -> set[str]:
-    try:
-        rows = spark.read.parquet(progress).where(F.col("run_dt") == F.lit(d))
-    except AnalysisException:
-        return set()
-    return {r.table_name for r in rows.select("table_name").distinct().collect()}
+FINISHED = "_finished"
 
 
-def _mark(spark: SparkSession, progress: str, d: _dt.date, name: str) -> None:
-    (spark.createDataFrame([(name, d)], "table_name string, run_dt date")
-          .write.mode("append").partitionBy("run_dt").parquet(progress))
+class Progress:
+    """Tables written for a business day, kept in the store.
 
+    Each time the day is loaded is an attempt of its own.  An attempt that
+    stopped is taken up again; after one that finished a new one starts, so
+    corrected rows replace what is stored.
+    """
 
-def load_log_day(app_log: DataFrame, d: _dt.date, path: str) -> None:
-    """Add the page views of the lines loaded on ``d`` to the stored fact.
-
-    Only the day's load is parsed (on the first load into an empty store,
-    every load up to ``d``).  Lines already stored (identical text, whatever
+    def __init__(self, spark: SparkSession, path: str, d: _dt.date):
+        self.spark, self.path, self.d = spark, path, d
+        rows = sinks.read_history(spark, path)
+        marks = [] if rows is None else rows.where(F.col("run_dt") == F.lit(d)).select(
+            "attempt", "table_name").collect()
+        self.attempt = max((r.attempt for r in marks), default=0)
+        if any(r.attempt == self.attempt and r.table_name == FINISHED for r in marks):
+            self.attempt += 1
+        self.done = {r.table_name for r in marks if r.attempt == self.attempt}
+        earlier = None if rows is None else rows.where(F.col("run_dt") < F.lit(d))
+        self.loaded_until = {} if earlier is None else {
+            r.table_name: r.day for r in earlier.groupBy("table_name").agg(
+                F.max("run_dt").alias("day")).collect()}
+
+    def mark(self, name: str) -> None:
+        (self.spark.createDataFrame([(name, self.attempt, self.d)],
+                                    "table_name string, attempt int, run_dt date")
+             .write.mode("append").partitionBy("run_dt").parquet(self.path))
+
+
+def loaded_between(rows: DataFrame, after: _dt.date | None, until: _dt.date) -> DataFrame:
+    """Rows with a load date up to ``until`` and, if given, later than ``after``."""
+    rows = rows.where(F.col("dt") <= F.lit(until))
+    return rows if after is None else rows.where(F.col("dt") > F.lit(after))
+
+
+def load_log_day(app_log: DataFrame, d: _dt.date, path: str,
+                 after: _dt.date | None = None) -> None:
+    """Add the page views of the lines loaded up to ``d`` to the stored fact.
+
+    Only lines loaded later than ``after``, the last day that was run, are
+    parsed, so a skipped day is made up for.  Lines already stored (identical text, whatever
     day they were loaded) are skipped, late lines land in their event date,
     and rerunning a load date changes nothing.  Invalid lines go to
     ``<path>_quarantine`` by load date.
     """
-    spark = app_log.sparkSession
-    first = sinks.read_history(spark, path) is None
-    day = app_log.where((F.col("dt") <= F.lit(d)) if first else (F.col("dt") == F.lit(d)))
+    day = loaded_between(app_log, after, d)
     sinks.append_new_keys(applog.page_views_with_key(day), path, "line_key", "dt")
     sinks.append_new_keys(applog.quarantine_with_key(day), path + "_quarantine", "line_key",
                           "load_dt")
@@ -116,13 +141,11 @@ APPEND_ONLY = {
 }
 
 
-def append_day(wh: Warehouse, name: str, path: str) -> None:
-    """Append the fact rows built from the source rows loaded on d (every
-    load up to d on the first load into an empty store)."""
+def append_day(wh: Warehouse, name: str, path: str, after: _dt.date | None = None) -> None:
+    """Append the fact rows built from the source rows loaded up to d and
+    later than ``after``, the last day that was run."""
     table, key, build = APPEND_ONLY[name]
-    first = sinks.read_history(wh.spark, path) is None
-    src = wh.raw.table(table)
-    rows = src.where((F.col("dt") <= F.lit(wh.d)) if first else (F.col("dt") == F.lit(wh.d)))
+    rows = loaded_between(wh.raw.table(table), after, wh.d)
     sinks.append_new_keys(build(rows), path, key, "dt")
 
 
@@ -173,12 +196,15 @@ def _stored(spark: SparkSession, path: str, mode: str, d: _dt.date, name: str) -
     if mode == "state":
         df = df.where(F.col("dt") == F.lit(d)).drop("dt")
         return df.select(*rb.USER_ZIP_COLUMNS) if name == "user_history_zip" else df
-    return df
+    return df.where(F.col("dt") == F.lit(d)) if mode == "day" else df
 
 
 def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
     if mode == "event":
-        sinks.write_partitioned(df, path, _EVENT_PARTITIONS.get(name, ["dt"]))
+        # The fact is complete, so dates that lost all their rows go as well.
+        by = _EVENT_PARTITIONS.get(name, ["dt"])
+        df.hint("rebalance", *by).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     elif mode == "day":
         sinks.write_report(df, path, d)
     else:
@@ -207,12 +233,12 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
     """
     wh = Warehouse(spark, root, d)
     out_dir = out_dir or scratch_path(spark, f"warehouse-{uuid.uuid4().hex}")
-    progress = os.path.join(out_dir, "_progress")
-    done = _done(spark, progress, wh.d)
+    progress = Progress(spark, os.path.join(out_dir, "_progress"), wh.d)
+    done = progress.done
     status = []
     if "raw" not in done:
         _raw_layer(wh, raw_tables, out_dir)
-        _mark(spark, progress, wh.d, "raw")
+        progress.mark("raw")
     status.append(("raw", "raw", os.path.join(out_dir, "raw"), "skipped" if "raw" in done else "written"))
     for layer, tables in layers:
         for name, mode in tables:
@@ -221,17 +247,18 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
                 state = "skipped"
             else:
                 if mode == "log":
-                    load_log_day(wh.raw.app_log, wh.d, path)
+                    load_log_day(wh.raw.app_log, wh.d, path, progress.loaded_until.get(name))
                 elif mode == "append":
-                    append_day(wh, name, path)
+                    append_day(wh, name, path, progress.loaded_until.get(name))
                 elif mode == "state":
                     sinks.write_snapshot(build_state(wh, name, path), path, wh.d)
                 else:
                     _write(getattr(wh, name), path, mode, name, wh.d)
-                _mark(spark, progress, wh.d, name)
+                progress.mark(name)
                 state = "written"
             wh.use_stored(name, _stored(spark, path, mode, wh.d, name))
             status.append((layer, name, path, state))
+    progress.mark(FINISHED)
     return spark.createDataFrame(status, "layer string, table_name string, path string, status string")
 
 

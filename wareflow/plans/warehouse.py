@@ -306,15 +306,20 @@ class Warehouse:
 
     @cached_property
     def courier_dimension(self) -> DataFrame:
-        return lb.courier_dimension(self.hub_events, self.logistics_org_dimension)
+        return lb.courier_dimension(self.raw.courier_info, self.logistics_org_dimension)
 
     @cached_property
     def complex_dimension(self) -> DataFrame:
-        return lb.complex_dimension(self.latest_waybills, self.raw.geo_area, self.district_geography)
+        return lb.complex_dimension(self.latest_waybills, self.raw.courier_info,
+                                    self.district_geography)
 
     @cached_property
     def shipper_dimension(self) -> DataFrame:
-        return lb.shipper_dimension(self.raw.waybill)
+        return lb.shipper_dimension(self.raw.shipper_info, self.d)
+
+    @cached_property
+    def shipper_address_dimension(self) -> DataFrame:
+        return lb.shipper_address_dimension(self.raw.shipper_address, self.d)
 
     @cached_property
     def org_cargo_orders_daily(self) -> DataFrame:

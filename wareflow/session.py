@@ -39,13 +39,16 @@ def build_session(master: str = "local[*]", app: str = "wareflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a shared folder there.  Only when it is unset (a local
-    test session) is a fresh private folder created and set.
+    A cluster names a shared folder there.  Only a local session may leave it
+    unset: it gets a fresh private folder, which on a cluster every machine
+    would look for on its own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="wareflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)

@@ -60,10 +60,12 @@ def parse_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
     A line is valid when it is a JSON object whose ``common`` has ``mid`` and
     ``sid`` and whose ``ts`` is an integer (a quoted digit string counts).
     """
-    j = F.from_json(F.col(line_col), LOG_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = log.withColumn("j", j)
-    ts_text = F.col("j.ts")
-    ts_ms = F.when(ts_text.rlike(r"^[0-9]{1,18}$"), ts_text.cast("bigint"))
+    # Read as the only element of an array, so that text before or after the
+    # object makes the line invalid instead of being skipped.
+    alone = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")),
+                        T.ArrayType(LOG_SCHEMA), {"mode": "PERMISSIVE"})
+    parsed = log.withColumn("j", alone).withColumn("j", F.when(F.size("j") == 1, F.get("j", F.lit(0))))
+    ts_ms = F.when(~F.col("j.ts").startswith("-"), digits_to_long("j.ts"))
     valid = (F.col("j").isNotNull() & F.col("j.common.mid").isNotNull()
              & F.col("j.common.sid").isNotNull() & ts_ms.isNotNull())
     return parsed.withColumn("ts_ms", ts_ms).withColumn("is_valid", F.coalesce(valid, F.lit(False)))

@@ -51,7 +51,9 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType | None = N
         reader = reader.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -111,10 +113,9 @@ def append_new_keys(batch: DataFrame, path: str, key: str, date_col: str) -> int
     dates = [r[0] for r in batch.select(date_col).distinct().collect()]
     if not dates:
         return 0
-    try:
-        stored = spark.read.parquet(path).where(F.col(date_col).isin(dates)).select(key, date_col)
-        batch = batch.join(stored, [key, date_col], "left_anti")
-    except AnalysisException:
-        pass
+    stored = read_history(spark, path)
+    if stored is not None:
+        known = stored.where(F.col(date_col).isin(dates)).select(key, date_col)
+        batch = batch.join(known, [key, date_col], "left_anti")
     batch.write.mode("append").partitionBy(date_col).parquet(path)
     return len(dates)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 5 << 20
 LONG_WORD = 4096
 
 IS_SPACE = np.zeros(256, dtype=bool)

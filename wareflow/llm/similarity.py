@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,8 +137,9 @@ def candidate_clusters(docs: DataFrame, shared, length: int, percent: int) -> Da
 
     Each set offers the first n-grams in the global order: as many as leave too
     few for a link behind them, and some more.  Two linked sets then share at
-    least one in ``SHARE`` of their n-grams among those offered.  Sets with too
-    few shared ones drop out, and the others cluster along them.
+    least one in ``SHARE`` of their n-grams among those offered.  Sets that
+    share too few with sets of similar size drop out, and the others cluster
+    along them.
     """
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -160,12 +162,23 @@ def candidate_clusters(docs: DataFrame, shared, length: int, percent: int) -> Da
     sharing = F.count("*").over(Window.partitionBy("gram"))
     offers = stored(offers.repartition("gram").dropDuplicates(["gram", "key"]).withColumn(
         "sets", sharing).where("sets > 1").drop("sets"), "shared-ngrams")
+    # Linked sets are in the same size class or in neighbouring ones, so each
+    # set meets others under its own class and the next.
+    level = F.floor(F.log("size") / math.log(100 / percent) + 1e-9).cast("int")
+    offers = offers.withColumn("level", F.explode(F.array(level, level + 1)))
+    offers = offers.withColumn("sets", F.count("*").over(
+        Window.partitionBy("gram", "level"))).where("sets > 1").drop("sets")
     needed = F.greatest(F.lit(1), F.floor(F.floor(F.first("size") * percent / 100) / SHARE))
-    enough = offers.groupBy("key").agg(F.count("*").alias("shared"), needed.alias("needed")).where(
-        "shared >= needed").select("key")
-    offers = stored(offers.join(enough, "key").select("gram", "key"), "shared-ngrams")
-    lowest = offers.groupBy("gram").agg(F.min("key").alias("a"))
-    clusters = connected_components(offers.join(lowest, "gram").select("a", F.col("key").alias("b")))
+    for _ in range(2):  # sets that drop out leave others with too few as well
+        offers = stored(offers, "shared-ngrams")
+        enough = offers.groupBy("key").agg(F.count_distinct("gram").alias("shared"),
+                                           needed.alias("needed")).where("shared >= needed")
+        offers = offers.join(enough.select("key"), "key").withColumn("sets", F.count("*").over(
+            Window.partitionBy("gram", "level"))).where("sets > 1").drop("sets")
+    offers = stored(offers.select("gram", "level", "key"), "shared-ngrams")
+    lowest = offers.groupBy("gram", "level").agg(F.min("key").alias("a"))
+    clusters = connected_components(
+        offers.join(lowest, ["gram", "level"]).select("a", F.col("key").alias("b")))
     return clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")).union(
         clusters.select("component", "component").distinct())
 

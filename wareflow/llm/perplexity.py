@@ -86,10 +86,11 @@ def fit(counts: DataFrame) -> DataFrame:
     for n in range(1, ORDER + 1):
         seen = [F.count(F.when(F.col("uses") == k, 1)).alias(f"n{k}") for k in range(1, 5)]
         found = levels[n].groupBy("language").agg(*seen)
-        y = F.expr("n1 / (n1 + 2 * n2)")
-        discounts = [F.coalesce(F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), k - (k + 1) * y
-                     * F.col(f"n{k + 1}") / F.nullif(F.col(f"n{k}"), F.lit(0)))),
-                     F.lit(0.5 * k)) for k in (1, 2, 3)]
+        # Without enough counts to estimate from, half of a use is held back.
+        rate = F.try_divide(F.col("n1"), F.col("n1") + 2 * F.col("n2"))
+        discounts = [F.greatest(F.lit(0.1), F.least(F.lit(k - 0.1), F.coalesce(
+            k - (k + 1) * rate * F.try_divide(F.col(f"n{k + 1}"), F.col(f"n{k}")),
+            F.lit(0.5 * k)))) for k in (1, 2, 3)]
         found = found.select("language", F.array(*discounts).alias("discounts"))
         own = levels[n].join(found, "language").withColumn(
             "off", F.element_at("discounts", F.least("uses", F.lit(3)).cast("int")))

@@ -15,12 +15,13 @@ def _behaviour(spark, rows):
                                        "fav_count long, pay_count long")
 
 
-@pytest.mark.parametrize("hot", [1000, 1])
-def test_co_occurrence_matches_brute_force_and_is_symmetric(spark, hot):
+@pytest.mark.parametrize("per_task", [1000, 1])
+def test_co_occurrence_matches_brute_force_and_is_symmetric(spark, per_task):
     rows = [(1, 10, 2, 0, 1), (1, 11, 1, 1, 0), (1, 12, 0, 1, 1),
             (2, 10, 1, 0, 0), (2, 11, 3, 0, 2), (3, 12, 5, 5, 5), (3, 12 + 1, 0, 0, 0)]
     got = {(r.sku_id, r.related_sku_id): (r.co_visit, r.co_fav, r.co_pay)
-           for r in affinity.co_occurrence_pairs(_behaviour(spark, rows)).collect()}
+           for r in affinity.co_occurrence_pairs(
+               _behaviour(spark, rows), products_per_task=per_task).collect()}
     expect = Counter()
     by_user = {}
     for u, s, v, f, p in rows:
@@ -34,6 +35,10 @@ def test_co_occurrence_matches_brute_force_and_is_symmetric(spark, hot):
     expect = {k: v for k, v in sums.items() if any(v)}
     assert got == expect
     assert all(got[(b, a)] == v for (a, b), v in got.items())
+    totals = Counter()
+    for (a, _), (visits, _, _) in expect.items():
+        totals[a] += visits
+    assert dict(map(tuple, affinity.co_visit_totals(_behaviour(spark, rows)).collect())) == totals
 
 
 def test_guided_edges_cross_hour_buckets_exactly(spark):

@@ -74,28 +74,32 @@ def anchor_products(behaviour: DataFrame, sku_dim: DataFrame, k: int = 10) -> Da
         "visit_count", "pay_count", "pay_amount")
 
 
-def co_occurrence_pairs(behaviour: DataFrame, hot_products: int = 1000, salts: int = 32) -> DataFrame:
+def co_occurrence_pairs(behaviour: DataFrame, only: DataFrame | None = None,
+                        products_per_task: int = 1000) -> DataFrame:
     """Per ordered pair (a, b), a != b: sums over users of count products.
 
     The per-(user, sku) counts are joined to themselves on the user; the
     product sums are aggregated map-side right after the join, so only
-    partial sums per pair leave each task.  A user with more than
-    ``hot_products`` products would put all of its n x n pairs in one task,
-    so such a user's left rows are spread over ``salts`` buckets by product
-    hash and its right rows are copied once per bucket: every pair is still
-    formed exactly once, by ``salts`` tasks instead of one.
+    partial sums per pair leave each task.  A user's left rows are dealt by
+    product hash into one bucket per ``products_per_task`` products and the
+    right rows are copied once per bucket: every pair is formed exactly once,
+    and the more products a user has, the more tasks form them.
+
+    ``only``, a few distinct ``sku_id`` rows, limits a to these products
+    before any pair is formed.
     """
-    sizes = behaviour.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = behaviour.join(sizes, "user_id").withColumn(
-        "s", F.when(F.col("n") > hot_products, F.lit(salts)).otherwise(F.lit(1)))
-    a = tagged.select("user_id", F.pmod(F.xxhash64("sku_id"), F.col("s")).alias("salt"),
-                      F.col("sku_id").alias("a"), F.col("visit_count").alias("va"),
-                      F.col("fav_count").alias("fa"), F.col("pay_count").alias("pa"))
+    sizes = behaviour.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / products_per_task).alias("buckets"))
+    tagged = behaviour.join(sizes, "user_id")
+    left = tagged if only is None else tagged.join(only.select("sku_id"), "sku_id", "left_semi")
+    a = left.select("user_id", F.pmod(F.xxhash64("sku_id"), F.col("buckets")).alias("bucket"),
+                    F.col("sku_id").alias("a"), F.col("visit_count").alias("va"),
+                    F.col("fav_count").alias("fa"), F.col("pay_count").alias("pa"))
     b = tagged.select("user_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                      (F.col("s") - 1).cast("bigint"))).alias("salt"),
+                                                      F.col("buckets") - 1)).alias("bucket"),
                       F.col("sku_id").alias("b"), F.col("visit_count").alias("vb"),
                       F.col("fav_count").alias("fb"), F.col("pay_count").alias("pb"))
-    pairs = a.join(b, ["user_id", "salt"]).where(F.col("a") != F.col("b"))
+    pairs = a.join(b, ["user_id", "bucket"]).where(F.col("a") != F.col("b"))
     agg = pairs.groupBy("a", "b").agg(
         F.sum(F.col("va") * F.col("vb")).alias("co_visit"),
         F.sum(F.col("fa") * F.col("fb")).alias("co_fav"),
@@ -104,21 +108,37 @@ def co_occurrence_pairs(behaviour: DataFrame, hot_products: int = 1000, salts: i
         F.col("a").alias("sku_id"), F.col("b").alias("related_sku_id"), "co_visit", "co_fav", "co_pay")
 
 
-def top_related_products(anchors: DataFrame, pairs: DataFrame, k: int = 30) -> DataFrame:
+def top_related_products(anchors: DataFrame, behaviour: DataFrame, k: int = 30) -> DataFrame:
     """Each anchor's k most related products by co-payments."""
-    anchor = F.broadcast(anchors.select(F.col("sku_id"), F.col("sku_name").alias("anchor_name")))
-    rows = pairs.join(anchor, "sku_id", "inner")
+    anchor = anchors.select("sku_id", F.col("sku_name").alias("anchor_name"))
+    rows = co_occurrence_pairs(behaviour, only=anchor).join(anchor, "sku_id")
     ranked = top_k_per_group(rows, ["sku_id"], [F.col("co_pay").desc(), F.col("co_visit").desc(),
                                                  F.col("related_sku_id")], k)
     return ranked.select(F.col("sku_id").alias("anchor_sku_id"), "anchor_name", "related_sku_id",
                          "co_visit", "co_fav", "co_pay", F.col("rank").cast("int").alias("rank"))
 
 
-def cross_sell_effect(pairs: DataFrame, k: int = 10, related_k: int = 10) -> DataFrame:
+def co_visit_totals(behaviour: DataFrame) -> DataFrame:
+    """Each product's co-visits summed over all its related products.
+
+    Over one user's products b != a, the sum of va * vb is va * (all of the
+    user's visits - va), so no pair has to be formed.  Products without any
+    common visit, favourite or payment have no row.
+    """
+    kinds = ["visit", "fav", "pay"]
+    users = behaviour.groupBy("user_id").agg(
+        *[F.sum(f"{kind}_count").alias(f"all_{kind}") for kind in kinds])
+    sums = behaviour.join(users, "user_id").groupBy("sku_id").agg(*[
+        F.sum(F.col(f"{kind}_count") * (F.col(f"all_{kind}") - F.col(f"{kind}_count")))
+         .alias(f"co_{kind}") for kind in kinds])
+    return sums.where("co_visit > 0 or co_fav > 0 or co_pay > 0").select(
+        "sku_id", F.col("co_visit").alias("total_co_visit"))
+
+
+def cross_sell_effect(behaviour: DataFrame, k: int = 10, related_k: int = 10) -> DataFrame:
     """Top-k products by total co-visits with their top related products nested."""
-    totals = pairs.groupBy("sku_id").agg(F.sum("co_visit").alias("total_co_visit"))
-    top = top_k(totals, [F.col("total_co_visit").desc(), F.col("sku_id")], k)
-    rel = pairs.where(F.col("co_visit") > 0).join(F.broadcast(top.select("sku_id")), "sku_id")
+    top = top_k(co_visit_totals(behaviour), [F.col("total_co_visit").desc(), F.col("sku_id")], k)
+    rel = co_occurrence_pairs(behaviour, only=top).where(F.col("co_visit") > 0)
     rel = top_k_per_group(rel, ["sku_id"], [F.col("co_visit").desc(), F.col("related_sku_id")],
                           related_k, rank_col="r")
     nested = rel.groupBy("sku_id").agg(F.sort_array(F.collect_list(F.struct(

@@ -145,11 +145,11 @@ class Warehouse:
 
     @cached_property
     def top_related_products(self) -> DataFrame:
-        return af.top_related_products(self.anchor_products, self.co_occurrence_pairs)
+        return af.top_related_products(self.anchor_products, self.recent_behaviour)
 
     @cached_property
     def cross_sell_effect(self) -> DataFrame:
-        return af.cross_sell_effect(self.co_occurrence_pairs)
+        return af.cross_sell_effect(self.recent_behaviour)
 
     @cached_property
     def guided_edges(self) -> DataFrame:

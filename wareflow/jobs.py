@@ -11,7 +11,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wareflow.plans import product_feeds
 from wareflow.plans.warehouse import DEFAULT_DAY, Warehouse, as_date
+from wareflow.sources.tables import RawTables
 
 
 def _last(days: int, d) -> tuple[_dt.date, _dt.date]:
@@ -680,6 +682,26 @@ def store_flow_paths(spark: SparkSession, root: str,
     return Warehouse(spark, root, d).store_flow_paths
 
 
+def conform_product_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """The six product text feeds as typed records, one column per feed."""
+    return product_feeds.conform_feeds(RawTables(spark, root).product_feed)
+
+
+def price_strength_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Top 1,000 product-days by price stars, then product score."""
+    lines = RawTables(spark, root).product_feed
+    return product_feeds.price_strength_ranking(
+        product_feeds.conform_feed(lines, "price_strength"))
+
+
+def price_strength_summary(spark: SparkSession, root: str,
+                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Per product and shop for day d: price level, price after coupon, warnings."""
+    lines = RawTables(spark, root).product_feed
+    return product_feeds.price_strength_summary(
+        product_feeds.conform_feed(lines, "price_strength"), as_date(d))
+
+
 def anchor_products(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k products by distinct engaged users, then payments."""

@@ -1,75 +1,95 @@
-"""Product feeds: typed daily tables from text feeds, price-strength reports.
+"""Product feeds: typed daily tables from text lines, price-strength reports.
 
-Six feeds arrive as text (every column a string): base info, price
-strength, search words, traffic sources, product sales and SKU sales detail.
-``conform_feed`` gives each its typed schema (values that do not parse
-become NULL instead of failing the load) and stamps the feed day.
+Six feeds arrive as lines of tab-separated text in one landing table with the
+feed's name and the load date.  Header lines, cut lines and exact repeats are
+dropped; a value that does not parse becomes NULL instead of failing the load.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.operators import top_k
 
-# Typed schema of each feed: column -> Spark type.
+_PERIOD = {"data_dt": "date", "time_type": "string"}
+
+# The fields of each feed's lines, in order, with their types.
 FEED_TYPES = {
-    "base_info": {"product_id": "bigint", "shop_id": "bigint", "product_name": "string",
-                  "category3_id": "bigint", "price": "decimal(16,2)"},
-    "price_strength": {"product_id": "bigint", "shop_id": "bigint", "stat_date": "date",
-                       "price_stars": "int", "product_score": "decimal(10,2)",
-                       "price": "decimal(16,2)", "coupon_price": "decimal(16,2)",
-                       "warning_type": "string"},
-    "search_words": {"stat_date": "date", "keyword": "string", "visitors": "bigint"},
-    "traffic_sources": {"product_id": "bigint", "stat_date": "date", "source": "string",
-                        "visitors": "bigint"},
-    "product_sales": {"spu_id": "bigint", "shop_id": "bigint", "stat_date": "date",
-                      "paid_amount": "decimal(18,2)", "paid_units": "bigint", "buyers": "bigint"},
-    "sku_sales_detail": {"product_id": "bigint", "spu_id": "bigint", "stat_date": "date",
-                         "paid_units": "bigint", "paid_amount": "decimal(18,2)"},
+    "base_info": {"sku_id": "bigint", "product_id": "bigint", "shop_id": "bigint",
+                  "sku_name": "string", "color": "string", "price": "decimal(16,2)",
+                  "category_id": "bigint", "category_name": "string",
+                  "create_time": "timestamp"},
+    "price_strength": {"product_id": "bigint", "shop_id": "bigint",
+                       "price_strength_level": "int", "product_strength_score": "decimal(10,2)",
+                       "coupon_after_price": "decimal(16,2)", "is_warn": "int",
+                       "warn_type": "string", "data_dt": "date"},
+    "search_words": {"product_id": "bigint", "shop_id": "bigint", "search_word": "string",
+                     "visitor_count": "bigint", **_PERIOD},
+    "traffic_sources": {"product_id": "bigint", "shop_id": "bigint", "traffic_source": "string",
+                        "visitor_count": "bigint", "pay_conversion_rate": "decimal(10,4)",
+                        **_PERIOD},
+    "product_sales": {"product_id": "bigint", "shop_id": "bigint", "visitor_count": "bigint",
+                      "pay_buyer_count": "bigint", "pay_conversion_rate": "decimal(10,4)",
+                      **_PERIOD},
+    "sku_sales": {"sku_id": "bigint", "product_id": "bigint", "shop_id": "bigint",
+                  "pay_count": "bigint", "pay_amount": "decimal(18,2)",
+                  "sales_ratio": "decimal(10,4)", "stock_count": "bigint",
+                  "stock_days": "decimal(10,1)", **_PERIOD},
 }
 
-# Price stars at or above which a product's price is strong, at or below
-# which it is weak.
+# Stars at or above which a product's price is strong, at or below which it is weak.
 STRONG_STARS, WEAK_STARS = 4, 2
 
 
-def conform_feed(raw: DataFrame, name: str, d: _dt.date) -> DataFrame:
-    """Typed, dated table of feed ``name`` from its text rows."""
+def _record(name: str) -> Column:
+    """The line's typed fields; NULL for other feeds, headers and cut lines."""
     types = FEED_TYPES[name]
-    cols = [F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c).alias(c)
-            for c, t in types.items()]
-    return raw.select(*cols, F.lit(d).alias("dt"))
+    fields = F.split("line", "\t")
+    values = [F.nullif(F.trim(F.get(fields, F.lit(i))), F.lit("")).try_cast(kind).alias(column)
+              for i, (column, kind) in enumerate(types.items())]
+    whole = (F.size(fields) == len(types)) & (F.get(fields, F.lit(0)) != next(iter(types)))
+    return F.when((F.col("feed") == name) & whole, F.struct(*values))
+
+
+def conform_feed(lines: DataFrame, name: str) -> DataFrame:
+    """Typed table of feed ``name``, with the load date ``dt``."""
+    rows = lines.where(F.col("feed") == name).select("dt", _record(name).alias("record"))
+    return rows.where("record is not null").select("dt", "record.*").distinct()
+
+
+def conform_feeds(lines: DataFrame) -> DataFrame:
+    """All feeds in one pass: each row fills the typed column of its feed."""
+    rows = lines.select("feed", "dt", *[_record(name).alias(name) for name in FEED_TYPES])
+    return rows.where(" or ".join(f"{name} is not null" for name in FEED_TYPES)).distinct()
 
 
-def conform_feeds(raw: dict[str, DataFrame], d: _dt.date) -> dict[str, DataFrame]:
-    return {name: conform_feed(df, name, d) for name, df in raw.items()}
+def product_days(price_strength: DataFrame) -> DataFrame:
+    """One row per product, shop and day described: the one loaded last."""
+    keys = ["product_id", "shop_id", "data_dt"]
+    values = [c for c in price_strength.columns if c not in ("dt", *keys)]
+    return price_strength.dropna(subset=["product_id", "data_dt"]).groupBy(*keys).agg(
+        F.max(F.struct("dt", *values)).alias("last")).select(
+        *keys, *[F.col(f"last.{c}") for c in values])
 
 
 def price_strength_ranking(price_strength: DataFrame, k: int = 1000) -> DataFrame:
     """Top-k product-days by price stars, then product score."""
-    order = [F.col("price_stars").desc_nulls_last(), F.col("product_score").desc_nulls_last(),
-             F.col("product_id"), F.col("stat_date")]
-    ranked = top_k(price_strength, order, k)
+    order = [F.col("price_strength_level").desc_nulls_last(),
+             F.col("product_strength_score").desc_nulls_last(), F.col("product_id"),
+             F.col("shop_id"), F.col("data_dt")]
+    ranked = top_k(product_days(price_strength), order, k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "product_id", "shop_id",
-                         "stat_date", "price_stars", "product_score")
+                         "data_dt", "price_strength_level", "product_strength_score")
 
 
 def price_strength_summary(price_strength: DataFrame, d: _dt.date) -> DataFrame:
     """Per product and shop on day d: price level, price after coupon, warnings."""
-    day = price_strength.where(F.col("stat_date") == F.lit(d))
-    per = day.groupBy("product_id", "shop_id").agg(
-        F.max(F.struct("price_stars", "coupon_price", "warning_type")).alias("s"))
-    stars = F.col("s.price_stars")
-    level = (F.when(stars >= STRONG_STARS, F.lit("strong"))
-              .when(stars <= WEAK_STARS, F.lit("weak"))
-              .when(stars.isNotNull(), F.lit("medium")))
-    return per.select(
-        F.lit(d).alias("dt"), "product_id", "shop_id", level.alias("price_level"),
-        F.col("s.coupon_price").alias("coupon_price"),
-        F.col("s.warning_type").isNotNull().alias("warning_flag"),
-        F.col("s.warning_type").alias("warning_type"),
-        F.lit("day").alias("period_type"))
+    stars = F.col("price_strength_level")
+    level = (F.when(stars >= STRONG_STARS, "strong").when(stars <= WEAK_STARS, "weak")
+              .when(stars.isNotNull(), "medium"))
+    return product_days(price_strength.where(F.col("data_dt") == F.lit(d))).select(
+        F.col("data_dt").alias("dt"), "product_id", "shop_id", level.alias("price_level"),
+        "coupon_after_price", (F.col("is_warn") == 1).alias("warning_flag"), "warn_type")

@@ -10,7 +10,7 @@ RETAIL_TABLES = ("app_log", "user_info", "sku_info", "order_info", "order_detail
                  "payment_info", "cart_info", "favor_info")
 LOGISTICS_TABLES = ("waybill", "transport_task", "hub_bound", "geo_area", "courier_info",
                     "shipper_info", "shipper_address")
-ALL_TABLES = RETAIL_TABLES + LOGISTICS_TABLES
+ALL_TABLES = (*RETAIL_TABLES, *LOGISTICS_TABLES, "product_feed")
 
 
 def table_path(root: str, name: str) -> str:

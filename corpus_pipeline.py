@@ -14,6 +14,10 @@ from wareflow.llm import language, mixing, packing, repeats, similarity
 from wareflow.llm.jobs import read, tokenizer_path
 from wareflow.llm.tables import stored
 
+# Compressed texts look small enough to broadcast but need many times that room,
+# so joins that carry texts on either side are told to shuffle and merge.
+SHUFFLED = "merge"
+
 LEAST_SHARE = 0.35  # of a text's bytes that the network must give to its language
 
 
@@ -21,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drops texts in no recognisable language; names the language if it is missing."""
     found = language.identify_language(docs).where(
         (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return docs.join(found.dropDuplicates(["doc_id"]), "doc_id").withColumn(
+    return docs.join(found.dropDuplicates(["doc_id"]).hint(SHUFFLED), "doc_id").withColumn(
         "lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
@@ -37,7 +41,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     left = repeats.remove_repeats(docs, characters=True).where(
         "n_removed < n_bytes or n_bytes = 0").select(
         "doc_id", F.col("kept").cast("string").alias("text"))
-    return docs.drop("text", "n_chars").join(left, "doc_id").withColumn(
+    return docs.drop("text", "n_chars").join(left.hint(SHUFFLED), "doc_id").withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -45,7 +49,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """Repeats or leaves out whole documents as the mix of sources takes them."""
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
     taken = mixing.mix_sources(docs).select("doc_id", times.alias("times")).where("times > 0")
-    return docs.join(taken, "doc_id").withColumn(
+    return docs.join(taken.hint(SHUFFLED), "doc_id").withColumn(
         "time", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 

@@ -702,6 +702,14 @@ def price_strength_summary(spark: SparkSession, root: str,
         product_feeds.conform_feed(lines, "price_strength"), as_date(d))
 
 
+def item_history_zip(spark: SparkSession, root: str,
+                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Validity ranges of each item's name, category, price and shop."""
+    lines = RawTables(spark, root).product_feed
+    return product_feeds.item_history_zip(
+        product_feeds.conform_feed(lines, "base_info"), as_date(d))
+
+
 def anchor_products(spark: SparkSession, root: str,
                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Top-k products by distinct engaged users, then payments."""
@@ -801,3 +809,21 @@ def region_dimension(spark: SparkSession, root: str,
                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Live areas (provinces, cities, districts) with parent, level and codes."""
     return Warehouse(spark, root, d).region_dimension
+
+
+def lane_transit_times(spark: SparkSession, root: str,
+                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Waybills signed per province pair in 30 days, with hours from order."""
+    return Warehouse(spark, root, d).lane_transit_times
+
+
+def search_term_report(spark: SparkSession, root: str,
+                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Searches per day and term, with the share that led to a product page."""
+    return Warehouse(spark, root, d).search_term_report
+
+
+def checkout_drop_off(spark: SparkSession, root: str,
+                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
+    """Sessions per day and SKU at checkout, with the share never paying."""
+    return Warehouse(spark, root, d).checkout_drop_off

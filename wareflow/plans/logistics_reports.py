@@ -7,8 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wareflow.functions import ratio, round_half_up, trunc_long
-from wareflow.operators import align_metrics, explode_windows, in_window
+from wareflow.functions import parse_utc_text, ratio, round_half_up, trunc_long, utc_date
+from wareflow.operators import align_metrics, earliest_per_key, explode_windows, in_window
+from wareflow.plans.logistics_base import SIGNED
 
 WINDOWS = (1, 7, 30)
 LONG_WINDOWS = (7, 30)
@@ -407,3 +408,31 @@ def express_by_area(pickups_daily: DataFrame, deliveries_daily: DataFrame,
     return out.select(F.lit(d).alias("dt"), "recent_days", "level", "area_id",
                       F.col("name").alias("area_name"), "receive_order_count",
                       "receive_order_amount", "deliver_suc_count", "sort_count")
+
+
+def lane_transit_times(live_rows: DataFrame, provinces: DataFrame, d: _dt.date) -> DataFrame:
+    """Per sending and receiving province: waybills signed in the 30 days up to
+    d, with the mean and 90th-percentile hours from order to signature.
+
+    A waybill is signed by its earliest row with that status; its provinces
+    and order time are those of that row.  Waybills without cargo don't count.
+    """
+    lane = ["sender_province_id", "receiver_province_id"]
+    rows = live_rows.where(F.col("status") == SIGNED).withColumn("lines", F.size("cargo"))
+    signed = earliest_per_key(rows, ["waybill_id"], [F.col("update_ts")],
+                              cols=["update_ts", "create_time", "lines", *lane])
+    signed = signed.where(in_window(utc_date("update_ts"), d, 30) & (F.col("lines") > 0))
+    seconds = F.unix_seconds("update_ts") - F.unix_seconds(parse_utc_text("create_time"))
+    lanes = signed.withColumn("seconds", seconds).groupBy(*lane).agg(
+        F.count("*").alias("signed_count"), F.sum("seconds").alias("total"),
+        (F.count("seconds") * 3600).alias("whole"),
+        F.expr("percentile_disc(0.9) within group (order by seconds)").alias("p90"))
+    for side in ("sender", "receiver"):
+        lanes = lanes.join(provinces.select(
+            F.col("province_id").alias(f"{side}_province_id"),
+            F.col("province_name").alias(f"{side}_province_name")), f"{side}_province_id", "left")
+    return lanes.select(
+        F.lit(d).alias("dt"), "sender_province_id", "sender_province_name",
+        "receiver_province_id", "receiver_province_name", "signed_count",
+        round_half_up(ratio("total", "whole"), 2, 16).alias("avg_hours"),
+        round_half_up(ratio("p90", F.lit(3600)), 2, 16).alias("p90_hours"))

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wareflow.functions import END_OF_TIME
 from wareflow.operators import top_k
 
 _PERIOD = {"data_dt": "date", "time_type": "string"}
@@ -93,3 +94,26 @@ def price_strength_summary(price_strength: DataFrame, d: _dt.date) -> DataFrame:
     return product_days(price_strength.where(F.col("data_dt") == F.lit(d))).select(
         F.col("data_dt").alias("dt"), "product_id", "shop_id", level.alias("price_level"),
         "coupon_after_price", (F.col("is_warn") == 1).alias("warning_flag"), "warn_type")
+
+
+def item_history_zip(base_info: DataFrame, d: _dt.date) -> DataFrame:
+    """Which name, category, price and shop an item had on any date up to d.
+
+    A version starts when a SKU's state differs from its previous snapshot,
+    so days without the SKU change nothing and a return to an earlier state is
+    a new version.  Where rows of one day differ, the largest one counts.
+    """
+    state = ["sku_name", "category_id", "price", "shop_id"]
+    days = base_info.where(F.col("dt") <= F.lit(d)).dropna(
+        subset=["sku_id", "category_id", "price"]).groupBy("sku_id", "dt").agg(
+        F.max(F.struct(*state)).alias("state"))
+    by_day = Window.partitionBy("sku_id").orderBy("dt")
+    starts = days.withColumn("before", F.lag("state").over(by_day)).where(
+        ~F.col("state").eqNullSafe(F.col("before")))
+    following = F.lead("dt").over(by_day)
+    return starts.select(
+        "sku_id", "state.sku_name", "state.category_id",
+        F.col("state.price").cast("decimal(18,2)").alias("price"), "state.shop_id",
+        F.col("dt").alias("start_date"),
+        F.coalesce(F.date_sub(following, 1), F.lit(END_OF_TIME)).alias("end_date"),
+        following.isNull().alias("is_current"))

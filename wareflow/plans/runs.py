@@ -42,7 +42,8 @@ RETAIL_LAYERS = [
                  ("user_cart_adds_daily", "event"), ("user_payments_daily", "event"),
                  ("province_orders_daily", "event"), ("user_coupon_uses_daily", "event"),
                  ("sku_favorites_daily", "event"), ("session_summary_daily", "event"),
-                 ("visitor_page_daily", "event"), ("user_sku_orders_trailing", "day"),
+                 ("visitor_page_daily", "event"), ("search_term_report", "event"),
+                 ("checkout_drop_off", "event"), ("user_sku_orders_trailing", "day"),
                  ("province_orders_trailing", "day"), ("user_orders_to_date", "day"),
                  ("user_logins_to_date", "day")]),
     ("report", [("channel_traffic_report", "day"), ("page_path_report", "day"),
@@ -75,7 +76,7 @@ LOGISTICS_LAYERS = [
                 ("transport_stats", "day"), ("city_logistics_stats", "day"),
                 ("org_logistics_stats", "day"), ("shift_stats", "day"), ("line_stats", "day"),
                 ("driver_stats", "day"), ("truck_type_stats", "day"), ("express_stats", "day"),
-                ("express_by_area", "day")]),
+                ("express_by_area", "day"), ("lane_transit_times", "day")]),
 ]
 
 _EVENT_PARTITIONS = {"waybill_milestones": ["milestone", "dt"], "hub_events": ["event", "dt"]}

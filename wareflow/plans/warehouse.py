@@ -25,6 +25,7 @@ from wareflow.plans import traffic as tr
 from wareflow.plans import logistics_reports as lr
 from wareflow.plans import retail_base as rb
 from wareflow.plans import retail_reports as rr
+from wareflow.plans import sessions
 from wareflow.sources import applog
 from wareflow.sources.tables import RawTables
 
@@ -429,6 +430,10 @@ class Warehouse:
         return lr.express_by_area(self.org_pickups_daily, self.org_deliveries_daily,
                                   self.org_sorts_daily, self.raw.geo_area, self.d)
 
+    @cached_property
+    def lane_transit_times(self) -> DataFrame:
+        return lr.lane_transit_times(self.live_waybill_rows, self.province_dimension, self.d)
+
     # ---------------------------------------------------------------- retail
     @cached_property
     def log_page_views(self) -> DataFrame:
@@ -635,3 +640,11 @@ class Warehouse:
     @cached_property
     def coupon_usage_report(self) -> DataFrame:
         return rr.coupon_usage_report(self.order_line_fact, self.d)
+
+    @cached_property
+    def search_term_report(self) -> DataFrame:
+        return sessions.search_term_report(self.log_page_views)
+
+    @cached_property
+    def checkout_drop_off(self) -> DataFrame:
+        return sessions.checkout_drop_off(self.log_page_views, self.sku_dimension)

@@ -30,18 +30,22 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near copies."""
+    """Keeps the document with the smallest id of every group of near copies,
+    and one of the rows that repeat its id and text."""
     first = similarity.similar_documents(docs, length=5, percent=80).where(
         "doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(
+        *docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that occur earlier; documents of which nothing is left go."""
     left = repeats.remove_repeats(docs, characters=True).where(
         "n_removed < n_bytes or n_bytes = 0").select(
-        "doc_id", F.col("kept").cast("string").alias("text"))
-    return docs.drop("text", "n_chars").join(left.hint(SHUFFLED), "doc_id").withColumn(
+        "doc_id", "version", F.col("kept").cast("string").alias("text")).dropDuplicates(
+        ["doc_id", "version"])
+    rows = docs.withColumn("version", F.xxhash64("text")).drop("text", "n_chars")
+    return rows.join(left.hint(SHUFFLED), ["doc_id", "version"]).withColumn(
         "n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

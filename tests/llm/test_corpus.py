@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wareflow.llm import (
     language,
     likelihood,
@@ -155,6 +156,29 @@ def test_removed_passages_equal_brute_force(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    # Invented texts; two rows repeat id and text, two share only the id.
+    rng = random.Random(5)
+    one, two, three = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, two + one[:150]), (2, two + one[:150]), (3, three), (3, two)]
+    for parts in (1, 6):
+        table = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        out = sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(
+            table).collect())
+        assert out == sorted([(1, one), (1, one), (2, two), (2, two), (3, three), (3, "")])
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    # Invented text.
+    rng = random.Random(6)
+    text = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80))
+    docs = spark.createDataFrame([(1, text, 479), (1, text, 479), (2, "short", 5)],
+                                 "doc_id long, text string, n_chars long").repartition(3)
+    for stage in (corpus_pipeline.without_near_copies, corpus_pipeline.without_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert sorted(map(tuple, docs.collect())) == [(1, text, 479), (2, "short", 5)]
+
+
 def test_language_of_held_out_texts(docs, empty, rows):
     found = {r.doc_id: r for r in language.identify_language(
         docs, F.col("doc_id") % 4 != 2, rounds=300).collect()}

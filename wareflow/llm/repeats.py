@@ -61,9 +61,10 @@ def sampled_runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def find_runs(docs: DataFrame) -> DataFrame:
     """The runs of all documents: ``gram``, ``whole`` (hash of all bytes that
-    the run's matches cover), ``doc_id``, ``first``, ``last``, ``sample`` and
-    ``again`` for runs that an earlier document of the same slice holds too."""
-    names = ["gram", "whole", "doc_id", "first", "last", "sample", "again"]
+    the run's matches cover), ``doc_id``, ``version``, ``first``, ``last``,
+    ``sample`` and ``again`` for runs that an earlier document of the same
+    slice holds too."""
+    names = ["gram", "whole", "doc_id", "version", "first", "last", "sample", "again"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
@@ -84,20 +85,24 @@ def find_runs(docs: DataFrame) -> DataFrame:
             first, last, sample, gram, row = (x[good] for x in (first, last, sample, gram, row))
             whole = hash_spans(data, first, last - first + MATCH) ^ mix(
                 (sample - first).astype(np.uint64))
-            ids = part.column("doc_id").to_numpy()[row]
-            order = np.lexsort((first, ids, whole))
+            ids, version = (part.column(n).to_numpy()[row] for n in ("doc_id", "version"))
+            first, last, sample = (x - offsets[row] for x in (first, last, sample))
+            order = np.lexsort((first, version, ids, whole))
             again = np.zeros(len(order), dtype=bool)
             again[order[1:]] = whole[order[1:]] == whole[order[:-1]]
             # Those need no comparison; any bucket will do.
             gram = np.where(again, mix(gram ^ ids.astype(np.uint64)), gram)
-            begin = offsets[row]
+            # A repeated row is no earlier document: its runs count once.
+            once = np.ones(len(order), dtype=bool)
+            once[order[1:]] = np.any([x[order[1:]] != x[order[:-1]]
+                                      for x in (whole, ids, version, first)], axis=0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(ids),
-                 *(pa.array((x - begin).astype(np.int32)) for x in (first, last, sample)),
-                 pa.array(again)], names)
+                [pa.array(x[once]) for x in (
+                    gram.view(np.int64), whole.view(np.int64), ids, version,
+                    *(x.astype(np.int32) for x in (first, last, sample)), again)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "gram long, whole long, doc_id long, first int, last int, sample int, again boolean")
+    return docs.mapInArrow(scan, "gram long, whole long, doc_id long, version long, first int, "
+                                 "last int, sample int, again boolean")
 
 
 def classes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +121,8 @@ def classes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def compare_bucket(table: pa.Table) -> pa.Table:
     """Matches in a bucket's runs that start earlier too, as ranges of bytes."""
-    ids, first, last, sample = (table[n].to_numpy().astype(np.int64)
-                                for n in ("doc_id", "first", "last", "sample"))
+    ids, version, first, last, sample = (table[n].to_numpy().astype(np.int64) for n in (
+        "doc_id", "version", "first", "last", "sample"))
     text = table["bytes"].combine_chunks()
     offsets = np.frombuffer(text.buffers()[1], dtype=np.int32)[text.offset:][:len(ids) + 1]
     data = np.frombuffer(text.buffers()[2], dtype=np.uint8)
@@ -137,35 +142,40 @@ def compare_bucket(table: pa.Table) -> pa.Table:
         # Same bytes before the sample and after it: the same match.
         one = np.cumsum(left_common < distance)[left_rank[live]]
         two = np.cumsum(right_common < MATCH - distance)[right_rank[live]]
-        order = np.lexsort((sample[live], ids[live], two, one))
+        order = np.lexsort((sample[live], version[live], ids[live], two, one))
         same = (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])
         again = live[order[1:][same]]
-        found.append((ids[again], sample[again] - distance))
-    ids, begin = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (
-        np.zeros(0, np.int64), np.zeros(0, np.int64))
+        found.append((ids[again], version[again], sample[again] - distance))
+    ids, version, begin = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (
+        np.zeros((3, 0), np.int64))
     # Neighbouring matches make one range.
-    order = np.lexsort((begin, ids))
-    ids, begin = ids[order], begin[order]
+    order = np.lexsort((begin, version, ids))
+    ids, version, begin = ids[order], version[order], begin[order]
     new = np.ones(len(ids), dtype=bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (begin[1:] > begin[:-1] + 1)
+    new[1:] = ((ids[1:] != ids[:-1]) | (version[1:] != version[:-1])
+               | (begin[1:] > begin[:-1] + 1))
     ends = np.append(np.flatnonzero(new)[1:], len(ids)) - 1 if len(ids) else ids
-    return pa.table({"doc_id": pa.array(ids[new]), "begin": pa.array(begin[new].astype(np.int32)),
+    return pa.table({"doc_id": pa.array(ids[new]), "version": pa.array(version[new]),
+                     "begin": pa.array(begin[new].astype(np.int32)),
                      "end": pa.array((begin[ends] + MATCH).astype(np.int32))})
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``begin`` and ``end`` of bytes covered by a match that
-    starts earlier too; ranges may overlap."""
+    """``doc_id``, ``version``, ``begin`` and ``end`` of bytes covered by a
+    match that starts earlier too; ranges may overlap."""
     by_gram = Window.partitionBy("gram")
-    by_whole = Window.partitionBy("gram", "whole").orderBy("doc_id", "first")
-    runs = find_runs(docs).repartition("gram").withColumn(
-        "again", F.col("again") | (F.row_number().over(by_whole) > 1))
+    by_whole = Window.partitionBy("gram", "whole").orderBy("doc_id", "version", "first")
+    # Runs of repeated rows tie; the first of them stands for all.
+    runs = find_runs(docs).repartition("gram").withColumns({
+        "rank": F.rank().over(by_whole), "place": F.row_number().over(by_whole)}).where(
+        "place = rank").withColumn("again", F.col("again") | (F.col("rank") > 1)).drop(
+        "rank", "place")
     runs = runs.withColumn("different", F.count_if(~F.col("again")).over(by_gram))
     runs = stored(runs.where("again or different > 1").drop("whole", "different"), "match-runs")
-    known = runs.where("again").select("doc_id", F.col("first").alias("begin"),
+    known = runs.where("again").select("doc_id", "version", F.col("first").alias("begin"),
                                        (F.col("last") + MATCH).alias("end"))
     open_runs = runs.where("not again")
-    wanted = open_runs.groupBy("doc_id").agg(F.collect_list(
+    wanted = open_runs.groupBy("doc_id", "version").agg(F.collect_list(
         F.struct("gram", "first", "last", "sample")).alias("runs"))
 
     def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,14 +191,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             quotes = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(
                 np.append(0, ends).astype(np.int32).tobytes()), pa.py_buffer(data[spots])])
             yield pa.RecordBatch.from_arrays(
-                [gram, pa.array(part.column("doc_id").to_numpy()[row]), first, last, sample,
-                 quotes], ["gram", "doc_id", "first", "last", "sample", "bytes"])
+                [gram, *(pa.array(part.column(n).to_numpy()[row]) for n in ("doc_id", "version")),
+                 first, last, sample, quotes],
+                ["gram", "doc_id", "version", "first", "last", "sample", "bytes"])
 
     buckets = -(-open_runs.count() // BUCKET_ROWS) or 1
-    quotes = docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        quote, "gram long, doc_id long, first int, last int, sample int, bytes binary")
+    quotes = docs.join(wanted, ["doc_id", "version"]).dropDuplicates(
+        ["doc_id", "version"]).mapInArrow(quote, "gram long, doc_id long, version long, "
+                                                 "first int, last int, sample int, bytes binary")
     found = quotes.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).applyInArrow(
-        compare_bucket, "doc_id long, begin int, end int")
+        compare_bucket, "doc_id long, version long, begin int, end int")
     return known.unionByName(stored(found, "match-ranges"))
 
 
@@ -208,13 +220,18 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
 
     Texts are taken as UTF-8 bytes and matches never cross documents.  Strings
     are judged on the input, so overlapping matches all count.  ``characters``
-    spares characters of which a match covers only some bytes.  Needs unique
-    ``doc_id`` and ``text``; other columns are ignored.  A null text is empty,
-    texts shorter than ``MATCH`` stay whole, and an empty table gives an empty
-    result.  Returns ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``,
-    ``n_removed`` and ``n_spans``, the number of removed stretches.
+    spares characters of which a match covers only some bytes.  Needs
+    ``doc_id`` and ``text``; other columns are ignored.  Rows that repeat both
+    are one document: they are no repeats of each other, and each gets what the
+    document would get alone.  Rows that share only the id are documents of
+    their own, in the order of ``version``.  A null text is empty, texts
+    shorter than ``MATCH`` stay whole, and an empty table gives an empty
+    result.  Returns ``doc_id``, ``version`` (the text's ``xxhash64``),
+    ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``,
+    the number of removed stretches.
     """
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    ranges = repeated_ranges(docs).groupBy("doc_id", "version").agg(
         F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,8 +256,9 @@ def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
                 np.append(0, np.cumsum(size - removed)).astype(np.int32).tobytes()),
                 pa.py_buffer(data[~gone])])
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), kept, *map(pa.array, (size, removed, spans))],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                [part.column("doc_id"), part.column("version"), kept,
+                 *map(pa.array, (size, removed, spans))],
+                ["doc_id", "version", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.select("doc_id", "text").join(ranges, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return docs.join(ranges, ["doc_id", "version"], "left").mapInArrow(
+        cut, "doc_id long, version long, kept binary, n_bytes long, n_removed long, n_spans long")

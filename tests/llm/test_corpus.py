@@ -156,6 +156,39 @@ def test_removed_passages_equal_brute_force(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_a_common_line_is_compared_in_small_parts(spark, monkeypatch):
+    # Invented texts around one line; some share more than the line.
+    rng = random.Random(7)
+
+    def noise(size: int) -> str:
+        return "".join(rng.choices("abcdefgh ", k=size))
+
+    line, before, after = noise(53), noise(90), noise(90)
+    texts = [noise(120) + line + noise(120) for _ in range(400)]
+    texts += [noise(60) + before[-k:] + line + after[:90 - k] + noise(60) for k in range(1, 90, 4)]
+    texts += [noise(80) + before[-20:] + line + after[:27] + noise(80) for _ in range(60)]
+    seen, wanted = set(), {}
+    for doc, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for i in range(len(text) - 99):
+            if text[i:i + 100] in seen:
+                gone[i:i + 100] = b"\1" * 100
+            seen.add(text[i:i + 100])
+        wanted[doc] = "".join(x for x, g in zip(text, gone, strict=True) if not g)
+    compare = repeats.compare_bucket
+
+    def compare_few(table):
+        assert table.num_rows <= 200
+        return compare(table)
+
+    monkeypatch.setattr(repeats, "compare_bucket", compare_few)
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", 40)
+    monkeypatch.setattr(repeats, "CROWD", 30, raising=False)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(table).collect()}
+    assert out == wanted
+
+
 def test_repeated_rows_are_one_document(spark):
     # Invented texts; two rows repeat id and text, two share only the id.
     rng = random.Random(5)

@@ -6,12 +6,14 @@ thus have their sample at the same distance, the property that a difference
 cover gives suffix sorting, at far fewer positions.  Suffixes are compared one
 bucket at a time, a bucket being those with the same string at their sample;
 what follows the sample is sorted once, and its rank settles the comparison of
-all suffixes that reach it.
+all suffixes that reach it.  Where very many suffixes share their sample, more
+of the bytes around it tell them apart first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ SPAN = MATCH - GRAM + 1  # places of a gram in a match
 SLICE = 3 << 20
 STRETCH = 2 << 20
 BUCKET_ROWS = 20_000
+CROWD = 50_000  # most runs with the same sample that are compared at once
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0x27D4EB2F165667C5], dtype=np.uint64)
 
@@ -121,6 +124,12 @@ def classes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def compare_bucket(table: pa.Table) -> pa.Table:
     """Matches in a bucket's runs that start earlier too, as ranges of bytes."""
+    # A run from a divided crowd may be here for several of its buckets.
+    keys = [table[n].to_numpy() for n in ("first", "version", "doc_id")]
+    order = np.lexsort(keys)
+    once = np.ones(len(order), dtype=bool)
+    once[order[1:]] = np.any([x[order[1:]] != x[order[:-1]] for x in keys], axis=0)
+    table = table if once.all() else table.filter(pa.array(once))
     ids, version, first, last, sample = (table[n].to_numpy().astype(np.int64) for n in (
         "doc_id", "version", "first", "last", "sample"))
     text = table["bytes"].combine_chunks()
@@ -160,6 +169,42 @@ def compare_bucket(table: pa.Table) -> pa.Table:
                      "end": pa.array((begin[ends] + MATCH).astype(np.int32))})
 
 
+def divide_crowds(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs with new ``gram`` values that at most ``CROWD`` share, and the
+    repeated ranges among those that cannot be told apart.
+
+    A match has its sample ``low`` to ``high`` bytes after its start.  Halving
+    that range makes the bytes that all its matches cover longer, so each run
+    goes to one bucket for each half, keyed by these bytes.  Equal matches
+    always meet; runs that are alone in a bucket need no comparison.
+    """
+    into, half = F.col("sample") - F.col("first"), F.shiftright(F.col("low") + F.col("high"), 1)
+    shared = F.substring("bytes", into - F.col("low") + 1, F.col("low") - F.col("high") + MATCH)
+    names, small = runs.columns, []
+    runs = runs.withColumns({"low": F.lit(0), "high": F.lit(SPAN - 1)})
+    for _ in range((SPAN - 1).bit_length()):
+        halves = F.array(F.struct("low", half.alias("high")),
+                         F.struct((half + 1).alias("low"), "high"))
+        runs = runs.withColumn("half", F.explode(halves)).withColumns(
+            {"low": F.col("half.low"), "high": F.col("half.high")}).where(
+            (F.col("low") <= F.col("high")) & (F.col("low") <= into)
+            & (F.col("high") >= F.col("sample") - F.col("last")))
+        runs = runs.withColumn("gram", F.xxhash64("low", "high", shared))
+        runs = stored(runs.select(*names, "low", "high", F.count("*").over(
+            Window.partitionBy("gram")).alias("size")).where("size > 1"), "crowded-runs")
+        small.append(runs.where(F.col("size") <= CROWD).select(*names))
+        runs = runs.where(F.col("size") > CROWD).drop("size")
+        if runs.isEmpty():
+            break
+    # What is left after all halvings shares a whole match.
+    begin = F.col("sample") - F.col("low")
+    place = F.row_number().over(Window.partitionBy("gram").orderBy("doc_id", "version", "begin"))
+    same = runs.select("gram", "doc_id", "version", begin.alias("begin")).withColumn(
+        "place", place).where("place > 1")
+    return reduce(DataFrame.unionByName, small), same.select(
+        "doc_id", "version", "begin", (F.col("begin") + MATCH).alias("end"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``version``, ``begin`` and ``end`` of bytes covered by a
     match that starts earlier too; ranges may overlap."""
@@ -171,12 +216,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         "place = rank").withColumn("again", F.col("again") | (F.col("rank") > 1)).drop(
         "rank", "place")
     runs = runs.withColumn("different", F.count_if(~F.col("again")).over(by_gram))
-    runs = stored(runs.where("again or different > 1").drop("whole", "different"), "match-runs")
+    runs = runs.where("again or different > 1").withColumn(
+        "crowded", ~F.col("again") & (F.col("different") > CROWD))
+    runs = stored(runs.drop("whole", "different"), "match-runs")
     known = runs.where("again").select("doc_id", "version", F.col("first").alias("begin"),
                                        (F.col("last") + MATCH).alias("end"))
-    open_runs = runs.where("not again")
-    wanted = open_runs.groupBy("doc_id", "version").agg(F.collect_list(
-        F.struct("gram", "first", "last", "sample")).alias("runs"))
+    open_runs, crowded = runs.where("not again and not crowded"), runs.where("crowded")
 
     def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE):
@@ -195,10 +240,19 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                  first, last, sample, quotes],
                 ["gram", "doc_id", "version", "first", "last", "sample", "bytes"])
 
-    buckets = -(-open_runs.count() // BUCKET_ROWS) or 1
-    quotes = docs.join(wanted, ["doc_id", "version"]).dropDuplicates(
-        ["doc_id", "version"]).mapInArrow(quote, "gram long, doc_id long, version long, "
-                                                 "first int, last int, sample int, bytes binary")
+    def quoted(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("doc_id", "version").agg(F.collect_list(
+            F.struct("gram", "first", "last", "sample")).alias("runs"))
+        return docs.join(wanted, ["doc_id", "version"]).dropDuplicates(
+            ["doc_id", "version"]).mapInArrow(quote, "gram long, doc_id long, version long, "
+                                                     "first int, last int, sample int, bytes binary")
+
+    quotes, size = quoted(open_runs), open_runs.count()
+    if not crowded.isEmpty():
+        divided, same = divide_crowds(quoted(crowded))
+        quotes, size = quotes.unionByName(divided), size + divided.count()
+        known = known.unionByName(same)
+    buckets = -(-size // BUCKET_ROWS) or 1
     found = quotes.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket")).applyInArrow(
         compare_bucket, "doc_id long, version long, begin int, end int")
     return known.unionByName(stored(found, "match-ranges"))

@@ -297,3 +297,20 @@ def test_main_text_leaves_page_furniture_out(spark):
     texts = {r.page_id: r.text for r in extract_main_text(table).collect()}
     assert texts[2] == texts[3] == "" and texts[4].startswith("cut")
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_main_text_keeps_articles_in_marked_elements():
+    # Invented pages.
+    article = "<article><p>One, two.</p><ul><li><a href=x>A source</a></li></ul></article>"
+    side = "<div class=sidebar><p>Side</p></div>"
+    whole = "One, two.\n\nA source"
+    for around in ("<div class='layout has-sidebar'>{}</div>", "<form id=page>{}</form>",
+                   "<div class=social-page><div id=search-top>{}</div></div>"):
+        assert main_text(f"<body>{around.format(article + side)}</body>") == whole
+    text = "<p>" + "Long, plain text. " * 9 + "</p>"
+    assert main_text(f"<body><div class='post no-share'>{text}</div>{side}</body>") == (
+        "Long, plain text. " * 9).strip()
+    comments = f"<div id=comments><article class=comment>{text}</article></div>"
+    long_article = "<article><p>" + "Short, but whole. " * 4 + "</p>{}</article>{}"
+    for page in (long_article.format(comments, ""), long_article.format("", comments)):
+        assert main_text(f"<body>{page}</body>") == ("Short, but whole. " * 4).strip()

@@ -13,8 +13,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var br wbr img".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-NOT_CONTENT = frozenset("head script style noscript template iframe svg math object canvas nav "
-                        "footer aside form button select textarea menu dialog".split())
+NO_TEXT = frozenset("head script style noscript template iframe svg math object canvas button "
+                    "select textarea".split())
+ASIDE = frozenset("nav footer aside form menu dialog".split())
 NEAR = 8  # containers that a block's points reach
 RAW = frozenset("script style textarea title".split())
 # A new element of the key ends an open one of the values.
@@ -28,6 +29,7 @@ FURNITURE = frozenset(
     "newsletter notice notices pager pagination popup promo promotion recommended related reply "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 PAGE_TOP = frozenset("header masthead topbar".split())
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
                  r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)",
@@ -41,28 +43,40 @@ PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 class Node:
     """An element: its blocks of text lie between ``first`` and ``last``."""
 
-    __slots__ = ("tag", "parent", "skipped", "content", "score", "first", "last", "chars", "links")
+    __slots__ = ("tag", "parent", "skipped", "content", "score", "first", "last", "chars", "links",
+                 "attributes", "furniture")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool, content: bool, first: int):
         self.tag, self.parent, self.skipped, self.content = tag, parent, skipped, content
         self.score, self.first, self.last, self.chars, self.links = 0.0, first, first, 0, 0
+        self.attributes, self.furniture = "", False
+
+
+def names(attributes: str) -> set[str]:
+    """The words of an element's class, id and role."""
+    return {part.lower() for found in NAMES.findall(attributes)
+            for part in PARTS.findall(" ".join(found))} if attributes else set()
 
 
 def is_furniture(tag: str, attributes: str, content: bool) -> bool:
-    """Whether an element holds no article text; ``content``: in an article."""
-    if tag in NOT_CONTENT or (tag == "header" and not content):
+    """Whether an element is marked as page furniture; ``content``: in an article."""
+    if tag in ASIDE or (tag == "header" and not content):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     if UNSEEN.search(attributes):
         return True
-    words = {part.lower() for found in NAMES.findall(attributes)
-             for part in PARTS.findall(" ".join(found))}
+    words = names(attributes)
     return not words.isdisjoint(FURNITURE) or (not content and not words.isdisjoint(PAGE_TOP))
 
 
-def read_tree(page: str) -> tuple[list[Node], list[tuple[str, Node]]]:
-    """The page's elements and its blocks of text with their elements."""
+def read_tree(page: str, spared: set[int] | None = None) -> tuple[
+        list[Node], list[tuple[str, Node]]]:
+    """The page's elements and its blocks of text with their elements.
+
+    Furniture is read only where ``spared`` has its place among the elements,
+    and everywhere without ``spared``.
+    """
     node = Node("", None, False, False, 0)
     nodes, blocks, pieces, links = [node], [], [], 0
 
@@ -130,8 +144,11 @@ def read_tree(page: str) -> tuple[list[Node], list[tuple[str, Node]]]:
                 close(open_one.parent)
             open_one = open_one.parent
         content = node.content or tag in ("article", "main")
-        skipped = node.skipped or is_furniture(tag, attributes, node.content)
+        furniture = is_furniture(tag, attributes, node.content)
+        skipped = node.skipped or tag in NO_TEXT or (
+            furniture and spared is not None and len(nodes) not in spared)
         node = Node(tag, node, skipped, content, len(blocks))
+        node.attributes, node.furniture = attributes, furniture
         nodes.append(node)
         if tag in RAW:
             stop = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
@@ -145,6 +162,38 @@ def read_tree(page: str) -> tuple[list[Node], list[tuple[str, Node]]]:
     return nodes, blocks
 
 
+def holding_content(page: str) -> set[int]:
+    """Places of the elements that are marked as furniture but hold an article,
+    a main element or most of the page's text outside links.
+
+    Articles inside others or named as furniture, such as single comments, do
+    not count.  A discussion may well be longer than what it discusses, so its
+    length counts only where no article has a fifth of it besides.
+    """
+    nodes, _ = read_tree(page)
+
+    def above(node: Node) -> set[Node]:
+        found = set()
+        while node:
+            found.add(node)
+            node = node.parent
+        return found
+
+    plain = {n: n.chars - n.links for n in nodes}
+    articles = {n: above(n) for n in nodes if n.tag in ("article", "main") and plain[n]
+                and not n.parent.content and names(n.attributes).isdisjoint(FURNITURE)}
+    holders = set().union(*articles.values())
+
+    def is_discussion(node: Node) -> bool:
+        if names(node.attributes).isdisjoint(DISCUSSION):
+            return False
+        around = above(node)
+        return any(5 * (plain[n] - plain[node] * (n in around)) >= plain[node] for n in articles)
+
+    return {i for i, n in enumerate(nodes) if n.furniture and (n in holders or (
+        2 * plain[n] > plain[nodes[0]] and not is_discussion(n)))}
+
+
 def main_text(page: str) -> str:
     """The article's blocks in page order with an empty line between them.
 
@@ -152,10 +201,10 @@ def main_text(page: str) -> str:
     to three for its length; containers further up get half, a third and so on
     of that.  A container's points count less the more of its text is links.
     The best one is kept, widened to the article element around it, together
-    with siblings that score at least a fifth of it or are plain text, and
-    without inner lists or boxes that are mostly links.
+    with siblings that score at least a fifth of it or are plain text.  Only
+    page furniture is left out of it, and only what holds no content.
     """
-    nodes, blocks = read_tree(page)
+    nodes, blocks = read_tree(page, holding_content(page))
     if not blocks:
         return ""
     for text, owner in blocks:
@@ -177,10 +226,7 @@ def main_text(page: str) -> str:
     chosen = {best} | {n for n in nodes if best.parent and n.parent is best.parent
                        and density(n) < 0.25 and (
                            n.tag in TEXT_BLOCKS or n.score * (1 - density(n)) >= floor)}
-    menus = [n for n in nodes if n.tag not in TEXT_BLOCKS and n.tag not in INLINE
-             and n not in chosen and density(n) > 0.5]
     kept = {i for n in chosen for i in range(n.first, n.last)}
-    kept -= {i for n in menus for i in range(n.first, n.last)}
     return "\n\n".join(blocks[i][0] for i in sorted(kept))
 
 

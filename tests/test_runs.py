@@ -87,3 +87,26 @@ def test_append_only_facts_loaded_day_by_day_equal_the_full_fact(spark, name):
     raw_until = Warehouse(spark, root).raw.table(runs.APPEND_ONLY[name][0]).where("dt <= DATE'2025-07-01'")
     full = runs.APPEND_ONLY[name][2](raw_until)
     assert spark_rows(stored.select(*full.columns)) == spark_rows(full)
+
+
+def test_retail_run_stores_product_traffic_and_launch_tables(spark):
+    names = set("""promo_slot_dimension item_history_zip conform_product_feeds store_visit_detail
+        item_daily_monitor shop_daily_monitor product_efficiency product_zones recent_behaviour
+        product_sales_ranking item_band_board top_traffic_sources top_skus_per_spu
+        product_sales_summary entry_page_summary mobile_entry_board page_visit_ranking
+        store_flow_paths anchor_products co_occurrence_pairs top_related_products cross_sell_effect
+        top_guides guide_details recent_launch_totals recent_by_tag monthly_launches launch_list
+        launch_monitor launch_heatmap tag_category_stats top_by_tag recent_top_by_tag
+        price_histogram price_strength_ranking price_strength_summary""".split())
+    layers = [(layer, [(name, mode) for name, mode in tables if name in names])
+              for layer, tables in runs.RETAIL_LAYERS]
+    modes = {name: mode for _, tables in layers for name, mode in tables}
+    assert set(modes) == names
+    root = data_root("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "shop")
+    status = runs.run_layers(spark, root, "2025-07-01", layers, ("product_feed",), out).collect()
+    fresh = Warehouse(spark, root, "2025-07-01")
+    for row in status[1:]:
+        built = getattr(fresh, row.table_name)
+        stored = runs._stored(spark, row.path, modes[row.table_name], fresh.d, row.table_name)
+        assert spark_rows(stored.select(*built.columns)) == spark_rows(built), row.table_name

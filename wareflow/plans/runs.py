@@ -23,7 +23,8 @@ from wareflow.sources import applog, sinks
 from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 
 # How a table is stored: "event" = the whole fact, partitioned by event date; "day" = the snapshot / report partition of the business
-# day; "full" = the whole table replaced; "log" = the lines loaded since
+# day; "dated" = the same for rows without a report date, which is added as
+# dt; "full" = the whole table replaced; "log" = the lines loaded since
 # the last run appended under their event dates unless already stored;
 # "state" = a snapshot per business day, built from the previous snapshot
 # and the changes loaded since; "append" = the fact rows loaded since the last run
@@ -32,12 +33,14 @@ from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
                    ("calendar_dimension", "full"), ("user_history_zip", "state"),
-                   ("coupon_dimension", "full"), ("activity_dimension", "full")]),
+                   ("coupon_dimension", "full"), ("activity_dimension", "full"),
+                   ("promo_slot_dimension", "full"), ("item_history_zip", "dated")]),
     ("fact", [("log_page_views", "log"), ("order_state_upsert", "state"),
               ("order_line_fact", "event"), ("paid_line_fact", "event"),
               ("cart_add_fact", "append"), ("favorite_fact", "append"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
-              ("registration_fact", "event"), ("login_fact", "event")]),
+              ("registration_fact", "event"), ("login_fact", "event"),
+              ("conform_product_feeds", "event")]),
     ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "event"),
                  ("user_cart_adds_daily", "event"), ("user_payments_daily", "event"),
                  ("province_orders_daily", "event"), ("user_coupon_uses_daily", "event"),
@@ -45,7 +48,10 @@ RETAIL_LAYERS = [
                  ("visitor_page_daily", "event"), ("search_term_report", "event"),
                  ("checkout_drop_off", "event"), ("user_sku_orders_trailing", "day"),
                  ("province_orders_trailing", "day"), ("user_orders_to_date", "day"),
-                 ("user_logins_to_date", "day")]),
+                 ("user_logins_to_date", "day"), ("store_visit_detail", "event"),
+                 ("item_daily_monitor", "event"), ("shop_daily_monitor", "event"),
+                 ("product_efficiency", "event"), ("product_zones", "event"),
+                 ("product_sales_ranking", "event"), ("recent_behaviour", "dated")]),
     ("report", [("channel_traffic_report", "day"), ("page_path_report", "day"),
                 ("churn_and_return_report", "day"), ("retention_report", "day"),
                 ("new_and_active_users", "day"), ("conversion_funnel", "day"),
@@ -53,7 +59,20 @@ RETAIL_LAYERS = [
                 ("brand_repeat_rate", "day"), ("brand_order_report", "day"),
                 ("category_order_report", "day"), ("top_carted_skus", "day"),
                 ("top_favorited_skus", "day"), ("order_to_pay_seconds", "day"),
-                ("province_order_report", "day"), ("coupon_usage_report", "day")]),
+                ("province_order_report", "day"), ("coupon_usage_report", "day"),
+                ("item_band_board", "day"), ("top_traffic_sources", "day"),
+                ("top_skus_per_spu", "day"), ("product_sales_summary", "day"),
+                ("entry_page_summary", "day"), ("mobile_entry_board", "day"),
+                ("page_visit_ranking", "day"), ("store_flow_paths", "day"),
+                ("anchor_products", "dated"), ("co_occurrence_pairs", "dated"),
+                ("top_related_products", "dated"), ("cross_sell_effect", "dated"),
+                ("top_guides", "dated"), ("guide_details", "dated"),
+                ("recent_launch_totals", "day"), ("recent_by_tag", "day"),
+                ("monthly_launches", "dated"), ("launch_list", "dated"),
+                ("launch_monitor", "dated"), ("launch_heatmap", "dated"),
+                ("tag_category_stats", "dated"), ("top_by_tag", "dated"),
+                ("recent_top_by_tag", "dated"), ("price_histogram", "dated"),
+                ("price_strength_ranking", "dated"), ("price_strength_summary", "day")]),
 ]
 
 LOGISTICS_LAYERS = [
@@ -197,6 +216,8 @@ def _stored(spark: SparkSession, path: str, mode: str, d: _dt.date, name: str) -
     if mode == "state":
         df = df.where(F.col("dt") == F.lit(d)).drop("dt")
         return df.select(*rb.USER_ZIP_COLUMNS) if name == "user_history_zip" else df
+    if mode == "dated":
+        return df.where(F.col("dt") == F.lit(d)).drop("dt")
     return df.where(F.col("dt") == F.lit(d)) if mode == "day" else df
 
 
@@ -208,6 +229,8 @@ def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
             "partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
     elif mode == "day":
         sinks.write_report(df, path, d)
+    elif mode == "dated":
+        sinks.write_report(df.withColumn("dt", F.lit(d)), path, d)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -265,7 +288,8 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
 
 def retail_daily_run(spark: SparkSession, root: str, d, out_dir: str | None = None) -> DataFrame:
     """Load every retail table for day d: raw, dimensions, facts, summaries, reports."""
-    return run_layers(spark, root, d, RETAIL_LAYERS, RETAIL_TABLES + ("geo_area",), out_dir)
+    return run_layers(spark, root, d, RETAIL_LAYERS, RETAIL_TABLES + ("geo_area", "product_feed"),
+                      out_dir)
 
 
 def logistics_daily_run(spark: SparkSession, root: str, d, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from wareflow.plans import affinity as af
 from wareflow.plans import launches as nl
 from wareflow.plans import logistics_base as lb
 from wareflow.plans import monitoring as pm
+from wareflow.plans import product_feeds as pf
 from wareflow.plans import promotions as pp
 from wareflow.plans import ranking as pr
 from wareflow.plans import traffic as tr
@@ -81,6 +82,27 @@ class Warehouse:
     def promo_slot_dimension(self) -> DataFrame:
         return pp.promo_slot_dimension(self.raw.app_log, self.d)
 
+    # ------------------------------------------------------ product feeds
+    @cached_property
+    def conform_product_feeds(self) -> DataFrame:
+        return pf.conform_feeds(self.raw.product_feed)
+
+    @cached_property
+    def price_strength_feed(self) -> DataFrame:
+        return pf.conform_feed(self.raw.product_feed, "price_strength")
+
+    @cached_property
+    def price_strength_ranking(self) -> DataFrame:
+        return pf.price_strength_ranking(self.price_strength_feed)
+
+    @cached_property
+    def price_strength_summary(self) -> DataFrame:
+        return pf.price_strength_summary(self.price_strength_feed, self.d)
+
+    @cached_property
+    def item_history_zip(self) -> DataFrame:
+        return pf.item_history_zip(pf.conform_feed(self.raw.product_feed, "base_info"), self.d)
+
     # ----------------------------------------------------------- launches
     @cached_property
     def launched_products(self) -> DataFrame:

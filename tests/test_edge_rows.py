@@ -34,9 +34,10 @@ def test_a_log_line_must_be_one_object_and_nothing_else(spark):
     # Log lines made up for this test.
     good = ('{"common":{"mid":"m","sid":"s","uid":"9223372036854775807"},'
             '"page":{"page_id":"home"},"ts":1751328000000}')
-    lines = [good, good + " tail", good + "," + good, "[" + good + "]", "1", "", good[:-1]]
+    lines = [good, good + " tail", good + "," + good, "[" + good + "]", "1", "", good[:-1],
+             good + "]", good + "] junk", good + ',{"ts":"1"}] junk', good + "}", good + ",", None]
     parsed = applog.parse_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
-    assert [r.is_valid for r in parsed.select("is_valid").collect()] == [True] + [False] * 6
+    assert [r.is_valid for r in parsed.select("is_valid").collect()] == [True] + [False] * 12
     view = applog.page_views(spark.createDataFrame([(good,)], "line string")).first()
     assert view.user_id == 9223372036854775807
 

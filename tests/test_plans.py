@@ -38,3 +38,7 @@ def test_trailing_report_pushes_its_event_window_to_the_scan(spark):
     plan = _plan(jobs.brand_order_report(spark, data_root("sf0.001")))
     # The plan text truncates long filter lists, so check the lower bound.
     assert "PushedFilters: [IsNotNull(create_time), GreaterThanOrEqual(create_time,2025-06-02" in plan
+
+
+def test_a_log_line_is_parsed_once(spark):
+    assert _plan(jobs.log_page_views(spark, data_root("sf0.001"))).count("from_json") == 1

@@ -60,11 +60,16 @@ def parse_lines(log: DataFrame, line_col: str = "line") -> DataFrame:
     A line is valid when it is a JSON object whose ``common`` has ``mid`` and
     ``sid`` and whose ``ts`` is an integer (a quoted digit string counts).
     """
-    # Read as the only element of an array, so that text before or after the
-    # object makes the line invalid instead of being skipped.
-    alone = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit("]")),
-                        T.ArrayType(LOG_SCHEMA), {"mode": "PERMISSIVE"})
-    parsed = log.withColumn("j", alone).withColumn("j", F.when(F.size("j") == 1, F.get("j", F.lit(0))))
+    # The line becomes the first of two array elements.  The second, made from
+    # the line's hash, is found there only if nothing but the object came before.
+    # The generator fixes the parsed value: Spark would otherwise copy the parse
+    # into every expression that reads a field.
+    end = F.xxhash64(line_col).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), F.col(line_col), F.lit(',{"ts":"'), end, F.lit('"}]')),
+                       T.ArrayType(LOG_SCHEMA), {"mode": "PERMISSIVE"})
+    parsed = log.select("*", F.explode_outer(F.array(pair)).alias("_pair"))
+    alone = (F.size("_pair") == 2) & (F.get("_pair", F.lit(1))["ts"] == end)
+    parsed = parsed.withColumn("j", F.when(alone, F.get("_pair", F.lit(0)))).drop("_pair")
     ts_ms = F.when(~F.col("j.ts").startswith("-"), digits_to_long("j.ts"))
     valid = (F.col("j").isNotNull() & F.col("j.common.mid").isNotNull()
              & F.col("j.common.sid").isNotNull() & ts_ms.isNotNull())

@@ -32,3 +32,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = hung.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = stored(moved.where("u != v").unionByName(
             lowest.withColumnRenamed("low", "v")).distinct(), "links")
+
+
+def label_documents(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """``doc_id``, ``size`` and ``component_id``, the smallest id connected.
+
+    ``sets`` has each document's ``doc_id``, the ``key`` of its set and the
+    set's ``size``; ``linked`` the components of these keys.  Empty sets are
+    connected with nothing.
+    """
+    grouped = sets.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key"))
+    smallest = grouped.where("size > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "component", "left").select(
+        "doc_id", "size", F.when(F.col("size") > 0, F.col("component_id"))
+        .otherwise(F.col("doc_id")).alias("component_id"))

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from wareflow.llm import (
     language,
+    lexical,
     likelihood,
+    minhash,
     mixing,
+    negatives,
     neighbours,
     packing,
     pages,
@@ -75,12 +78,39 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_vectors(read(spark, folder, "embeddings"))
 
 
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth embedding.
+
+    Components are cut to 1/256, which makes all scores exact.  A seventh of the
+    rows gets the next label first, as labels collected from users are partly wrong.
+    """
+    rows = read(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: F.coalesce(
+        ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    return negatives.hard_negatives(rows.where(finite).select(
+        "vec_id", label.alias("label"), vector.alias("vector")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents nearest to every benchmark item by the words they share."""
+    return lexical.ranked_search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 4-word runs, similarity 0.85."""
     return similarity.similar_documents(read(spark, folder, "documents")).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    groups = minhash.minhash_duplicates(read(spark, folder, "documents"))
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), "component_id",
+                         (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeats.remove_repeats(read(spark, folder, "documents")).select(

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wareflow.llm.components import connected_components
+from wareflow.llm.components import connected_components, label_documents
 from wareflow.llm.shingles import BINS, PART, Sets, bin_of, shingle_sets
 from wareflow.llm.tables import stored
 from wareflow.llm.words import slices
@@ -261,11 +261,4 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
                          F.greatest("block", "other").alias("high"))
     links = pairs.groupBy("cluster", "low", "high").applyInArrow(
         lambda table: tree_join(table, percent), "a long, b long")
-    linked = connected_components(links)
-    grouped = described.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
-    smallest = grouped.where("size > 0").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "component", "left").select(
-        "doc_id", "size", F.when(F.col("size") > 0, F.col("component_id"))
-        .otherwise(F.col("doc_id")).alias("component_id"))
+    return label_documents(described, connected_components(links))

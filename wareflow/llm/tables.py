@@ -28,8 +28,9 @@ def _shuffle_files_dropped(spark: SparkSession):
             spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` under the shared checkpoint folder and reads it back.
+def stored(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Writes ``df`` under the shared checkpoint folder and reads it back, in one
+    folder for each value of the columns ``by`` if any are given.
 
     Cuts the lineage: a lost executor costs its running tasks only, and what
     is read several times is computed once.
@@ -37,7 +38,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
     with _shuffle_files_dropped(spark):
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").parquet(
+            path, partitionBy=list(by) or None)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -94,12 +94,13 @@ def hash_spans(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nd
     return out
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """All words of all texts, in order; ``lower`` maps A-Z to a-z first."""
+def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """All words of all texts, in order; ``lower`` maps A-Z to a-z first, and
+    ``breaks`` marks the bytes that end a word."""
     data, offsets = utf8(column)
     data = TO_LOWER[data] if lower else data
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     cuts = np.unique(offsets)  # a word ends where its text does
     cuts = cuts[(cuts > 0) & (cuts < len(data))]

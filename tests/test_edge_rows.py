@@ -66,7 +66,7 @@ def test_a_name_that_returns_starts_a_new_version(spark):
 def test_later_days_of_one_store_equal_their_own_reports(spark):
     """Three days into one store: one skipped day, one loaded twice."""
     root, out = data_root("sf0.001"), os.path.join(tempfile.mkdtemp(prefix="wareflow-days-"), "w")
-    layers = [("fact", [("cart_add_fact", "append"), ("order_line_fact", "event")]),
+    layers = [("fact", [("cart_add_fact", "keys"), ("order_line_fact", "event")]),
               ("summary", [("user_orders_daily", "event"), ("user_orders_to_date", "day")]),
               ("report", [("new_buyer_report", "day"), ("brand_repeat_rate", "day")])]
     for day in ("2025-06-28", "2025-06-30", "2025-07-01", "2025-07-01"):

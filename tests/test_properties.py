@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import data_root
+from tests.compare import data_root, spark_rows
 from wareflow.plans.warehouse import Warehouse
+from wareflow.sources.tables import RawTables
 
 
 def _wh(spark):
@@ -105,3 +108,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [n for n in names if before[n] != after[n]] == []
+
+
+def test_paid_lines_in_a_window_count_an_order_at_its_first_payment(spark):
+    raw = Warehouse(spark, data_root("sf0.01")).raw
+    # Every payment again two days later, made up for this test.
+    again = raw.payment_info.withColumns({
+        "payment_id": F.col("payment_id") + 10 ** 9,
+        "callback_time": F.col("callback_time") + F.expr("interval 2 days")})
+    raw = RawTables(spark, raw.root, {"payment_info": raw.payment_info.unionByName(again)})
+    lo, hi = dt.date(2025, 6, 20), dt.date(2025, 6, 22)
+    wanted = Warehouse(spark, raw).paid_line_fact.where(F.col("dt").between(F.lit(lo), F.lit(hi)))
+    found = Warehouse(spark, raw, event_window=(lo, hi)).paid_line_fact
+    assert spark_rows(found) == spark_rows(wanted)

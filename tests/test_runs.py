@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import data_root, spark_rows
 from wareflow.plans import runs
 from wareflow.plans.warehouse import Warehouse
+from wareflow.sources.tables import RawTables
 
 
 def test_logistics_run_resumes_after_a_stop(spark, monkeypatch):
@@ -74,19 +76,43 @@ def test_state_snapshots_applied_day_by_day_equal_a_full_build(spark, name):
     assert spark_rows(stored.select(*full.columns)) == spark_rows(full)
 
 
-@pytest.mark.parametrize("name", ["cart_add_fact", "favorite_fact"])
-def test_append_only_facts_loaded_day_by_day_equal_the_full_fact(spark, name):
-    import datetime as dt
-
-    root = data_root("sf0.01")
-    path = os.path.join(tempfile.mkdtemp(prefix="wareflow-append-"), name)
-    for day in (dt.date(2025, 6, 28), dt.date(2025, 6, 29), dt.date(2025, 6, 29),
-                dt.date(2025, 6, 30), dt.date(2025, 7, 1)):
-        runs.append_day(Warehouse(spark, root, day), name, path)
-    stored = spark.read.parquet(path)
-    raw_until = Warehouse(spark, root).raw.table(runs.APPEND_ONLY[name][0]).where("dt <= DATE'2025-07-01'")
-    full = runs.APPEND_ONLY[name][2](raw_until)
-    assert spark_rows(stored.select(*full.columns)) == spark_rows(full)
+def _stored_equals_full_build(spark, raw, out, tables):
+    until = {t: raw.table(t).where("dt <= DATE'2025-07-01'")
+             for t in ("order_detail", "order_info", "payment_info", "cart_info", "favor_info")}
+    full = Warehouse(spark, RawTables(spark, raw.root, until), "2025-07-01")
+    for layer, rows in tables:
+        for name, mode in rows:
+            stored = spark.read.parquet(os.path.join(out, layer, name))
+            stored = stored.where("dt = DATE'2025-07-01'") if mode == "totals" else stored
+            wanted = getattr(full, name)
+            assert spark_rows(stored.select(*wanted.columns)) == spark_rows(wanted), name
+
+
+def test_loads_by_changed_keys_equal_a_full_build(spark):
+    """Days loaded one after the other, one skipped, and one loaded again after corrections."""
+    modes = ("keys", "follow", "totals")
+    layers = [(layer, [(n, mode) for n, mode in rows if mode in modes]) for layer, rows in runs.RETAIL_LAYERS]
+    layers = [(layer, rows) for layer, rows in layers if rows]
+    raw = RawTables(spark, data_root("sf0.001"))
+    out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "shop")
+    early = os.path.join(out, "fact", "order_line_fact", "dt=2025-05-20")
+    for day in ("2025-06-28", "2025-06-30", "2025-07-01"):
+        runs.run_layers(spark, raw, day, layers, (), out)
+        files = sorted(os.listdir(early)) if day == "2025-06-28" else files
+    assert sorted(os.listdir(early)) == files  # a date without changes is not written again
+    _stored_equals_full_build(spark, raw, out, layers)
+
+    # Corrections made up for this test, among the rows loaded last.
+    late = "dt > DATE'2025-06-30'"
+    more = F.expr(f"if({late}, sku_num + 1, sku_num)")
+    other = F.expr(f"if({late} and order_id % 2 = 0, user_id + 1, user_id)")
+    fixed = RawTables(spark, raw.root, {
+        "order_detail": raw.order_detail.withColumn("sku_num", more),
+        "order_info": raw.order_info.withColumn("user_id", other),
+        "cart_info": raw.cart_info.withColumn("sku_num", more),
+        "favor_info": raw.favor_info.withColumn("is_cancel", F.expr(f"if({late}, '1', is_cancel)"))})
+    runs.run_layers(spark, fixed, "2025-07-01", layers, (), out)
+    _stored_equals_full_build(spark, fixed, out, layers)
 
 
 def test_retail_run_stores_product_traffic_and_launch_tables(spark):

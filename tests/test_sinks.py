@@ -7,6 +7,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from wareflow.sources import sinks
 
 D1, D2 = dt.date(2025, 6, 30), dt.date(2025, 7, 1)
@@ -21,6 +24,19 @@ def test_write_partitioned_replaces_only_dates_present(spark):
     assert got == [(1, D1), (3, D2)]
 
 
+def test_a_write_that_stops_leaves_the_old_day(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="wareflow-test-"), "report")
+    day = spark.createDataFrame([(1, D1), (2, D1)], "id int, dt date")
+    sinks.write_snapshot(day, path, D1)
+    broken = day.withColumn("id", F.when(F.col("id") == 1, F.col("id")).otherwise(
+        F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_snapshot(broken, path, D1)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+    sinks.write_snapshot(day.limit(0), path, D1)
+    assert spark.read.parquet(path).count() == 0
+
+
 def test_report_history_replaces_day_and_keeps_others(spark):
     history = spark.createDataFrame([(D1, "a", 1), (D2, "a", 1)], "dt date, k string, v int")
     fresh = spark.createDataFrame([(D2, "a", 2), (D2, "b", 5)], "dt date, k string, v int")

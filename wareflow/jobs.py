@@ -8,822 +8,274 @@ table as a lazy DataFrame.  Nothing is computed until the caller acts on it.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wareflow.plans import product_feeds
+from wareflow.plans import runs
 from wareflow.plans.warehouse import DEFAULT_DAY, Warehouse, as_date
-from wareflow.sources.tables import RawTables
-
-
-def _last(days: int, d) -> tuple[_dt.date, _dt.date]:
-    """The UTC dates [d - days + 1, d]: the only event dates a report reads."""
-    d = as_date(d)
-    return d - _dt.timedelta(days=days - 1), d
-
-
-def log_page_views(spark: SparkSession, root: str,
-                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Page-view fact parsed from the raw client log, dated by event time."""
-    return Warehouse(spark, root, d).log_page_views
-
-
-def order_state_upsert(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Current state of each order from the change feed, as of d."""
-    return Warehouse(spark, root, d).order_state_upsert
-
-
-def user_history_zip(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Validity-range user dimension: one row per surviving version."""
-    return Warehouse(spark, root, d).user_history_zip
-
-
-def user_dimension_first_load(spark: SparkSession, root: str,
-                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """First load of the user validity-range table: latest state, valid from d."""
-    return Warehouse(spark, root, d).user_dimension_first_load
-
-
-def user_masked_export(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Latest user state with name masked and phone / e-mail hashed."""
-    return Warehouse(spark, root, d).user_masked_export
-
-
-def sku_dimension(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per SKU with product, brand, category path and attributes."""
-    return Warehouse(spark, root, d).sku_dimension
-
-
-def province_dimension(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Provinces (area level 1) with area code, ISO code and sales region."""
-    return Warehouse(spark, root, d).province_dimension
-
-
-def calendar_dimension(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Every day of each calendar year that has an order."""
-    return Warehouse(spark, root, d).calendar_dimension
-
-
-def logistics_org_dimension(spark: SparkSession, root: str,
-                            d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Live organisations with region, city and province resolved."""
-    return Warehouse(spark, root, d).logistics_org_dimension
-
-
-def recent_launch_totals(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Products listed in the last 31 days: count, paid units and amount."""
-    return Warehouse(spark, root, d).recent_launch_totals
-
-
-def recent_by_tag(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per launch tag: products listed in the last 31 days and their amount."""
-    return Warehouse(spark, root, d).recent_by_tag
-
-
-def monthly_launches(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per month number (years merged): products listed and their amount."""
-    return Warehouse(spark, root, d).monthly_launches
-
-
-def launch_list(spark: SparkSession, root: str,
-                d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Recent products (newest first for display), optionally of one tag."""
-    return Warehouse(spark, root, d).launch_list
-
-
-def launch_monitor(spark: SparkSession, root: str,
-                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Certified products listed in [lo, hi]: counts, units, amounts, mean price."""
-    return Warehouse(spark, root, d).launch_monitor
-
-
-def launch_heatmap(spark: SparkSession, root: str,
-                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Certified products' amount for every day of ``year`` on two level scales."""
-    return Warehouse(spark, root, d).launch_heatmap
-
-
-def tag_category_stats(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Certified new products per tag and top category: count, units, amount."""
-    return Warehouse(spark, root, d).tag_category_stats
-
-
-def top_by_tag(spark: SparkSession, root: str,
-               d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per launch tag: the ten certified new products with the largest amount."""
-    return Warehouse(spark, root, d).top_by_tag
-
-
-def recent_top_by_tag(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per launch tag: the ten recently listed products with the largest amount."""
-    return Warehouse(spark, root, d).recent_top_by_tag
-
-
-def price_histogram(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Certified new products per tag and price band: count and amount."""
-    return Warehouse(spark, root, d).price_histogram
-
-
-def waybill_cargo_fact(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per cargo line of each waybill's latest row, dated by cargo creation."""
-    return Warehouse(spark, root, d).waybill_cargo_fact
-
-
-def waybill_milestones(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Cargo lines per milestone, dated by the earliest live row reaching it."""
-    return Warehouse(spark, root, d).waybill_milestones
-
-
-def waybill_lifecycle(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per cargo line: valid from order date to signing / cancellation, else open."""
-    return Warehouse(spark, root, d).waybill_lifecycle
-
-
-def trip_fact(spark: SparkSession, root: str,
-              d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Completed live trips with duration, estimated end and masked names."""
-    return Warehouse(spark, root, d).trip_fact
-
-
-def hub_events(spark: SparkSession, root: str,
-               d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Inbound, sort and outbound events; identical source rows count once."""
-    return Warehouse(spark, root, d).hub_events
-
-
-def org_cargo_orders_daily(spark: SparkSession, root: str,
-                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date, sender district (its station) and cargo type: waybills, amount."""
-    return Warehouse(spark, root, d).org_cargo_orders_daily
-
-
-def org_pickups_daily(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per pickup date and sender district: waybills picked up and amount."""
-    return Warehouse(spark, root, d).org_pickups_daily
-
-
-def org_sorts_daily(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and organisation: sort events, with city and province."""
-    return Warehouse(spark, root, d).org_sorts_daily
-
-
-def org_deliveries_daily(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per delivery date and receiver district: distinct waybills delivered."""
-    return Warehouse(spark, root, d).org_deliveries_daily
-
-
-def in_transit_to_date(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Waybills dispatched but not yet transferred as of d, with amount."""
-    return Warehouse(spark, root, d).in_transit_to_date
-
-
-def pickup_dispatch_stats(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: waybills picked up and dispatched, with amounts."""
-    return Warehouse(spark, root, d).pickup_dispatch_stats
-
-
-def waybill_stats(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: waybills placed and amount (a waybill counts once per type)."""
-    return Warehouse(spark, root, d).waybill_stats
-
-
-def cargo_type_stats(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and cargo type: waybills placed and amount."""
-    return Warehouse(spark, root, d).cargo_type_stats
-
-
-def transport_stats(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: completed trips, distance and driving time."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).transport_stats
-
-
-def city_logistics_stats(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and city: waybills and amount beside trip totals and means."""
-    return Warehouse(spark, root, d).city_logistics_stats
-
-
-def org_logistics_stats(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and organisation: waybills, amount, trip totals and means."""
-    return Warehouse(spark, root, d).org_logistics_stats
-
-
-def shift_stats(spark: SparkSession, root: str,
-                d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and shift: trips, distance, time and waybills carried."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).shift_stats
-
-
-def line_stats(spark: SparkSession, root: str,
-               d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and line: trips, distance, time and waybills carried."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).line_stats
-
-
-def driver_stats(spark: SparkSession, root: str,
-                 d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and driver; a two-driver trip gives each driver half the."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).driver_stats
-
-
-def truck_type_stats(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and truck type: trip totals and means."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).truck_type_stats
-
-
-def express_stats(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: distinct waybills delivered and sort events."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).express_stats
-
-
-def express_by_area(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days, for each province, city and organisation: pickups,."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).express_by_area
-
-
-def dispatches_daily(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per dispatch date: waybills dispatched and their amount (once each)."""
-    return Warehouse(spark, root, d).dispatches_daily
-
-
-def dispatches_to_date(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Waybills dispatched up to d and their amount."""
-    return Warehouse(spark, root, d).dispatches_to_date
-
-
-def transfers_to_date(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Waybills whose line-haul transfer completed up to d, and their amount."""
-    return Warehouse(spark, root, d).transfers_to_date
-
-
-def org_truck_trips_daily(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per trip end date, origin organisation and truck type: trip totals."""
-    return Warehouse(spark, root, d).org_truck_trips_daily
-
-
-def shift_trips_trailing(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and shift, line, origin, driver pair and truck: totals."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).shift_trips_trailing
-
-
-def org_cargo_orders_trailing(spark: SparkSession, root: str,
-                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days, sender district and cargo type: waybills and amount."""
-    return Warehouse(spark, root, d).org_cargo_orders_trailing
-
-
-def org_pickups_trailing(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and sender district: waybills picked up and amount."""
-    return Warehouse(spark, root, d).org_pickups_trailing
-
-
-def org_deliveries_trailing(spark: SparkSession, root: str,
-                            d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and receiver district: waybills delivered."""
-    return Warehouse(spark, root, d).org_deliveries_trailing
-
-
-def org_sorts_trailing(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 7/30 days and organisation: sort events."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).org_sorts_trailing
-
-
-def shift_dimension(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Shifts as last seen in a live trip (latest start, then largest task)."""
-    return Warehouse(spark, root, d).shift_dimension
-
-
-def truck_dimension(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Trucks with type and hashed / masked plate, as last seen in a trip."""
-    return Warehouse(spark, root, d).truck_dimension
-
-
-def driver_dimension(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Drivers with masked names from their latest trip, and trip counts."""
-    return Warehouse(spark, root, d).driver_dimension
-
-
-def item_daily_monitor(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per day and visited SKU: traffic, favourites, carts, payments and rates."""
-    return Warehouse(spark, root, d).item_daily_monitor
-
-
-def shop_daily_monitor(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per day and shop: summed item visitors, amount, units and buyers."""
-    return Warehouse(spark, root, d).shop_daily_monitor
-
-
-def item_band_board(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per shop, category path and price / units / amount band over W(days)."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).item_band_board
-
-
-def product_efficiency(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per day, SKU and leaf category: traffic, engagement, conversion and money."""
-    return Warehouse(spark, root, d).product_efficiency
-
-
-def product_zones(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per day, paid-amount band and leaf category: SKUs, amount, units."""
-    return Warehouse(spark, root, d).product_zones
-
-
-def product_sales_ranking(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Rank every product by sales within its category and day (no cut-off)."""
-    return Warehouse(spark, root, d).product_sales_ranking
-
-
-def top_traffic_sources(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per SKU over W(days): top-k channels by visitors with their conversion."""
-    return Warehouse(spark, root, d).top_traffic_sources
-
-
-def top_skus_per_spu(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per SPU over W(days): its top-k SKUs by paid units with unit share."""
-    return Warehouse(spark, root, d).top_skus_per_spu
-
-
-def product_sales_summary(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per SPU over W(days): visitors, buyers, conversion, amount and units."""
-    return Warehouse(spark, root, d).product_sales_summary
-
-
-def store_visit_detail(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per visit and destination page with its position."""
-    return Warehouse(spark, root, d).store_visit_detail
-
-
-def recent_behaviour(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per (user, sku): visit, favourite and payment counts, amount, times."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).recent_behaviour
-
-
-def complex_dimension(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Residential complexes with city, province, stations and couriers."""
-    return Warehouse(spark, root, d).complex_dimension
-
-
-def courier_dimension(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Couriers with their organisation, type label and hashed phone number."""
-    return Warehouse(spark, root, d).courier_dimension
-
-
-def shipper_dimension(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Validity ranges of carrier customers, personal data hashed."""
-    return Warehouse(spark, root, d).shipper_dimension
-
-
-def shipper_address_dimension(spark: SparkSession, root: str,
-                              d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Validity ranges of carrier customers' addresses, phones hashed."""
-    return Warehouse(spark, root, d).shipper_address_dimension
-
-
-def cart_add_fact(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Cart additions dated by the time of adding, ordered or not."""
-    return Warehouse(spark, root, d).cart_add_fact
-
-
-def open_cart_snapshot(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Carts created by the end of ``d`` and not ordered by then."""
-    return Warehouse(spark, root, d).open_cart_snapshot
-
-
-def order_line_fact(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Order lines with user and province, dated by the line's create time."""
-    return Warehouse(spark, root, d).order_line_fact
-
-
-def paid_line_fact(spark: SparkSession, root: str,
-                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Lines of successfully paid orders, dated by the payment callback."""
-    return Warehouse(spark, root, d).paid_line_fact
-
-
-def order_flow_accumulating(spark: SparkSession, root: str,
-                            d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per order with its order, payment and receipt milestones."""
-    return Warehouse(spark, root, d).order_flow_accumulating
-
-
-def favorite_fact(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Favourites that are not cancelled, dated by when they were added."""
-    return Warehouse(spark, root, d).favorite_fact
-
-
-def registration_fact(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Registrations with channel, province and device of the first logged view."""
-    return Warehouse(spark, root, d).registration_fact
-
-
-def login_fact(spark: SparkSession, root: str,
-               d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One login per session: its earliest page view carrying a user id."""
-    return Warehouse(spark, root, d).login_fact
-
-
-def brand_order_report(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and brand: order lines and distinct buyers."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).brand_order_report
-
-
-def category_order_report(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and three-level category path: lines and buyers."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).category_order_report
-
-
-def top_carted_skus(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Top-k SKUs by open-cart quantity within each category path, ties kept."""
-    return Warehouse(spark, root, d).top_carted_skus
-
-
-def top_favorited_skus(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Top-k SKUs by favourites added on d within each brand, ties kept."""
-    return Warehouse(spark, root, d, event_window=_last(1, d)).top_favorited_skus
-
-
-def province_order_report(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and province: orders and final amount with map codes."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).province_order_report
-
-
-def coupon_usage_report(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per coupon used on d: uses and distinct users."""
-    return Warehouse(spark, root, d, event_window=_last(1, d)).coupon_usage_report
-
-
-def user_coupon_uses_daily(spark: SparkSession, root: str,
-                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date, user and coupon: number of coupon uses."""
-    return Warehouse(spark, root, d).user_coupon_uses_daily
-
-
-def user_cart_adds_daily(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and user: cart additions and quantity added."""
-    return Warehouse(spark, root, d).user_cart_adds_daily
-
-
-def province_orders_trailing(spark: SparkSession, root: str,
-                             d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per province: five order measures over W(7) and W(30)."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).province_orders_trailing
-
-
-def channel_visitors_approx(spark: SparkSession, root: str,
-                            d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Approximate distinct devices per channel over 1/7/30 days (HyperLogLog++)."""
-    return Warehouse(spark, root, d).channel_visitors_approx
-
-
-def channel_traffic_report(spark: SparkSession, root: str,
-                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days and channel: visitors, session means, bounce rate."""
-    return Warehouse(spark, root, d).channel_traffic_report
-
-
-def page_path_report(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Counts of step-numbered page-to-page moves within the sessions of d."""
-    return Warehouse(spark, root, d).page_path_report
-
-
-def churn_and_return_report(spark: SparkSession, root: str,
-                            d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Users last seen exactly 7 days ago; users back after 8+ idle days."""
-    return Warehouse(spark, root, d).churn_and_return_report
-
-
-def retention_report(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Registration cohorts of D-7..D-1: size, users active on D, rate x 100."""
-    return Warehouse(spark, root, d).retention_report
-
-
-def new_and_active_users(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: users first seen and users active in the window."""
-    return Warehouse(spark, root, d).new_and_active_users
-
-
-def conversion_funnel(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Day-d funnel: devices on home and detail pages; carting, ordering, paying users."""
-    return Warehouse(spark, root, d, event_window=_last(1, d)).conversion_funnel
-
-
-def new_buyer_report(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per 1/7/30 days: users whose first ever order falls in the window."""
-    return Warehouse(spark, root, d).new_buyer_report
-
-
-def streak_buyers(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Users who ordered on ``run`` consecutive days within the last ``days``."""
-    return Warehouse(spark, root, d, event_window=_last(7, d)).streak_buyers
-
-
-def brand_repeat_rate(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per brand over W(30): buyers with 2+ order lines / buyers with 1+."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).brand_repeat_rate
-
-
-def order_to_pay_seconds(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Mean seconds from order to payment for orders paid on d (truncated)."""
-    return Warehouse(spark, root, d).order_to_pay_seconds
-
-
-def user_sku_orders_daily(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date, user and SKU: lines, quantity, four amounts; SKU attributes."""
-    return Warehouse(spark, root, d).user_sku_orders_daily
-
-
-def user_orders_daily(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and user: distinct orders, quantity and four amounts."""
-    return Warehouse(spark, root, d).user_orders_daily
-
-
-def user_payments_daily(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per payment date and user: distinct paid orders, quantity, amount."""
-    return Warehouse(spark, root, d).user_payments_daily
-
-
-def province_orders_daily(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and province: distinct orders, four amounts, province codes."""
-    return Warehouse(spark, root, d).province_orders_daily
-
-
-def sku_favorites_daily(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and SKU: favourites added, with category and brand."""
-    return Warehouse(spark, root, d).sku_favorites_daily
-
-
-def session_summary_daily(spark: SparkSession, root: str,
-                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date and session: total stay (ms) and page count."""
-    return Warehouse(spark, root, d).session_summary_daily
-
-
-def visitor_page_daily(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per date, device and page: total stay (ms) and views."""
-    return Warehouse(spark, root, d).visitor_page_daily
-
-
-def user_sku_orders_trailing(spark: SparkSession, root: str,
-                             d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per user and SKU: six measures over W(7) and W(30)."""
-    return Warehouse(spark, root, d, event_window=_last(30, d)).user_sku_orders_trailing
-
-
-def user_orders_to_date(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per user: first and last order date and lifetime totals up to d."""
-    return Warehouse(spark, root, d).user_orders_to_date
-
-
-def user_logins_to_date(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per registered user: first login (= registration), last login, count."""
-    return Warehouse(spark, root, d).user_logins_to_date
-
-
-def entry_page_summary(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per period ('day' = d, '7day' = W(7)) and entry page: visitors,."""
-    return Warehouse(spark, root, d).entry_page_summary
-
-
-def mobile_entry_board(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Entry-page summary rows of mobile devices, per operating system."""
-    return Warehouse(spark, root, d).mobile_entry_board
-
-
-def page_visit_ranking(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """The twenty entry pages with the most visitors on d."""
-    return Warehouse(spark, root, d).page_visit_ranking
-
-
-def store_flow_paths(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Page-to-page moves of d: visitors per move and share of all flow."""
-    return Warehouse(spark, root, d).store_flow_paths
-
-
-def conform_product_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """The six product text feeds as typed records, one column per feed."""
-    return product_feeds.conform_feeds(RawTables(spark, root).product_feed)
-
-
-def price_strength_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Top 1,000 product-days by price stars, then product score."""
-    lines = RawTables(spark, root).product_feed
-    return product_feeds.price_strength_ranking(
-        product_feeds.conform_feed(lines, "price_strength"))
-
-
-def price_strength_summary(spark: SparkSession, root: str,
-                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per product and shop for day d: price level, price after coupon, warnings."""
-    lines = RawTables(spark, root).product_feed
-    return product_feeds.price_strength_summary(
-        product_feeds.conform_feed(lines, "price_strength"), as_date(d))
-
-
-def item_history_zip(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Validity ranges of each item's name, category, price and shop."""
-    lines = RawTables(spark, root).product_feed
-    return product_feeds.item_history_zip(
-        product_feeds.conform_feed(lines, "base_info"), as_date(d))
-
-
-def anchor_products(spark: SparkSession, root: str,
-                    d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Top-k products by distinct engaged users, then payments."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).anchor_products
-
-
-def co_occurrence_pairs(spark: SparkSession, root: str,
-                        d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per ordered pair (a, b), a != b: sums over users of count products."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).co_occurrence_pairs
-
-
-def top_related_products(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Each anchor's k most related products by co-payments."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).top_related_products
-
-
-def cross_sell_effect(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Top-k products by total co-visits with their top related products nested."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).cross_sell_effect
-
-
-def top_guides(spark: SparkSession, root: str,
-               d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Top-k products leading users to another product, with next-product outcomes."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).top_guides
-
-
-def guide_details(spark: SparkSession, root: str,
-                  d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Per top guiding product and next product: users, favourites, payments."""
-    return Warehouse(spark, root, d, event_window=_last(8, d)).guide_details
+from wareflow.session import scratch_path
+from wareflow.streaming import log_stream
+
+
+def _job(table: str, description: str, days: int | None = None) -> Callable[..., DataFrame]:
+    """The job that builds one table of the warehouse.  ``days`` says how many
+    event dates up to the business date it reads, if not all."""
+    def job(spark: SparkSession, root: str, d: _dt.date = DEFAULT_DAY) -> DataFrame:
+        last = as_date(d)
+        window = None if days is None else (last - _dt.timedelta(days=days - 1), last)
+        return getattr(Warehouse(spark, root, d, event_window=window), table)
+
+    job.__name__ = job.__qualname__ = table
+    job.__doc__ = description
+    return job
+
+
+log_page_views = _job("log_page_views", "Page-view fact parsed from the raw client log, dated by event time.")
+order_state_upsert = _job("order_state_upsert", "Current state of each order from the change feed, as of d.")
+user_history_zip = _job("user_history_zip", "Validity-range user dimension: one row per surviving version.")
+user_dimension_first_load = _job(
+    "user_dimension_first_load", "First load of the user validity-range table: latest state, valid from d.")
+user_masked_export = _job(
+    "user_masked_export", "Latest user state with name masked and phone / e-mail hashed.")
+sku_dimension = _job("sku_dimension", "One row per SKU with product, brand, category path and attributes.")
+province_dimension = _job(
+    "province_dimension", "Provinces (area level 1) with area code, ISO code and sales region.")
+calendar_dimension = _job("calendar_dimension", "Every day of each calendar year that has an order.")
+logistics_org_dimension = _job(
+    "logistics_org_dimension", "Live organisations with region, city and province resolved.")
+recent_launch_totals = _job(
+    "recent_launch_totals", "Products listed in the last 31 days: count, paid units and amount.")
+recent_by_tag = _job("recent_by_tag", "Per launch tag: products listed in the last 31 days and their amount.")
+monthly_launches = _job(
+    "monthly_launches", "Per month number (years merged): products listed and their amount.")
+launch_list = _job("launch_list", "Recent products (newest first for display), optionally of one tag.")
+launch_monitor = _job(
+    "launch_monitor", "Certified products listed in [lo, hi]: counts, units, amounts, mean price.")
+launch_heatmap = _job(
+    "launch_heatmap", "Certified products' amount for every day of ``year`` on two level scales.")
+tag_category_stats = _job(
+    "tag_category_stats", "Certified new products per tag and top category: count, units, amount.")
+top_by_tag = _job("top_by_tag", "Per launch tag: the ten certified new products with the largest amount.")
+recent_top_by_tag = _job(
+    "recent_top_by_tag", "Per launch tag: the ten recently listed products with the largest amount.")
+price_histogram = _job("price_histogram", "Certified new products per tag and price band: count and amount.")
+waybill_cargo_fact = _job(
+    "waybill_cargo_fact", "One row per cargo line of each waybill's latest row, dated by cargo creation.")
+waybill_milestones = _job(
+    "waybill_milestones", "Cargo lines per milestone, dated by the earliest live row reaching it.")
+waybill_lifecycle = _job(
+    "waybill_lifecycle", "Per cargo line: valid from order date to signing / cancellation, else open.")
+trip_fact = _job("trip_fact", "Completed live trips with duration, estimated end and masked names.")
+hub_events = _job("hub_events", "Inbound, sort and outbound events; identical source rows count once.")
+org_cargo_orders_daily = _job(
+    "org_cargo_orders_daily", "Per date, sender district (its station) and cargo type: waybills, amount.")
+org_pickups_daily = _job(
+    "org_pickups_daily", "Per pickup date and sender district: waybills picked up and amount.")
+org_sorts_daily = _job("org_sorts_daily", "Per date and organisation: sort events, with city and province.")
+org_deliveries_daily = _job(
+    "org_deliveries_daily", "Per delivery date and receiver district: distinct waybills delivered.")
+in_transit_to_date = _job(
+    "in_transit_to_date", "Waybills dispatched but not yet transferred as of d, with amount.")
+pickup_dispatch_stats = _job(
+    "pickup_dispatch_stats", "Per 1/7/30 days: waybills picked up and dispatched, with amounts.")
+waybill_stats = _job(
+    "waybill_stats", "Per 1/7/30 days: waybills placed and amount (a waybill counts once per type).")
+cargo_type_stats = _job("cargo_type_stats", "Per 1/7/30 days and cargo type: waybills placed and amount.")
+transport_stats = _job("transport_stats", "Per 1/7/30 days: completed trips, distance and driving time.", 30)
+city_logistics_stats = _job(
+    "city_logistics_stats", "Per 1/7/30 days and city: waybills and amount beside trip totals and means.")
+org_logistics_stats = _job(
+    "org_logistics_stats", "Per 1/7/30 days and organisation: waybills, amount, trip totals and means.")
+shift_stats = _job("shift_stats", "Per 7/30 days and shift: trips, distance, time and waybills carried.", 30)
+line_stats = _job("line_stats", "Per 7/30 days and line: trips, distance, time and waybills carried.", 30)
+driver_stats = _job(
+    "driver_stats", "Per 7/30 days and driver: trips and distance; a two-driver trip gives each driver half.", 30)
+truck_type_stats = _job("truck_type_stats", "Per 7/30 days and truck type: trip totals and means.", 30)
+express_stats = _job("express_stats", "Per 1/7/30 days: distinct waybills delivered and sort events.", 30)
+express_by_area = _job(
+    "express_by_area", "Per 1/7/30 days, for each province, city and organisation: pickups, deliveries and sorts.", 30)
+dispatches_daily = _job(
+    "dispatches_daily", "Per dispatch date: waybills dispatched and their amount (once each).")
+dispatches_to_date = _job("dispatches_to_date", "Waybills dispatched up to d and their amount.")
+transfers_to_date = _job(
+    "transfers_to_date", "Waybills whose line-haul transfer completed up to d, and their amount.")
+org_truck_trips_daily = _job(
+    "org_truck_trips_daily", "Per trip end date, origin organisation and truck type: trip totals.")
+shift_trips_trailing = _job(
+    "shift_trips_trailing", "Per 7/30 days and shift, line, origin, driver pair and truck: totals.", 30)
+org_cargo_orders_trailing = _job(
+    "org_cargo_orders_trailing", "Per 7/30 days, sender district and cargo type: waybills and amount.")
+org_pickups_trailing = _job(
+    "org_pickups_trailing", "Per 7/30 days and sender district: waybills picked up and amount.")
+org_deliveries_trailing = _job(
+    "org_deliveries_trailing", "Per 7/30 days and receiver district: waybills delivered.")
+org_sorts_trailing = _job("org_sorts_trailing", "Per 7/30 days and organisation: sort events.", 30)
+shift_dimension = _job(
+    "shift_dimension", "Shifts as last seen in a live trip (latest start, then largest task).")
+truck_dimension = _job(
+    "truck_dimension", "Trucks with type and hashed / masked plate, as last seen in a trip.")
+driver_dimension = _job(
+    "driver_dimension", "Drivers with masked names from their latest trip, and trip counts.")
+item_daily_monitor = _job(
+    "item_daily_monitor", "Per day and visited SKU: traffic, favourites, carts, payments and rates.")
+shop_daily_monitor = _job(
+    "shop_daily_monitor", "Per day and shop: summed item visitors, amount, units and buyers.")
+item_band_board = _job(
+    "item_band_board", "Per shop, category path and price / units / amount band over 30 days: traffic and sales.", 30)
+product_efficiency = _job(
+    "product_efficiency", "Per day, SKU and leaf category: traffic, engagement, conversion and money.")
+product_zones = _job("product_zones", "Per day, paid-amount band and leaf category: SKUs, amount, units.")
+product_sales_ranking = _job(
+    "product_sales_ranking", "Rank every product by sales within its category and day (no cut-off).")
+top_traffic_sources = _job(
+    "top_traffic_sources", "Per SKU over 30 days: the channels with most visitors and their conversion.", 30)
+top_skus_per_spu = _job(
+    "top_skus_per_spu", "Per SPU over 30 days: its best-selling SKUs with their share of units.", 30)
+product_sales_summary = _job(
+    "product_sales_summary", "Per SPU over 30 days: visitors, buyers, conversion, amount and units.", 30)
+store_visit_detail = _job("store_visit_detail", "One row per visit and destination page with its position.")
+recent_behaviour = _job(
+    "recent_behaviour", "Per (user, sku): visit, favourite and payment counts, amount, times.", 8)
+complex_dimension = _job(
+    "complex_dimension", "Residential complexes with city, province, stations and couriers.")
+courier_dimension = _job(
+    "courier_dimension", "Couriers with their organisation, type label and hashed phone number.")
+shipper_dimension = _job("shipper_dimension", "Validity ranges of carrier customers, personal data hashed.")
+shipper_address_dimension = _job(
+    "shipper_address_dimension", "Validity ranges of carrier customers' addresses, phones hashed.")
+cart_add_fact = _job("cart_add_fact", "Cart additions dated by the time of adding, ordered or not.")
+open_cart_snapshot = _job("open_cart_snapshot", "Carts created by the end of ``d`` and not ordered by then.")
+order_line_fact = _job(
+    "order_line_fact", "Order lines with user and province, dated by the line's create time.")
+paid_line_fact = _job("paid_line_fact", "Lines of successfully paid orders, dated by the payment callback.")
+order_flow_accumulating = _job(
+    "order_flow_accumulating", "One row per order with its order, payment and receipt milestones.")
+favorite_fact = _job("favorite_fact", "Favourites that are not cancelled, dated by when they were added.")
+registration_fact = _job(
+    "registration_fact", "Registrations with channel, province and device of the first logged view.")
+login_fact = _job("login_fact", "One login per session: its earliest page view carrying a user id.")
+brand_order_report = _job(
+    "brand_order_report", "Per 1/7/30 days and brand: order lines and distinct buyers.", 30)
+category_order_report = _job(
+    "category_order_report", "Per 1/7/30 days and three-level category path: lines and buyers.", 30)
+top_carted_skus = _job(
+    "top_carted_skus", "Top-k SKUs by open-cart quantity within each category path, ties kept.")
+top_favorited_skus = _job(
+    "top_favorited_skus", "Top-k SKUs by favourites added on d within each brand, ties kept.", 1)
+province_order_report = _job(
+    "province_order_report", "Per 1/7/30 days and province: orders and final amount with map codes.", 30)
+coupon_usage_report = _job("coupon_usage_report", "Per coupon used on d: uses and distinct users.", 1)
+user_coupon_uses_daily = _job("user_coupon_uses_daily", "Per date, user and coupon: number of coupon uses.")
+user_cart_adds_daily = _job("user_cart_adds_daily", "Per date and user: cart additions and quantity added.")
+province_orders_trailing = _job(
+    "province_orders_trailing", "Per province: five order measures over W(7) and W(30).", 30)
+channel_visitors_approx = _job(
+    "channel_visitors_approx", "Approximate distinct devices per channel over 1/7/30 days (HyperLogLog++).")
+channel_traffic_report = _job(
+    "channel_traffic_report", "Per 1/7/30 days and channel: visitors, session means, bounce rate.")
+page_path_report = _job(
+    "page_path_report", "Counts of step-numbered page-to-page moves within the sessions of d.")
+churn_and_return_report = _job(
+    "churn_and_return_report", "Users last seen exactly 7 days ago; users back after 8+ idle days.")
+retention_report = _job(
+    "retention_report", "Registration cohorts of D-7..D-1: size, users active on D, rate x 100.")
+new_and_active_users = _job(
+    "new_and_active_users", "Per 1/7/30 days: users first seen and users active in the window.")
+conversion_funnel = _job(
+    "conversion_funnel", "Day-d funnel: devices on home and detail pages; carting, ordering, paying users.", 1)
+new_buyer_report = _job(
+    "new_buyer_report", "Per 1/7/30 days: users whose first ever order falls in the window.")
+streak_buyers = _job(
+    "streak_buyers", "Users who ordered on ``run`` consecutive days within the last ``days``.", 7)
+brand_repeat_rate = _job(
+    "brand_repeat_rate", "Per brand over W(30): buyers with 2+ order lines / buyers with 1+.", 30)
+order_to_pay_seconds = _job(
+    "order_to_pay_seconds", "Mean seconds from order to payment for orders paid on d (truncated).")
+user_sku_orders_daily = _job(
+    "user_sku_orders_daily", "Per date, user and SKU: lines, quantity, four amounts; SKU attributes.")
+user_orders_daily = _job(
+    "user_orders_daily", "Per date and user: distinct orders, quantity and four amounts.")
+user_payments_daily = _job(
+    "user_payments_daily", "Per payment date and user: distinct paid orders, quantity, amount.")
+province_orders_daily = _job(
+    "province_orders_daily", "Per date and province: distinct orders, four amounts, province codes.")
+sku_favorites_daily = _job(
+    "sku_favorites_daily", "Per date and SKU: favourites added, with category and brand.")
+session_summary_daily = _job("session_summary_daily", "Per date and session: total stay (ms) and page count.")
+visitor_page_daily = _job("visitor_page_daily", "Per date, device and page: total stay (ms) and views.")
+user_sku_orders_trailing = _job(
+    "user_sku_orders_trailing", "Per user and SKU: six measures over W(7) and W(30).", 30)
+user_orders_to_date = _job(
+    "user_orders_to_date", "Per user: first and last order date and lifetime totals up to d.")
+user_logins_to_date = _job(
+    "user_logins_to_date", "Per registered user: first login (= registration), last login, count.")
+entry_page_summary = _job(
+    "entry_page_summary", "Per period ('day' = d, '7day' = W(7)) and entry page: visitors, paying visitors and stay.")
+mobile_entry_board = _job(
+    "mobile_entry_board", "Entry-page summary rows of mobile devices, per operating system.")
+page_visit_ranking = _job("page_visit_ranking", "The twenty entry pages with the most visitors on d.")
+store_flow_paths = _job(
+    "store_flow_paths", "Page-to-page moves of d: visitors per move and share of all flow.")
+conform_product_feeds = _job(
+    "conform_product_feeds", "The six product text feeds as typed records, one column per feed.")
+price_strength_ranking = _job(
+    "price_strength_ranking", "Top 1,000 product-days by price stars, then product score.")
+price_strength_summary = _job(
+    "price_strength_summary", "Per product and shop for day d: price level, price after coupon, warnings.")
+item_history_zip = _job("item_history_zip", "Validity ranges of each item's name, category, price and shop.")
+anchor_products = _job("anchor_products", "Top-k products by distinct engaged users, then payments.", 8)
+co_occurrence_pairs = _job(
+    "co_occurrence_pairs", "Per ordered pair (a, b), a != b: sums over users of count products.", 8)
+top_related_products = _job(
+    "top_related_products", "Each anchor's k most related products by co-payments.", 8)
+cross_sell_effect = _job(
+    "cross_sell_effect", "Top-k products by total co-visits with their top related products nested.", 8)
+top_guides = _job(
+    "top_guides", "Top-k products leading users to another product, with next-product outcomes.", 8)
+guide_details = _job(
+    "guide_details", "Per top guiding product and next product: users, favourites, payments.", 8)
+coupon_dimension = _job("coupon_dimension", "One row per coupon: decoded type, usage range and rule text.")
+activity_dimension = _job(
+    "activity_dimension", "One row per promotion rule: decoded activity type and rule text.")
+promo_slot_dimension = _job(
+    "promo_slot_dimension", "Day-d snapshot of promotion slots and of marketing channels.")
+log_quarantine = _job(
+    "log_quarantine", "Client log lines that fail validation, with the day they were loaded.")
+region_dimension = _job(
+    "region_dimension", "Live areas (provinces, cities, districts) with parent, level and codes.")
+lane_transit_times = _job(
+    "lane_transit_times", "Waybills signed per province pair in 30 days, with hours from order.")
+search_term_report = _job(
+    "search_term_report", "Searches per day and term, with the share that led to a product page.")
+checkout_drop_off = _job(
+    "checkout_drop_off", "Sessions per day and SKU at checkout, with the share never paying.")
 
 
 def retail_daily_run(spark: SparkSession, root: str,
                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Load every retail table of day d in layer order; status per table."""
-    from wareflow.plans.runs import retail_daily_run as run
-    return run(spark, root, d)
+    return runs.retail_daily_run(spark, root, d)
 
 
 def logistics_daily_run(spark: SparkSession, root: str,
                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Load every carrier table of day d in layer order, resuming after a stop."""
-    from wareflow.plans.runs import logistics_daily_run as run
-    return run(spark, root, d)
+    return runs.logistics_daily_run(spark, root, d)
 
 
 def report_history_merge(spark: SparkSession, root: str,
                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """A report's stored history after day d is merged in (and merged again)."""
-    from wareflow.plans.runs import report_history_merge as merge
-    return merge(spark, root, d)
+    return runs.report_history_merge(spark, root, d)
 
 
 def log_stream_page_views(spark: SparkSession, root: str,
                           d: _dt.date = DEFAULT_DAY) -> DataFrame:
     """Page views built by the streaming job over every landed log file."""
-    import os
-    import uuid
-
-    from wareflow.session import scratch_path
-    from wareflow.streaming import log_stream
     landing = os.path.join(root, "app_log")
     source = landing if os.path.isdir(landing) else os.path.join(root, "{app_log.parquet}")
     out_dir = scratch_path(spark, f"log-stream-{uuid.uuid4().hex}")
     return log_stream.run_to_end(spark, source, out_dir)
-
-
-def coupon_dimension(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per coupon: decoded type, usage range and rule text."""
-    return Warehouse(spark, root, d).coupon_dimension
-
-
-def activity_dimension(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """One row per promotion rule: decoded activity type and rule text."""
-    return Warehouse(spark, root, d).activity_dimension
-
-
-def promo_slot_dimension(spark: SparkSession, root: str,
-                         d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Day-d snapshot of promotion slots and of marketing channels."""
-    return Warehouse(spark, root, d).promo_slot_dimension
-
-
-def log_quarantine(spark: SparkSession, root: str,
-                   d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Client log lines that fail validation, with the day they were loaded."""
-    return Warehouse(spark, root, d).log_quarantine
-
-
-def region_dimension(spark: SparkSession, root: str,
-                     d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Live areas (provinces, cities, districts) with parent, level and codes."""
-    return Warehouse(spark, root, d).region_dimension
-
-
-def lane_transit_times(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Waybills signed per province pair in 30 days, with hours from order."""
-    return Warehouse(spark, root, d).lane_transit_times
-
-
-def search_term_report(spark: SparkSession, root: str,
-                       d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Searches per day and term, with the share that led to a product page."""
-    return Warehouse(spark, root, d).search_term_report
-
-
-def checkout_drop_off(spark: SparkSession, root: str,
-                      d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """Sessions per day and SKU at checkout, with the share never paying."""
-    return Warehouse(spark, root, d).checkout_drop_off

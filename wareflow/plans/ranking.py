@@ -79,10 +79,14 @@ def top_traffic_sources(visits: DataFrame, paid_lines: DataFrame, d: _dt.date,
 
 def top_skus_per_spu(paid_lines: DataFrame, sku_dim: DataFrame, d: _dt.date, days: int = 30,
                      k: int = 5) -> DataFrame:
-    """Per SPU over W(days): its top-k SKUs by paid units with unit share."""
+    """Per SPU over W(days): its top-k SKUs by paid units with unit share.
+
+    Units are summed before the catalogue is joined, so a best-seller is one row.
+    """
     spu = sku_dim.select("sku_id", "spu_id")
-    per_sku = (paid_lines.where(in_window("dt", d, days)).join(spu, "sku_id", "inner")
-                         .groupBy("spu_id", "sku_id").agg(F.sum("sku_num").alias("units")))
+    per_sku = (paid_lines.where(in_window("dt", d, days))
+                         .groupBy("sku_id").agg(F.sum("sku_num").alias("units"))
+                         .join(spu, "sku_id", "inner").select("spu_id", "sku_id", "units"))
     totals = per_sku.groupBy("spu_id").agg(F.sum("units").alias("spu_units"))
     ranked = top_k_per_group(per_sku, ["spu_id"], [F.col("units").desc(), F.col("sku_id")], k)
     nested = ranked.groupBy("spu_id").agg(
@@ -97,15 +101,22 @@ def top_skus_per_spu(paid_lines: DataFrame, sku_dim: DataFrame, d: _dt.date, day
 
 def product_sales_summary(visits: DataFrame, paid_lines: DataFrame, sku_dim: DataFrame,
                           d: _dt.date, days: int = 30) -> DataFrame:
-    """Per SPU over W(days): visitors, buyers, conversion, amount and units."""
+    """Per SPU over W(days): visitors, buyers, conversion, amount and units.
+
+    Rows are reduced to one per SKU and device or user before the catalogue is
+    joined, so a best-seller doesn't send all its lines to one task.
+    """
     spu = sku_dim.select("sku_id", "spu_id")
-    v = (visits.where(in_window("dt", d, days)).join(spu, "sku_id", "inner")
+    v = (visits.where(in_window("dt", d, days)).select("sku_id", "device_id").distinct()
+               .join(spu, "sku_id", "inner")
                .groupBy("spu_id").agg(F.count_distinct("device_id").alias("visitors")))
-    p = (paid_lines.where(in_window("dt", d, days)).join(spu, "sku_id", "inner")
+    p = (paid_lines.where(in_window("dt", d, days)).groupBy("sku_id", "user_id").agg(
+             F.sum("split_payment_amount").alias("amount"), F.sum("sku_num").alias("units"))
+                   .join(spu, "sku_id", "inner")
                    .groupBy("spu_id").agg(
                        F.count_distinct("user_id").alias("buyers"),
-                       F.sum("split_payment_amount").cast("decimal(18,2)").alias("pay_amount"),
-                       F.sum("sku_num").alias("pay_units")))
+                       F.sum("amount").cast("decimal(18,2)").alias("pay_amount"),
+                       F.sum("units").alias("pay_units")))
     cat = sku_dim.groupBy("spu_id").agg(F.min("category3_id").alias("category3_id"))
     rows = align_metrics([v, p], ["spu_id"]).join(cat, "spu_id", "left")
     z = F.lit(0).cast("bigint")

@@ -279,6 +279,14 @@ def successful_payments(payment_info: DataFrame) -> DataFrame:
                             cols=["payment_type", "callback_time"])
 
 
+def payments_around(payment_info: DataFrame, window: tuple[_dt.date, _dt.date]) -> DataFrame:
+    """All successful payments of the orders with one in the window, so that
+    an order's first payment can be told from a repeated one."""
+    paid = payment_info.where(F.col("payment_status") == PAYMENT_SUCCEEDED)
+    inside = paid.where(event_bounds("callback_time", window)).select("order_id").distinct()
+    return paid.join(inside, "order_id", "left_semi")
+
+
 def paid_line_fact(order_detail: DataFrame, headers: DataFrame, payment_info: DataFrame) -> DataFrame:
     """Lines of successfully paid orders, dated by the payment callback."""
     lines = order_detail.dropDuplicates(["detail_id"])

@@ -10,6 +10,7 @@ first one missing, while a day that finished is loaded anew.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import os
 import uuid
 
@@ -17,37 +18,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wareflow.plans import retail_base as rb
+from wareflow.plans import retail_reports as rr
 from wareflow.plans.warehouse import Warehouse
 from wareflow.session import scratch_path
 from wareflow.sources import applog, sinks
-from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES
-
-# How a table is stored: "event" = the whole fact, partitioned by event date; "day" = the snapshot / report partition of the business
-# day; "dated" = the same for rows without a report date, which is added as
-# dt; "full" = the whole table replaced; "log" = the lines loaded since
-# the last run appended under their event dates unless already stored;
-# "state" = a snapshot per business day, built from the previous snapshot
-# and the changes loaded since; "append" = the fact rows loaded since the last run
-# appended by key under their event dates (for facts whose rows depend on
-# their own source row only).
+from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES, RawTables
+
+# How a table is stored:
+#   event   the whole fact, partitioned by event date
+#   keys    as event, but only rows of keys with newly loaded source rows are
+#           built again, and only dates on which they differ are written
+#   follow  daily sums of a "keys" fact: built again for the dates on which it changed
+#   totals  sums to date: taken over from the last run, except for changed users
+#   day     the snapshot or report partition of the business day
+#   dated   the same for rows without a report date, which is added as dt
+#   full    the whole table replaced
+#   log     lines loaded since the last run, appended under their event dates
+#   state   a snapshot per business day, built from the previous one and the
+#           changes loaded since
 RETAIL_LAYERS = [
     ("dimension", [("sku_dimension", "full"), ("province_dimension", "full"),
                    ("calendar_dimension", "full"), ("user_history_zip", "state"),
                    ("coupon_dimension", "full"), ("activity_dimension", "full"),
-                   ("promo_slot_dimension", "full"), ("item_history_zip", "dated")]),
+                   ("promo_slot_dimension", "day"), ("item_history_zip", "dated")]),
     ("fact", [("log_page_views", "log"), ("order_state_upsert", "state"),
-              ("order_line_fact", "event"), ("paid_line_fact", "event"),
-              ("cart_add_fact", "append"), ("favorite_fact", "append"),
+              ("order_line_fact", "keys"), ("paid_line_fact", "keys"),
+              ("cart_add_fact", "keys"), ("favorite_fact", "keys"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
               ("registration_fact", "event"), ("login_fact", "event"),
               ("conform_product_feeds", "event")]),
-    ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "event"),
-                 ("user_cart_adds_daily", "event"), ("user_payments_daily", "event"),
-                 ("province_orders_daily", "event"), ("user_coupon_uses_daily", "event"),
+    ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "follow"),
+                 ("user_cart_adds_daily", "follow"), ("user_payments_daily", "follow"),
+                 ("province_orders_daily", "event"), ("user_coupon_uses_daily", "follow"),
                  ("sku_favorites_daily", "event"), ("session_summary_daily", "event"),
                  ("visitor_page_daily", "event"), ("search_term_report", "event"),
                  ("checkout_drop_off", "event"), ("user_sku_orders_trailing", "day"),
-                 ("province_orders_trailing", "day"), ("user_orders_to_date", "day"),
+                 ("province_orders_trailing", "day"), ("user_orders_to_date", "totals"),
                  ("user_logins_to_date", "day"), ("store_visit_detail", "event"),
                  ("item_daily_monitor", "event"), ("shop_daily_monitor", "event"),
                  ("product_efficiency", "event"), ("product_zones", "event"),
@@ -154,19 +160,73 @@ def load_log_day(app_log: DataFrame, d: _dt.date, path: str,
                           "load_dt")
 
 
-# Append-only facts: source table, key, and the fact built from source rows.
-APPEND_ONLY = {
-    "cart_add_fact": ("cart_info", "cart_id", rb.cart_add_fact),
-    "favorite_fact": ("favor_info", "fav_id", rb.favorite_fact),
+# Facts loaded by changed keys: the key, and the source tables its rows depend on.
+KEYED = {
+    "order_line_fact": ("order_id", ("order_detail", "order_info")),
+    "paid_line_fact": ("order_id", ("order_detail", "order_info", "payment_info")),
+    "cart_add_fact": ("cart_id", ("cart_info",)),
+    "favorite_fact": ("fav_id", ("favor_info",)),
 }
+# Daily sums whose rows of a date depend only on that date's rows of one fact.
+FOLLOWS = {"user_orders_daily": "order_line_fact", "user_coupon_uses_daily": "order_line_fact",
+           "user_cart_adds_daily": "cart_add_fact", "user_payments_daily": "paid_line_fact"}
 
 
-def append_day(wh: Warehouse, name: str, path: str, after: _dt.date | None = None) -> None:
-    """Append the fact rows built from the source rows loaded up to d and
-    later than ``after``, the last day that was run."""
-    table, key, build = APPEND_ONLY[name]
-    rows = loaded_between(wh.raw.table(table), after, wh.d)
-    sinks.append_new_keys(build(rows), path, key, "dt")
+def load_changed_keys(wh: Warehouse, name: str, path: str, after: _dt.date | None = None) -> None:
+    """Bring a stored fact up to the source rows loaded up to d.
+
+    Keys with a source row loaded later than ``after``, the last day that was
+    run, are built again from all their source rows, so late, corrected and
+    cancelled rows replace what is stored.  The result equals a full build.
+    """
+    key, tables = KEYED[name]
+    until = {t: wh.raw.table(t).where(F.col("dt") <= F.lit(wh.d)) for t in tables}
+    keys = functools.reduce(DataFrame.union, (
+        loaded_between(rows, after, wh.d).select(key) for rows in until.values())).distinct()
+    if after is not None:
+        keys = sinks.staged(keys, "changed-keys")
+        until = {t: rows.join(keys, key, "left_semi") for t, rows in until.items()}
+    only = RawTables(wh.spark, wh.raw.root, until)
+    sinks.replace_keys(getattr(Warehouse(wh.spark, only, wh.d), name), keys, path, key, wh.d)
+
+
+def changes_since(spark: SparkSession, fact_path: str, after: _dt.date) -> DataFrame | None:
+    """Rows of a fact that differ from before, by runs later than ``after``."""
+    changes = sinks.read_history(spark, fact_path + "_changes")
+    return None if changes is None else changes.where(F.col("run_dt") > F.lit(after))
+
+
+def follow_dates(wh: Warehouse, name: str, path: str, fact_path: str, after: _dt.date | None) -> None:
+    """Build daily sums again for the dates on which their fact changed."""
+    if after is None or sinks.read_history(wh.spark, path) is None:
+        _write(getattr(wh, name), path, "event", name, wh.d)
+        return
+    changes = changes_since(wh.spark, fact_path, after)
+    dates = [] if changes is None else [r.dt for r in changes.select("dt").distinct().collect()]
+    if dates:
+        part = Warehouse(wh.spark, wh.raw, wh.d)
+        part.use_stored(FOLLOWS[name], getattr(wh, FOLLOWS[name]).where(F.col("dt").isin(dates)))
+        sinks.replace_dates(getattr(part, name), path, dates)
+
+
+def carry_totals(wh: Warehouse, path: str, fact_path: str, after: _dt.date | None) -> DataFrame:
+    """Order totals to date, from the last run's and the users with changes since.
+
+    A user without changed order lines, and without lines dated after the last
+    run, keeps the stored totals; the others' are summed up anew.
+    """
+    earlier = None if after is None else sinks.read_history(wh.spark, path)
+    if earlier is None:
+        return wh.user_orders_to_date
+    lines = wh.order_line_fact
+    touched = lines.where((F.col("dt") > F.lit(after)) & (F.col("dt") <= F.lit(wh.d))).select("user_id")
+    changes = changes_since(wh.spark, fact_path, after)
+    if changes is not None:
+        touched = touched.union(changes.select("user_id"))
+    touched = sinks.staged(touched.distinct(), "changed-users")
+    carried = earlier.where(F.col("dt") == F.lit(after)).join(touched, "user_id", "left_anti")
+    summed = rr.user_orders_to_date(lines.join(touched, "user_id", "left_semi"), wh.d)
+    return carried.withColumn("dt", F.lit(wh.d)).select(*summed.columns).unionByName(summed)
 
 
 def _previous_snapshot(spark: SparkSession, path: str, d: _dt.date):
@@ -218,7 +278,7 @@ def _stored(spark: SparkSession, path: str, mode: str, d: _dt.date, name: str) -
         return df.select(*rb.USER_ZIP_COLUMNS) if name == "user_history_zip" else df
     if mode == "dated":
         return df.where(F.col("dt") == F.lit(d)).drop("dt")
-    return df.where(F.col("dt") == F.lit(d)) if mode == "day" else df
+    return df.where(F.col("dt") == F.lit(d)) if mode in ("day", "totals") else df
 
 
 def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
@@ -270,10 +330,16 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
             if name in done:
                 state = "skipped"
             else:
+                after = progress.loaded_until.get(name)
                 if mode == "log":
-                    load_log_day(wh.raw.app_log, wh.d, path, progress.loaded_until.get(name))
-                elif mode == "append":
-                    append_day(wh, name, path, progress.loaded_until.get(name))
+                    load_log_day(wh.raw.app_log, wh.d, path, after)
+                elif mode == "keys":
+                    load_changed_keys(wh, name, path, after)
+                elif mode == "follow":
+                    follow_dates(wh, name, path, os.path.join(out_dir, "fact", FOLLOWS[name]), after)
+                elif mode == "totals":
+                    totals = carry_totals(wh, path, os.path.join(out_dir, "fact", "order_line_fact"), after)
+                    sinks.write_report(totals, path, wh.d)
                 elif mode == "state":
                     sinks.write_snapshot(build_state(wh, name, path), path, wh.d)
                 else:

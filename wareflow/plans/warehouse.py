@@ -44,8 +44,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | RawTables, d=DEFAULT_DAY,
                  login_zone: str = "+08:00", event_window: tuple | None = None):
-        """``event_window`` (lo, hi), when given, limits the order-line, cart,
-        favourite, trip and hub-event facts to events on those UTC dates,
+        """``event_window`` (lo, hi), when given, limits the order-line,
+        paid-line, cart, favourite, trip and hub-event facts to events on those UTC dates,
         with the bounds pushed into the raw scans.  Use it only for tables that read no
         other dates of those facts (trailing reports do, to-date ones not)."""
         self.spark = spark
@@ -508,7 +508,16 @@ class Warehouse:
 
     @cached_property
     def paid_line_fact(self) -> DataFrame:
-        return rb.paid_line_fact(self.raw.order_detail, self.order_headers, self.raw.payment_info)
+        if self.event_window is None:
+            return rb.paid_line_fact(self.raw.order_detail, self.order_headers, self.raw.payment_info)
+        # Only lines and headers of orders with a payment in the window are read on.
+        lo, hi = self.event_window
+        payments = rb.payments_around(self.raw.payment_info, self.event_window)
+        orders = payments.select("order_id").distinct()
+        lines = self.raw.order_detail.join(orders, "order_id", "left_semi")
+        headers = rb.order_headers(self.raw.order_info.join(orders, "order_id", "left_semi"))
+        return rb.paid_line_fact(lines, headers, payments).where(
+            F.col("dt").between(F.lit(lo), F.lit(hi)))
 
     @cached_property
     def cart_add_fact(self) -> DataFrame:

@@ -2,19 +2,32 @@
 
 All writers are path based.  Partition replacement uses Spark's dynamic
 partition overwrite, set on the writer so that other partitions of the same
-dataset are never touched.
+dataset are never touched.  New files are written aside and take the old ones'
+place only when all are complete, so a write that stops leaves the old rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wareflow.session import scratch_path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back, so that
+    it is computed once and no longer depends on what it was read from."""
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "dt",
                       fmt: str = "parquet") -> None:
@@ -34,14 +47,44 @@ def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "dt",
        .save(path))
 
 
+def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date], by: str = "dt") -> None:
+    """Replace the partitions of ``dates`` by the rows of ``df``, which may have
+    been read from ``path`` itself.  A date without rows ends up empty."""
+    write_partitioned(df, path, by)
+    filled = {r[0] for r in df.select(by).distinct().collect()} if len(dates) > 1 else (
+        set(dates) if df.head(1) else set())
+    for date in set(dates) - filled:
+        df.limit(0).drop(by).write.mode("overwrite").parquet(os.path.join(path, f"{by}={date.isoformat()}"))
+
+
 def write_snapshot(df: DataFrame, path: str, day: _dt.date, by: str = "dt") -> None:
-    """Replace the snapshot partition of ``day`` (even when ``df`` is empty).
+    """Replace the snapshot partition of ``day`` (even when ``df`` is empty)."""
+    replace_dates(df.where(F.col(by) == F.lit(day)), path, [day], by)
+
+
+def replace_keys(fresh: DataFrame, keys: DataFrame, path: str, key: str, day: _dt.date,
+                 by: str = "dt") -> None:
+    """Replace the stored rows of ``keys`` by ``fresh``, all rows they have now.
 
-    The day's folder is overwritten directly, so an empty snapshot clears the
-    day instead of leaving stale rows behind.
+    Only the dates on which some row differs are written again.  The differing
+    rows, old and new, are first added to ``<path>_changes`` under ``run_dt``,
+    the day of the load; tables built from this one follow them.
     """
-    target = os.path.join(path, f"{by}={day.isoformat()}")
-    df.where(F.col(by) == F.lit(day)).drop(by).write.mode("overwrite").parquet(target)
+    stored = read_history(fresh.sparkSession, path)
+    if stored is None:
+        write_partitioned(fresh, path, by)
+        return
+    fresh = staged(fresh.select(*stored.columns), "fresh-rows")
+    old = stored.join(keys, key, "left_semi").select(*stored.columns)
+    changes = staged(old.exceptAll(fresh).unionByName(fresh.exceptAll(old)), "changed-rows")
+    dates = [r[0] for r in changes.select(by).distinct().collect()]
+    if dates:
+        changes.withColumn("run_dt", F.lit(day)).write.mode("append").partitionBy("run_dt").parquet(
+            path + "_changes")
+        inside = F.col(by).isin(dates)
+        kept = stored.where(inside).join(keys, key, "left_anti")
+        rows = staged(kept.unionByName(fresh.where(inside)), "dates-to-replace")
+        replace_dates(rows, path, dates, by)
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -115,6 +115,24 @@ def test_loads_by_changed_keys_equal_a_full_build(spark):
     _stored_equals_full_build(spark, fixed, out, layers)
 
 
+def test_visitors_merged_from_daily_bitmaps_are_counted_exactly(spark):
+    names = ("log_page_views", "session_summary_daily", "device_numbers", "channel_traffic_days",
+             "channel_visitor_days", "channel_traffic_report")
+    layers = [(layer, [r for r in rows if r[0] in names]) for layer, rows in runs.RETAIL_LAYERS]
+    raw = RawTables(spark, data_root("sf0.001"))
+    out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "shop")
+    for day in ("2025-06-29", "2025-06-30", "2025-07-01", "2025-07-01"):
+        runs.run_layers(spark, raw, day, layers, (), out)
+    numbers = spark.read.parquet(os.path.join(out, "summary", "device_numbers"))
+    count, distinct, last = numbers.agg(F.count("*"), F.count_distinct("number"), F.max("number")).first()
+    assert count == distinct == last + 1
+    until = RawTables(spark, raw.root, {"app_log": raw.app_log.where("dt <= DATE'2025-07-01'")})
+    wanted = Warehouse(spark, until, "2025-07-01").channel_traffic_report
+    stored = spark.read.parquet(os.path.join(out, "report", "channel_traffic_report"))
+    stored = stored.where("dt = DATE'2025-07-01'").select(*wanted.columns)
+    assert spark_rows(stored) == spark_rows(wanted)
+
+
 def test_retail_run_stores_product_traffic_and_launch_tables(spark):
     names = set("""promo_slot_dimension item_history_zip conform_product_feeds store_visit_detail
         item_daily_monitor shop_daily_monitor product_efficiency product_zones recent_behaviour

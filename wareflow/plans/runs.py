@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wareflow.plans import retail_base as rb
 from wareflow.plans import retail_reports as rr
+from wareflow.plans import visitors
 from wareflow.plans.warehouse import Warehouse
 from wareflow.session import scratch_path
 from wareflow.sources import applog, sinks
@@ -28,7 +29,9 @@ from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES, RawTables
 #   event   the whole fact, partitioned by event date
 #   keys    as event, but only rows of keys with newly loaded source rows are
 #           built again, and only dates on which they differ are written
-#   follow  daily sums of a "keys" fact: built again for the dates on which it changed
+#   follow  daily sums of a fact: built again for the dates on which it changed
+#   numbers numbers of all devices seen so far; new ones are added
+#   merged  a report merged from daily sums and bitmaps instead of facts
 #   totals  sums to date: taken over from the last run, except for changed users
 #   day     the snapshot or report partition of the business day
 #   dated   the same for rows without a report date, which is added as dt
@@ -50,15 +53,16 @@ RETAIL_LAYERS = [
     ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "follow"),
                  ("user_cart_adds_daily", "follow"), ("user_payments_daily", "follow"),
                  ("province_orders_daily", "event"), ("user_coupon_uses_daily", "follow"),
-                 ("sku_favorites_daily", "event"), ("session_summary_daily", "event"),
-                 ("visitor_page_daily", "event"), ("search_term_report", "event"),
+                 ("sku_favorites_daily", "event"), ("session_summary_daily", "follow"),
+                 ("device_numbers", "numbers"), ("channel_traffic_days", "follow"),
+                 ("channel_visitor_days", "follow"), ("visitor_page_daily", "follow"), ("search_term_report", "event"),
                  ("checkout_drop_off", "event"), ("user_sku_orders_trailing", "day"),
                  ("province_orders_trailing", "day"), ("user_orders_to_date", "totals"),
                  ("user_logins_to_date", "day"), ("store_visit_detail", "event"),
                  ("item_daily_monitor", "event"), ("shop_daily_monitor", "event"),
                  ("product_efficiency", "event"), ("product_zones", "event"),
                  ("product_sales_ranking", "event"), ("recent_behaviour", "dated")]),
-    ("report", [("channel_traffic_report", "day"), ("page_path_report", "day"),
+    ("report", [("channel_traffic_report", "merged"), ("page_path_report", "day"),
                 ("churn_and_return_report", "day"), ("retention_report", "day"),
                 ("new_and_active_users", "day"), ("conversion_funnel", "day"),
                 ("new_buyer_report", "day"), ("streak_buyers", "day"),
@@ -152,10 +156,14 @@ def load_log_day(app_log: DataFrame, d: _dt.date, path: str,
     parsed, so a skipped day is made up for.  Lines already stored (identical text, whatever
     day they were loaded) are skipped, late lines land in their event date,
     and rerunning a load date changes nothing.  Invalid lines go to
-    ``<path>_quarantine`` by load date.
+    ``<path>_quarantine`` by load date, and the event dates of valid ones to
+    ``<path>_changes``.
     """
     day = loaded_between(app_log, after, d)
-    sinks.append_new_keys(applog.page_views_with_key(day), path, "line_key", "dt")
+    views = sinks.staged(applog.page_views_with_key(day), "loaded-views")
+    views.select("dt").distinct().withColumn("run_dt", F.lit(d)).write.mode("append").partitionBy(
+        "run_dt").parquet(path + "_changes")
+    sinks.append_new_keys(views, path, "line_key", "dt")
     sinks.append_new_keys(applog.quarantine_with_key(day), path + "_quarantine", "line_key",
                           "load_dt")
 
@@ -169,7 +177,9 @@ KEYED = {
 }
 # Daily sums whose rows of a date depend only on that date's rows of one fact.
 FOLLOWS = {"user_orders_daily": "order_line_fact", "user_coupon_uses_daily": "order_line_fact",
-           "user_cart_adds_daily": "cart_add_fact", "user_payments_daily": "paid_line_fact"}
+           "user_cart_adds_daily": "cart_add_fact", "user_payments_daily": "paid_line_fact",
+           "session_summary_daily": "log_page_views", "visitor_page_daily": "log_page_views",
+           "channel_traffic_days": "log_page_views", "channel_visitor_days": "log_page_views"}
 
 
 def load_changed_keys(wh: Warehouse, name: str, path: str, after: _dt.date | None = None) -> None:
@@ -206,6 +216,8 @@ def follow_dates(wh: Warehouse, name: str, path: str, fact_path: str, after: _dt
     if dates:
         part = Warehouse(wh.spark, wh.raw, wh.d)
         part.use_stored(FOLLOWS[name], getattr(wh, FOLLOWS[name]).where(F.col("dt").isin(dates)))
+        if name == "channel_visitor_days":
+            part.use_stored("device_numbers", wh.device_numbers)
         sinks.replace_dates(getattr(part, name), path, dates)
 
 
@@ -278,7 +290,7 @@ def _stored(spark: SparkSession, path: str, mode: str, d: _dt.date, name: str) -
         return df.select(*rb.USER_ZIP_COLUMNS) if name == "user_history_zip" else df
     if mode == "dated":
         return df.where(F.col("dt") == F.lit(d)).drop("dt")
-    return df.where(F.col("dt") == F.lit(d)) if mode in ("day", "totals") else df
+    return df.where(F.col("dt") == F.lit(d)) if mode in ("day", "totals", "merged") else df
 
 
 def _write(df: DataFrame, path: str, mode: str, name: str, d: _dt.date) -> None:
@@ -340,6 +352,12 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
                 elif mode == "totals":
                     totals = carry_totals(wh, path, os.path.join(out_dir, "fact", "order_line_fact"), after)
                     sinks.write_report(totals, path, wh.d)
+                elif mode == "numbers":
+                    known = sinks.read_history(spark, path)
+                    visitors.number_devices(wh.log_page_views, known).write.mode("append").parquet(path)
+                elif mode == "merged":
+                    sinks.write_report(visitors.merged_channel_traffic(
+                        wh.channel_traffic_days, wh.channel_visitor_days, wh.d), path, wh.d)
                 elif mode == "state":
                     sinks.write_snapshot(build_state(wh, name, path), path, wh.d)
                 else:

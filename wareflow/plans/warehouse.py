@@ -27,6 +27,7 @@ from wareflow.plans import logistics_reports as lr
 from wareflow.plans import retail_base as rb
 from wareflow.plans import retail_reports as rr
 from wareflow.plans import sessions
+from wareflow.plans import visitors as vs
 from wareflow.sources import applog
 from wareflow.sources.tables import RawTables
 
@@ -605,6 +606,18 @@ class Warehouse:
     def channel_traffic_report(self) -> DataFrame:
         return rr.channel_traffic_report(self.session_summary_daily, self.d)
 
+    @cached_property
+    def device_numbers(self) -> DataFrame:
+        return vs.number_devices(self.log_page_views)
+
+    @cached_property
+    def channel_traffic_days(self) -> DataFrame:
+        return vs.channel_traffic_days(self.session_summary_daily)
+
+    @cached_property
+    def channel_visitor_days(self) -> DataFrame:
+        return vs.channel_visitor_days(self.session_summary_daily, self.device_numbers)
+
     @cached_property
     def channel_visitors_approx(self) -> DataFrame:
         return rr.channel_visitors_approx(self.log_page_views, self.d)

@@ -248,6 +248,8 @@ region_dimension = _job(
     "region_dimension", "Live areas (provinces, cities, districts) with parent, level and codes.")
 lane_transit_times = _job(
     "lane_transit_times", "Waybills signed per province pair in 30 days, with hours from order.")
+waybill_status_report = _job(
+    "waybill_status_report", "Waybills and amount per status, with its label, and payment type.")
 search_term_report = _job(
     "search_term_report", "Searches per day and term, with the share that led to a product page.")
 checkout_drop_off = _job(

@@ -21,6 +21,7 @@ from wareflow.functions import (
     utc_date,
     utc_midnight,
 )
+from wareflow.functions.codes import decode
 from wareflow.operators import earliest_per_key, latest_per_key
 from wareflow.plans.retail_base import EMAIL_PATTERN, PHONE_PATTERN
 
@@ -326,22 +327,17 @@ def driver_dimension(transport_task: DataFrame) -> DataFrame:
                       "trip_count")
 
 
-# What a courier does, by the carrier's type codes; 72003 is withdrawn.
-COURIER_TYPES = {"72001": "收货", "72002": "发货"}
-
-
 def courier_dimension(couriers: DataFrame, org_dim: DataFrame) -> DataFrame:
     """Couriers that still work, with organisation, type label and hashed phone.
 
     A withdrawn or unknown type has no label, and an unknown organisation no
     name.  Phones that are not mobile numbers are NULL.
     """
-    label = F.create_map(*[F.lit(x) for pair in COURIER_TYPES.items() for x in pair])
     names = org_dim.select("org_id", "org_name", "org_level")
-    return live(couriers).join(names, "org_id", "left").select(
+    named = decode(live(couriers), {"courier_type_name": ("express_type", "courier_type")})
+    return named.join(names, "org_id", "left").select(
         "courier_id", "emp_id", "org_id", "org_name", "org_level",
-        F.col("express_type").alias("courier_type"),
-        F.try_element_at(label, F.col("express_type")).alias("courier_type_name"),
+        F.col("express_type").alias("courier_type"), "courier_type_name",
         md5_if_match("working_phone", PHONE_PATTERN).alias("phone_md5"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.functions import parse_utc_text, ratio, round_half_up, trunc_long, utc_date
+from wareflow.functions.codes import decode
 from wareflow.operators import align_metrics, earliest_per_key, explode_windows, in_window
 from wareflow.plans.logistics_base import SIGNED
 
@@ -436,3 +437,11 @@ def lane_transit_times(live_rows: DataFrame, provinces: DataFrame, d: _dt.date)
         "receiver_province_id", "receiver_province_name", "signed_count",
         round_half_up(ratio("total", "whole"), 2, 16).alias("avg_hours"),
         round_half_up(ratio("p90", F.lit(3600)), 2, 16).alias("p90_hours"))
+
+
+def waybill_status_report(latest: DataFrame, d: _dt.date) -> DataFrame:
+    """Waybills and amount per status reached by now, with its label, and payment type."""
+    agg = latest.groupBy("status", "payment_type").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("decimal(18,2)").alias("order_amount"))
+    return decode(agg, {"status_name": ("status", "waybill_status")}).select(
+        F.lit(d).alias("dt"), "status", "status_name", "payment_type", "order_count", "order_amount")

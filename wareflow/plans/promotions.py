@@ -2,8 +2,7 @@
 
 The shop feeds carry no coupon or promotion catalogue, only the ids on
 order lines and the slots a page view came from.  These dimensions describe
-each id from how it was used: the discount pattern decides its type and
-rule text, the spread of products it applied to decides its usage range.
+each id from how it was used.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wareflow.functions.codes import decode
 from wareflow.sources import applog
 
 # Coupon type codes: spend X save Y, buy N at a discount, save Y.
@@ -22,60 +22,83 @@ ACTIVITY_SPEND_SAVE, ACTIVITY_DISCOUNT, ACTIVITY_FLAT = "3101", "3102", "3103"
 # Usage range codes: category, brand, single SKU.
 RANGE_CATEGORY, RANGE_BRAND, RANGE_SKU = "3301", "3302", "3303"
 
+MIN_USES = 20  # fewer orders tell too little about a rule
+AGREEING = 0.9  # share of the orders that must follow it
+UNDETERMINED = "undetermined"
 
-def _uses(order_lines: DataFrame, sku_dim: DataFrame, keys: list[str],
-          reduce_col: str) -> tuple[DataFrame, DataFrame]:
-    """Per (promotion id, order): base amount, reduction and quantity; and
-    per promotion id: how many SKUs, brands and categories it touched."""
-    attrs = sku_dim.select("sku_id", "tm_id", "category3_id")
-    lines = order_lines.where(F.col(keys[0]).isNotNull()).join(attrs, "sku_id", "left")
+
+def fit_rules(order_lines: DataFrame, sku_dim: DataFrame, keys: list[str], reduced: str) -> DataFrame:
+    """Per promotion: the rule that its uses follow, and what it applies to.
+
+    A use is one order's lines with the promotion.  If nearly all uses save the
+    same amount, that is the saving, and there is a least amount to spend if
+    none of them is among the smallest fifth of all purchases with a promotion,
+    which chance alone gives once in a hundred rules; it is taken to be a round
+    number, a multiple of 5, 50, 500 and so on.  If nearly all save the same share, that is the discount,
+    and the fewest pieces bought are its condition.  Orders that save nothing
+    are left out.  The range is the narrowest that covers all products.
+    """
+    lines = order_lines.where(F.col(keys[0]).isNotNull())
     uses = lines.groupBy(*keys, "order_id").agg(
-        F.sum("split_original_amount").alias("base"), F.sum(reduce_col).alias("cut"),
-        F.sum("sku_num").alias("qty"))
-    spread = lines.groupBy(*keys).agg(
-        F.count_distinct("sku_id").alias("sku_count"),
-        F.count_distinct("tm_id").alias("brand_count"),
-        F.count_distinct("category3_id").alias("category_count"))
-    return uses, spread
-
-
-def _describe(used: tuple[DataFrame, DataFrame], keys: list[str],
-              codes: tuple[str, str, str]) -> DataFrame:
-    uses, spread = used
-    spend_save, discount, flat = codes
-    share = F.when(F.col("base") > 0, F.round(F.col("cut") / F.col("base"), 2))
-    per = uses.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("use_count"),
-        F.min("base").alias("min_base"), F.min("cut").alias("min_cut"),
-        F.max("cut").alias("max_cut"), F.min(share).alias("min_share"),
-        F.max(share).alias("max_share"), F.min("qty").alias("min_qty")).join(spread, keys, "left")
-    kind = (F.when(F.col("min_cut") == F.col("max_cut"), F.lit(flat))
-             .when(F.col("min_share") == F.col("max_share"), F.lit(discount))
-             .otherwise(F.lit(spend_save)))
-    rule = (F.when(kind == flat, F.format_string("save %s", F.col("max_cut")))
-             .when(kind == discount, F.format_string(
-                 "buy %d, %s%% off", F.col("min_qty"), (F.col("max_share") * 100).cast("decimal(10,0)")))
-             .otherwise(F.format_string("spend %s, save up to %s", F.col("min_base"), F.col("max_cut"))))
-    scope = (F.when(F.col("sku_count") == 1, F.lit(RANGE_SKU))
-              .when(F.col("brand_count") == 1, F.lit(RANGE_BRAND))
-              .when(F.col("category_count") == 1, F.lit(RANGE_CATEGORY)))
-    return per.select(*keys, kind.alias("type_code"), rule.alias("rule_text"),
-                      scope.alias("range_code"), "use_count",
-                      F.col("min_base").cast("decimal(18,2)").alias("min_order_amount"),
-                      F.col("max_cut").cast("decimal(18,2)").alias("max_benefit_amount"))
+        F.sum("split_original_amount").alias("base"), F.sum(reduced).alias("cut"),
+        F.sum("sku_num").alias("pieces")).where("cut > 0 and base > 0")
+    # Savings are split over lines, which moves them by a cent or two.
+    uses = uses.withColumns({"saving": F.round("cut", 1), "share": F.round(F.col("cut") / F.col("base"), 2)})
+    saving, share = (uses.groupBy(*keys, c).agg(
+        F.count(F.lit(1)).alias("n"), F.min("base").alias("least"), F.min("pieces").alias("pieces"))
+        .groupBy(*keys).agg(F.sum("n").alias(f"{c}_uses"),
+                            F.max(F.struct("n", c, "least", "pieces")).alias(f"by_{c}"))
+        for c in ("saving", "share"))
+    products = lines.select(*keys, "sku_id").distinct().join(
+        sku_dim.select("sku_id", "tm_id", "category3_id"), "sku_id", "left").groupBy(*keys).agg(
+        F.count_distinct("sku_id").alias("skus"), F.count_distinct("tm_id").alias("brands"),
+        F.count_distinct("category3_id").alias("categories"))
+    enough = F.col("saving_uses") >= MIN_USES
+    fixed = enough & (F.col("by_saving.n") >= AGREEING * F.col("saving_uses"))
+    part = enough & ~fixed & (F.col("by_share.n") >= AGREEING * F.col("share_uses"))
+    step = F.pow(F.lit(10.0), F.floor(F.log10("by_saving.least"))) / 2
+    small = uses.agg(F.percentile_approx("base", 0.2)).scalar()
+    spend = F.when(fixed & (F.col("by_saving.least") > small),
+                   F.floor(F.col("by_saving.least") / step) * step)
+    return products.join(saving, keys, "left").join(share, keys, "left").select(
+        *keys, F.coalesce("saving_uses", F.lit(0).cast("bigint")).alias("use_count"),
+        spend.cast("decimal(16,2)").alias("condition_amount"),
+        F.when(part, F.col("by_share.pieces")).alias("condition_num"),
+        F.when(fixed, F.col("by_saving.saving")).cast("decimal(16,2)").alias("benefit_amount"),
+        F.when(part, F.col("by_share.share")).cast("decimal(16,2)").alias("benefit_share"),
+        F.when(F.col("skus") == 1, RANGE_SKU).when(F.col("brands") == 1, RANGE_BRAND)
+         .when(F.col("categories") == 1, RANGE_CATEGORY).alias("range_code"))
+
+
+def _described(rules: DataFrame, type_code: F.Column, group: str) -> DataFrame:
+    percent = (F.col("benefit_share") * 100).cast("int")
+    text = (F.when(F.col("condition_amount").isNotNull(), F.format_string(
+                "spend %s, save %s", "condition_amount", "benefit_amount"))
+             .when(F.col("benefit_amount").isNotNull(), F.format_string("save %s", "benefit_amount"))
+             .when(F.col("condition_num") > 1, F.format_string(
+                 "buy %d, %d%% off", "condition_num", percent))
+             .when(F.col("benefit_share").isNotNull(), F.format_string("%d%% off", percent))
+             .otherwise(F.lit(UNDETERMINED)))
+    return decode(rules.withColumns({"type_code": type_code, "rule_text": text}), {
+        "type_name": ("type_code", group), "range_name": ("range_code", "usage_range")})
 
 
 def coupon_dimension(order_lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """One row per coupon: decoded type, usage range and rule text."""
-    uses = _uses(order_lines, sku_dim, ["coupon_id"], "split_coupon_amount")
-    return _describe(uses, ["coupon_id"], (COUPON_SPEND_SAVE, COUPON_DISCOUNT, COUPON_CASH))
+    """One row per coupon: type and usage range with labels, and its rule."""
+    rules = fit_rules(order_lines, sku_dim, ["coupon_id"], "split_coupon_amount")
+    kind = (F.when(F.col("condition_amount").isNotNull(), COUPON_SPEND_SAVE)
+             .when(F.col("benefit_amount").isNotNull(), COUPON_CASH)
+             .when(F.col("benefit_share").isNotNull(), COUPON_DISCOUNT))
+    return _described(rules, kind, "coupon_type")
 
 
 def activity_dimension(order_lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """One row per promotion rule: decoded activity type and rule text."""
-    uses = _uses(order_lines, sku_dim, ["activity_id", "activity_rule_id"], "split_activity_amount")
-    return _describe(uses, ["activity_id", "activity_rule_id"],
-                     (ACTIVITY_SPEND_SAVE, ACTIVITY_DISCOUNT, ACTIVITY_FLAT))
+    """One row per promotion rule: activity type with its label, and the rule."""
+    rules = fit_rules(order_lines, sku_dim, ["activity_id", "activity_rule_id"], "split_activity_amount")
+    kind = (F.when(F.col("benefit_amount").isNotNull(), ACTIVITY_SPEND_SAVE)
+             .when(F.col("condition_num") > 1, ACTIVITY_DISCOUNT)
+             .when(F.col("benefit_share").isNotNull(), ACTIVITY_FLAT))
+    return _described(rules, kind, "activity_type")
 
 
 def promo_slot_dimension(app_log: DataFrame, d: _dt.date) -> DataFrame:

@@ -105,7 +105,8 @@ LOGISTICS_LAYERS = [
                 ("transport_stats", "day"), ("city_logistics_stats", "day"),
                 ("org_logistics_stats", "day"), ("shift_stats", "day"), ("line_stats", "day"),
                 ("driver_stats", "day"), ("truck_type_stats", "day"), ("express_stats", "day"),
-                ("express_by_area", "day"), ("lane_transit_times", "day")]),
+                ("express_by_area", "day"), ("lane_transit_times", "day"),
+                ("waybill_status_report", "day")]),
 ]
 
 _EVENT_PARTITIONS = {"waybill_milestones": ["milestone", "dt"], "hub_events": ["event", "dt"]}

@@ -453,6 +453,10 @@ class Warehouse:
         return lr.express_by_area(self.org_pickups_daily, self.org_deliveries_daily,
                                   self.org_sorts_daily, self.raw.geo_area, self.d)
 
+    @cached_property
+    def waybill_status_report(self) -> DataFrame:
+        return lr.waybill_status_report(self.latest_waybills, self.d)
+
     @cached_property
     def lane_transit_times(self) -> DataFrame:
         return lr.lane_transit_times(self.live_waybill_rows, self.province_dimension, self.d)

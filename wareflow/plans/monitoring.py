@@ -40,9 +40,9 @@ def _rate(num, den, scale: int = 4, precision: int = 10) -> F.Column:
     return round_half_up(ratio(num, den), scale, precision)
 
 
-def item_daily_monitor(visits: DataFrame, favorites: DataFrame, cart_adds: DataFrame,
-                       paid_lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
-    """Per day and visited SKU: traffic, favourites, carts, payments and rates."""
+def item_day_sums(visits: DataFrame, favorites: DataFrame, cart_adds: DataFrame,
+                  paid_lines: DataFrame, sku_dim: DataFrame) -> DataFrame:
+    """Per day and visited SKU: traffic, favourites, carts and payments, as sums."""
     v = visits.groupBy("dt", "sku_id").agg(
         F.count_distinct("device_id").alias("uv"), F.count(F.lit(1)).alias("pv"),
         F.sum("during_time").alias("stay_ms"), F.count_if("is_bounce").alias("bounces"))
@@ -61,16 +61,21 @@ def item_daily_monitor(visits: DataFrame, favorites: DataFrame, cart_adds: DataF
              .join(pay, ["dt", "sku_id"], "left")
              .join(sku_dim.select("sku_id", F.col("tm_id").alias("shop_id")), "sku_id", "left"))
     z = F.lit(0).cast("bigint")
-    rows = rows.select(
-        "dt", "sku_id", "shop_id", "uv", "pv", trunc_long(ratio("stay_ms", F.lit(1000))).alias("stay_seconds"),
-        _rate("bounces", "pv").alias("bounce_rate"),
+    return rows.select(
+        "dt", "sku_id", "shop_id", "uv", "pv", "stay_ms", "bounces",
         F.coalesce("fav_count", z).alias("fav_count"), F.coalesce("cart_num", z).alias("cart_num"),
         F.coalesce("pay_num", z).alias("pay_num"),
         F.coalesce("pay_amount", F.lit(0).cast("decimal(18,2)")).alias("pay_amount"),
         F.coalesce("buyer_count", z).alias("buyer_count"),
         F.coalesce("new_buyer_count", z).alias("new_buyer_count"))
-    return rows.select(
-        "*", _rate("fav_count", "uv").alias("fav_rate"), _rate("cart_num", "uv").alias("cart_rate"),
+
+
+def item_daily_monitor(sums: DataFrame) -> DataFrame:
+    """Per day and visited SKU: traffic, favourites, carts, payments and rates."""
+    return sums.select(
+        "dt", "sku_id", "shop_id", "uv", "pv", trunc_long(ratio("stay_ms", F.lit(1000))).alias("stay_seconds"),
+        _rate("bounces", "pv").alias("bounce_rate"), "fav_count", "cart_num", "pay_num", "pay_amount",
+        "buyer_count", "new_buyer_count", _rate("fav_count", "uv").alias("fav_rate"), _rate("cart_num", "uv").alias("cart_rate"),
         _rate("buyer_count", "uv").alias("buyer_rate"),
         round_half_up(ratio("pay_amount", "pay_num"), 2).alias("unit_price"))
 
@@ -85,17 +90,17 @@ def shop_daily_monitor(items: DataFrame) -> DataFrame:
                       _rate("buyer_count", "uv").alias("buyer_rate"))
 
 
-def item_band_board(items: DataFrame, sku_dim: DataFrame, d: _dt.date, days: int = 30) -> DataFrame:
+def item_band_board(sums: DataFrame, sku_dim: DataFrame, d: _dt.date, days: int = 30) -> DataFrame:
     """Per shop, category path and price / units / amount band over W(days).
 
     Each SKU's daily rows are summed over the window, banded, and the bands
     aggregated: items, visitors, views, units, amount, pay rate, amount per
     visitor, unit price and visitor-weighted bounce, favourite, cart rates.
     """
-    per_item = items.where(in_window("dt", d, days)).groupBy("sku_id", "shop_id").agg(
+    per_item = sums.where(in_window("dt", d, days)).groupBy("sku_id", "shop_id").agg(
         F.sum("uv").alias("uv"), F.sum("pv").alias("pv"), F.sum("pay_num").alias("units"),
         F.sum("pay_amount").alias("amount"), F.sum("buyer_count").alias("buyers"),
-        F.sum(F.col("bounce_rate") * F.col("uv")).alias("w_bounce"),
+        F.sum(ratio("bounces", "pv") * F.col("uv")).alias("w_bounce"),
         F.sum("fav_count").alias("favs"), F.sum("cart_num").alias("carts"))
     attrs = sku_dim.select("sku_id", "price", "category1_id", "category2_id", "category3_id")
     rows = per_item.join(attrs, "sku_id", "left").select(

@@ -192,10 +192,14 @@ class Warehouse:
     def sku_visits(self) -> DataFrame:
         return pm.sku_visits(self.log_page_views)
 
+    @cached_property
+    def item_day_sums(self) -> DataFrame:
+        return pm.item_day_sums(self.sku_visits, self.favorite_fact, self.cart_add_fact,
+                                self.paid_line_fact, self.sku_dimension)
+
     @cached_property
     def item_daily_monitor(self) -> DataFrame:
-        return pm.item_daily_monitor(self.sku_visits, self.favorite_fact, self.cart_add_fact,
-                                     self.paid_line_fact, self.sku_dimension)
+        return pm.item_daily_monitor(self.item_day_sums)
 
     @cached_property
     def shop_daily_monitor(self) -> DataFrame:
@@ -203,7 +207,7 @@ class Warehouse:
 
     @cached_property
     def item_band_board(self) -> DataFrame:
-        return pm.item_band_board(self.item_daily_monitor, self.sku_dimension, self.d)
+        return pm.item_band_board(self.item_day_sums, self.sku_dimension, self.d)
 
     @cached_property
     def product_efficiency(self) -> DataFrame:

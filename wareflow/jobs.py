@@ -270,7 +270,7 @@ def logistics_daily_run(spark: SparkSession, root: str,
 
 def report_history_merge(spark: SparkSession, root: str,
                          d: _dt.date = DEFAULT_DAY) -> DataFrame:
-    """A report's stored history after day d is merged in (and merged again)."""
+    """Nine reports stored for d - 1 and twice for d: rows per report and day."""
     return runs.report_history_merge(spark, root, d)
 
 

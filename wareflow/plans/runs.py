@@ -382,17 +382,31 @@ def logistics_daily_run(spark: SparkSession, root: str, d, out_dir: str | None =
     return run_layers(spark, root, d, LOGISTICS_LAYERS, LOGISTICS_TABLES, out_dir)
 
 
-def report_history_merge(spark: SparkSession, root: str, d, report: str = "channel_traffic_report",
-                         history_days: int = 2, out_dir: str | None = None) -> DataFrame:
-    """Store a report's rows for the days before d, then day d twice (a rerun).
+# Reports that together read every feed of the shop and the carrier.
+MERGED_REPORTS = ("channel_traffic_report", "new_and_active_users", "brand_order_report", "top_carted_skus",
+                  "top_favorited_skus", "order_to_pay_seconds", "waybill_stats", "transport_stats",
+                  "express_by_area")
+
+
+def report_history_merge(spark: SparkSession, root: str, d, reports: tuple[str, ...] = MERGED_REPORTS,
+                         history_days: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Store each report for the days before d, then for d, and once more for d.
 
     The stored history then holds every earlier day once and exactly one
     version of day d: the merge replaces the day instead of appending to it.
+    Returns the rows stored per ``report`` and ``dt``.
     """
     wh = Warehouse(spark, root, d)
-    path = out_dir or scratch_path(spark, f"report-{report}-{uuid.uuid4().hex}")
-    for back in range(history_days, -1, -1):
-        day = wh.d - _dt.timedelta(days=back)
-        sinks.write_report(getattr(wh.at(day), report), path, day)
-    sinks.write_report(getattr(wh, report), path, wh.d)
-    return spark.read.parquet(path)
+    out_dir = out_dir or scratch_path(spark, f"report-history-{uuid.uuid4().hex}")
+    counts = []
+    for report in reports:
+        path = os.path.join(out_dir, report)
+        for back in range(history_days, 0, -1):
+            day = wh.d - _dt.timedelta(days=back)
+            sinks.write_report(getattr(wh.at(day), report), path, day)
+        fresh = sinks.staged(getattr(wh, report), "fresh-report")
+        for _ in range(2):
+            sinks.write_report(fresh, path, wh.d)
+        counts.append(spark.read.parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(report).alias("report"), "dt", "row_count"))
+    return functools.reduce(DataFrame.union, counts)

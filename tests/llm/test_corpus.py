@@ -314,3 +314,42 @@ def test_main_text_keeps_articles_in_marked_elements():
     long_article = "<article><p>" + "Short, but whole. " * 4 + "</p>{}</article>{}"
     for page in (long_article.format(comments, ""), long_article.format("", comments)):
         assert main_text(f"<body>{page}</body>") == ("Short, but whole. " * 4).strip()
+
+
+def test_main_text_keeps_headings_and_article_boxes():
+    # Invented pages.
+    text = "<p>" + "Long, plain text. " * 9 + "</p>"
+    plain = ("Long, plain text. " * 9).strip()
+    assert main_text(f"<body><div><h1>Title</h1></div><div>{text}</div></body>") == f"Title\n\n{plain}"
+    for name in ("share-count-table", "search-results", "social shareOfMarket"):
+        kept = main_text(f"<article>{text}<div class='{name}'><p>42</p></div></article>")
+        assert (kept == f"{plain}\n\n42") == (name != "social shareOfMarket"), name
+    for name in ("ad", "social-share-buttons", "related-articles", "comment-list"):
+        assert main_text(f"<article>{text}<div class='{name}'><p>No</p></div></article>") == plain, name
+
+
+def test_every_part_of_long_words_and_rare_languages_are_learned(spark):
+    # Invented scripts: words without spaces that differ only behind their start.
+    rng = random.Random(12)
+    start = "x" * language.STEPS
+    rows = [(i, start + "".join(rng.choices("abc" if i % 2 else "def", k=200)), "odd" if i % 2 else "even")
+            for i in range(400)] + [(1000 + i, "zz yy xx " * 5, "rare") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, sample_docs=100, rounds=200).join(docs, "doc_id")
+    assert found.where("lang_pred != lang").count() <= 4
+
+
+def test_rows_that_share_an_id_stay_apart(spark):
+    # Invented texts; id 1 stands for two of them, and one row repeats.
+    rng = random.Random(13)
+    one, two, three = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(3))
+    rows = [(1, one), (1, two), (2, two + " end"), (3, three), (3, three)]
+    groups = similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3)]
+    docs = spark.createDataFrame([(*r, len(r[1]), "en", "web") for r in rows],
+                                 "doc_id long, text string, n_chars long, lang string, source string")
+    mixed = corpus_pipeline.weighted_sources(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in mixed.collect()) == sorted(rows)
+    known = corpus_pipeline.known_language(spark, docs.unionByName(docs.limit(1).selectExpr(
+        "1L doc_id", "'12 34' text", "5L n_chars", "'en' lang", "'web' source")), "")
+    assert sorted((r.doc_id, r.text) for r in known.collect()) == sorted(rows)

@@ -137,8 +137,7 @@ class LanguageNetwork:
         holds a letter."""
         out = np.zeros((len(words), len(self.languages) + 1), dtype=np.float32)
         out[:, -1] = [any(map(str.isalpha, w.decode("utf-8", "replace"))) for w in words]
-        parts = [(i, w[at:at + STEPS]) for i, w in enumerate(words)
-                 for at in range(0, len(w), STEPS)]
+        parts = [(i, part) for i, w in enumerate(words) for part in word_parts(w)]
         parts.sort(key=lambda part: len(part[1]))
         for at in range(0, len(parts), 4096):
             owner, own = zip(*parts[at:at + 4096], strict=True)
@@ -147,32 +146,41 @@ class LanguageNetwork:
         return out
 
 
-def train_network(docs: DataFrame, sample_docs: int = 4000, sample_words: int = 60_000,
+def word_parts(word: bytes) -> list[bytes]:
+    """A word as the network reads it: in runs of ``STEPS`` bytes."""
+    return [word[at:at + STEPS] for at in range(0, len(word), STEPS)]
+
+
+def train_network(docs: DataFrame, sample_docs: int = 1000, sample_words: int = 60_000,
                   rounds: int = 700) -> LanguageNetwork:
     """Fits the network on words of labelled documents.
 
-    About ``sample_docs`` documents are drawn by a hash of their id, and at most
-    ``sample_words`` of their distinct words and languages are learned from.
+    About ``sample_docs`` documents of each language are drawn by a hash of their
+    id, so rare languages are learned as well, and at most ``sample_words`` of
+    their distinct words, long ones in parts, are learned from.
     """
     labelled = docs.where("lang is not null and text is not null")
-    share = sample_docs / max(1, labelled.select("doc_id").count())
+    shares = labelled.groupBy("lang").agg((F.lit(float(sample_docs)) / F.count("*")).alias("share"))
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words, names = split_words(part.column("text")), part.column("lang").to_pylist()
             first, _ = distinct(words)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([words.text(i) for i in first], pa.binary()),
-                 pa.array([names[words.row[i]] for i in first], pa.string())], ["word", "lang"])
-
-    drawn = labelled.where(unit_hash("doc_id", seed=3) < share).select("lang", "text")
+            pieces = [(piece, names[words.row[i]]) for i in first for piece in word_parts(words.text(i))]
+            for at in range(0, len(pieces), 1 << 16):
+                piece, lang = zip(*pieces[at:at + (1 << 16)], strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(piece, pa.binary()), pa.array(lang, pa.string())],
+                                                 ["word", "lang"])
+
+    drawn = labelled.select("doc_id", "lang", "text").join(shares, "lang").where(
+        unit_hash("doc_id", seed=3) < F.col("share")).select("lang", "text")
     rows = drawn.mapInArrow(vocabulary, "word binary, lang string").distinct().orderBy(
         F.xxhash64("word", "lang"), "word", "lang").limit(sample_words).collect()
     languages = sorted({row.lang for row in rows})
     network = LanguageNetwork(languages)
     if len(languages) > 1:
         place = {name: i for i, name in enumerate(languages)}
-        network.train([bytes(row.word)[:STEPS] for row in rows],
+        network.train([bytes(row.word) for row in rows],
                       np.array([place[row.lang] for row in rows]), rounds)
     return network
 

@@ -29,6 +29,11 @@ FURNITURE = frozenset(
     "newsletter notice notices pager pagination popup promo promotion recommended related reply "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+# Words that say nothing about what a box holds.
+PLAIN = frozenset("area articles bar block body bottom box button buttons card container content form group "
+                  "icons inner item items left link links list module panel posts right row section stories "
+                  "text title top wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 PAGE_TOP = frozenset("header masthead topbar".split())
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
@@ -66,8 +71,11 @@ def is_furniture(tag: str, attributes: str, content: bool) -> bool:
         return False
     if UNSEEN.search(attributes):
         return True
-    words = names(attributes)
-    return not words.isdisjoint(FURNITURE) or (not content and not words.isdisjoint(PAGE_TOP))
+    if content:  # in an article only a name that says nothing else marks furniture
+        return any(words <= FURNITURE | PLAIN and words & FURNITURE for words in (
+            {part.lower() for part in PARTS.findall(name)}
+            for found in NAMES.findall(attributes) for name in " ".join(found).split()))
+    return not names(attributes).isdisjoint(FURNITURE | PAGE_TOP)
 
 
 def read_tree(page: str, spared: set[int] | None = None) -> tuple[
@@ -201,7 +209,8 @@ def main_text(page: str) -> str:
     to three for its length; containers further up get half, a third and so on
     of that.  A container's points count less the more of its text is links.
     The best one is kept, widened to the article element around it, together
-    with siblings that score at least a fifth of it or are plain text.  Only
+    with siblings that score at least a fifth of it, are plain text or hold only
+    headings.  Only
     page furniture is left out of it, and only what holds no content.
     """
     nodes, blocks = read_tree(page, holding_content(page))
@@ -222,10 +231,15 @@ def main_text(page: str) -> str:
     while around.parent and around.tag not in ("article", "main"):
         around = around.parent
     best = around if around.parent else best
+    def only_headings(node: Node) -> bool:
+        return node.first < node.last and all(
+            blocks[i][1].tag in HEADINGS for i in range(node.first, node.last))
+
     floor = best.score * (1 - density(best)) / 5
     chosen = {best} | {n for n in nodes if best.parent and n.parent is best.parent
                        and density(n) < 0.25 and (
-                           n.tag in TEXT_BLOCKS or n.score * (1 - density(n)) >= floor)}
+                           n.tag in TEXT_BLOCKS or only_headings(n)
+                           or n.score * (1 - density(n)) >= floor)}
     kept = {i for n in chosen for i in range(n.first, n.last)}
     return "\n\n".join(blocks[i][0] for i in sorted(kept))
 

@@ -248,9 +248,11 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
             sets = shingle_sets(part.column("text"), length)
             grams = pa.ListArray.from_arrays(pa.array(sets.bounds.astype(np.int32)),
                                              pa.array(sets.grams.view(np.int64)))
+            # An id that repeats may have brought another row's text.
+            own = sets.key.view(np.int64) == part.column("key").to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(n) for n in ("key", "cluster", "blocks", "block")), grams],
-                ["key", "cluster", "blocks", "block", "grams"])
+                ["key", "cluster", "blocks", "block", "grams"]).filter(pa.array(own))
 
     sets = docs.select("doc_id", "text").join(chosen, "doc_id").select(
         "text", "key", "cluster", "blocks", "block").mapInArrow(

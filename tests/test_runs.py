@@ -78,7 +78,8 @@ def test_state_snapshots_applied_day_by_day_equal_a_full_build(spark, name):
 
 def _stored_equals_full_build(spark, raw, out, tables):
     until = {t: raw.table(t).where("dt <= DATE'2025-07-01'")
-             for t in ("order_detail", "order_info", "payment_info", "cart_info", "favor_info")}
+             for t in ("order_detail", "order_info", "payment_info", "cart_info", "favor_info", "app_log")
+             if t != "app_log" or "log_page_views" in dict(sum((rows for _, rows in tables), []))}
     full = Warehouse(spark, RawTables(spark, raw.root, until), "2025-07-01")
     for layer, rows in tables:
         for name, mode in rows:
@@ -91,7 +92,8 @@ def _stored_equals_full_build(spark, raw, out, tables):
 def test_loads_by_changed_keys_equal_a_full_build(spark):
     """Days loaded one after the other, one skipped, and one loaded again after corrections."""
     modes = ("keys", "follow", "totals")
-    layers = [(layer, [(n, mode) for n, mode in rows if mode in modes]) for layer, rows in runs.RETAIL_LAYERS]
+    layers = [(layer, [(n, mode) for n, mode in rows if mode in modes and n != "user_logins_to_date"])
+              for layer, rows in runs.RETAIL_LAYERS]
     layers = [(layer, rows) for layer, rows in layers if rows]
     raw = RawTables(spark, data_root("sf0.001"))
     out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "shop")
@@ -115,6 +117,40 @@ def test_loads_by_changed_keys_equal_a_full_build(spark):
     _stored_equals_full_build(spark, fixed, out, layers)
 
 
+def test_logins_carried_from_day_to_day_equal_a_full_build(spark):
+    names = ("log_page_views", "registration_fact", "login_fact", "session_summary_daily", "user_logins_to_date")
+    layers = [(layer, [r for r in rows if r[0] in names]) for layer, rows in runs.RETAIL_LAYERS]
+    layers = [(layer, rows) for layer, rows in layers if rows]
+    raw = RawTables(spark, data_root("sf0.001"))
+    out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "shop")
+    for day in ("2025-06-28", "2025-06-30", "2025-07-01", "2025-07-01"):
+        runs.run_layers(spark, raw, day, layers, (), out)
+    _stored_equals_full_build(spark, raw, out, layers)
+
+
+def test_carrier_facts_loaded_by_changed_keys_equal_a_full_build(spark):
+    names = ("waybill_milestones", "trip_fact", "milestone_days")
+    layers = [(layer, [r for r in rows if r[0] in names]) for layer, rows in runs.LOGISTICS_LAYERS]
+    layers = [(layer, rows) for layer, rows in layers if rows]
+    raw = RawTables(spark, data_root("sf0.001"))
+    # Corrections made up for this test; some rows are gone and some have no key.
+    fixed = RawTables(spark, raw.root, {
+        "waybill": raw.waybill.where("waybill_id % 50 != 3").withColumn(
+            "amount", F.expr("if(waybill_id % 40 = 0, amount + 1, amount)")).withColumn(
+            "waybill_id", F.expr("if(waybill_id % 70 = 1, null, waybill_id)")),
+        "transport_task": raw.transport_task.withColumn(
+            "actual_end_time", F.expr("if(task_id % 9 = 0, actual_end_time + 86400000, actual_end_time)"))})
+    out = os.path.join(tempfile.mkdtemp(prefix="wareflow-run-"), "carrier")
+    for day, rows in (("2025-06-20", raw), ("2025-07-01", raw), ("2025-07-01", fixed)):
+        runs.run_layers(spark, rows, day, layers, (), out)
+        full = Warehouse(spark, rows, day)
+        for layer, tables in layers:
+            for name, _ in tables:
+                wanted = getattr(full, name)
+                stored = spark.read.parquet(os.path.join(out, layer, name)).select(*wanted.columns)
+                assert spark_rows(stored) == spark_rows(wanted), (day, name)
+
+
 def test_visitors_merged_from_daily_bitmaps_are_counted_exactly(spark):
     names = ("log_page_views", "session_summary_daily", "device_numbers", "channel_traffic_days",
              "channel_visitor_days", "channel_traffic_report")

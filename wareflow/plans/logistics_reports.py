@@ -110,11 +110,18 @@ def org_truck_trips_daily(trips: DataFrame, org_dim: DataFrame) -> DataFrame:
         "trans_finish_distance", "trans_finish_dur_sec")
 
 
-def dispatches_daily(milestones: DataFrame) -> DataFrame:
+def milestone_days(milestones: DataFrame) -> DataFrame:
+    """Per milestone and date: waybills that reached it and their amount (once each).
+
+    A waybill reaches a milestone on one date, so sums over dates count it once."""
+    rows = once_per_waybill(milestones, ["milestone", "dt"])
+    return rows.groupBy("milestone", "dt").agg(F.count(F.lit(1)).alias("order_count"),
+                                               _sum18("amount").alias("order_amount"))
+
+
+def dispatches_daily(days: DataFrame) -> DataFrame:
     """Per dispatch date: waybills dispatched and their amount (once each)."""
-    rows = once_per_waybill(_milestone(milestones, "dispatched"), ["dt"])
-    return rows.groupBy("dt").agg(F.count(F.lit(1)).alias("order_count"),
-                                  _sum18("amount").alias("order_amount"))
+    return _milestone(days, "dispatched").select("dt", "order_count", "order_amount")
 
 
 # --------------------------------------------------------------------------
@@ -211,29 +218,22 @@ def cargo_type_stats(cargo_daily: DataFrame, d: _dt.date) -> DataFrame:
     ).select(F.lit(d).alias("dt"), "recent_days", "cargo_type", "order_count", "order_amount")
 
 
-def pickup_dispatch_stats(milestones: DataFrame, d: _dt.date) -> DataFrame:
+def pickup_dispatch_stats(days: DataFrame, d: _dt.date) -> DataFrame:
     """Per 1/7/30 days: waybills picked up and dispatched, with amounts."""
-    rows = once_per_waybill(
-        milestones.where(F.col("milestone").isin("picked_up", "dispatched")
-                         & in_window("dt", d, max(WINDOWS))), ["milestone", "dt"])
+    rows = days.where(F.col("milestone").isin("picked_up", "dispatched") & in_window("dt", d, max(WINDOWS)))
     aggs = []
     for n in WINDOWS:
         inside = in_window("dt", d, n)
         for m, prefix in (("picked_up", "receive"), ("dispatched", "dispatch")):
             hit = inside & (F.col("milestone") == m)
-            aggs += [F.count_if(hit).alias(f"{prefix}_order_count_{n}"),
-                     _sum18(F.when(hit, F.col("amount"))).alias(f"{prefix}_order_amount_{n}")]
+            aggs += [F.coalesce(F.sum(F.when(hit, F.col("order_count"))), F.lit(0)).alias(
+                         f"{prefix}_order_count_{n}"),
+                     _sum18(F.when(hit, F.col("order_amount"))).alias(f"{prefix}_order_amount_{n}")]
     return _per_window_rows(rows.agg(*aggs), {
         "receive_order_count": "bigint", "receive_order_amount": "decimal(18,2)",
         "dispatch_order_count": "bigint", "dispatch_order_amount": "decimal(18,2)"}, d)
 
 
-def _to_date_totals(rows: DataFrame, d: _dt.date, count: str, amount: str) -> DataFrame:
-    one = rows.agg(F.count(F.lit(1)).alias(count), _sum18("amount").alias(amount))
-    return one.select(F.lit(d).alias("dt"), _zero(F.col(count)).alias(count),
-                      _zero(F.col(amount), "decimal(18,2)").alias(amount))
-
-
 def dispatches_to_date(dispatch_daily: DataFrame, d: _dt.date) -> DataFrame:
     """Waybills dispatched up to d and their amount."""
     one = dispatch_daily.where(F.col("dt") <= F.lit(d)).agg(
@@ -242,19 +242,16 @@ def dispatches_to_date(dispatch_daily: DataFrame, d: _dt.date) -> DataFrame:
                       _zero(F.col("order_amount"), "decimal(18,2)").alias("order_amount"))
 
 
-def transfers_to_date(milestones: DataFrame, d: _dt.date) -> DataFrame:
+def transfers_to_date(days: DataFrame, d: _dt.date) -> DataFrame:
     """Waybills whose line-haul transfer completed up to d, and their amount."""
-    rows = once_per_waybill(_milestone(milestones, "transferred")
-                            .where(F.col("dt") <= F.lit(d)), [])
-    return _to_date_totals(rows, d, "order_count", "order_amount")
+    return dispatches_to_date(_milestone(days, "transferred"), d)
 
 
-def in_transit_to_date(milestones: DataFrame, d: _dt.date) -> DataFrame:
+def in_transit_to_date(days: DataFrame, d: _dt.date) -> DataFrame:
     """Waybills dispatched but not yet transferred as of d, with amount."""
-    rows = once_per_waybill(milestones.where(F.col("milestone").isin("dispatched", "transferred")
-                                             & (F.col("dt") <= F.lit(d))), ["milestone"])
+    rows = days.where(F.col("milestone").isin("dispatched", "transferred") & (F.col("dt") <= F.lit(d)))
     sign = F.when(F.col("milestone") == "dispatched", 1).otherwise(-1)
-    one = rows.agg(F.sum(sign).alias("c"), _sum18(F.col("amount") * sign).alias("a"))
+    one = rows.agg(F.sum(F.col("order_count") * sign).alias("c"), _sum18(F.col("order_amount") * sign).alias("a"))
     return one.select(F.lit(d).alias("dt"), _zero(F.col("c")).alias("bounding_order_count"),
                       _zero(F.col("a"), "decimal(18,2)").alias("bounding_order_amount"))
 

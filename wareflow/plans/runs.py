@@ -29,6 +29,9 @@ from wareflow.sources.tables import LOGISTICS_TABLES, RETAIL_TABLES, RawTables
 #   event   the whole fact, partitioned by event date
 #   keys    as event, but only rows of keys with newly loaded source rows are
 #           built again, and only dates on which they differ are written
+#   prints  as keys, for feeds without load dates: a hash of each key's source
+#           rows, kept beside the fact, tells which keys have changed
+#   session as keys, for the sessions with newly loaded log lines
 #   follow  daily sums of a fact: built again for the dates on which it changed
 #   numbers numbers of all devices seen so far; new ones are added
 #   merged  a report merged from daily sums and bitmaps instead of facts
@@ -48,7 +51,7 @@ RETAIL_LAYERS = [
               ("order_line_fact", "keys"), ("paid_line_fact", "keys"),
               ("cart_add_fact", "keys"), ("favorite_fact", "keys"),
               ("open_cart_snapshot", "day"), ("order_flow_accumulating", "day"),
-              ("registration_fact", "event"), ("login_fact", "event"),
+              ("registration_fact", "event"), ("login_fact", "session"),
               ("conform_product_feeds", "event")]),
     ("summary", [("user_sku_orders_daily", "event"), ("user_orders_daily", "follow"),
                  ("user_cart_adds_daily", "follow"), ("user_payments_daily", "follow"),
@@ -58,7 +61,7 @@ RETAIL_LAYERS = [
                  ("channel_visitor_days", "follow"), ("visitor_page_daily", "follow"), ("search_term_report", "event"),
                  ("checkout_drop_off", "event"), ("user_sku_orders_trailing", "day"),
                  ("province_orders_trailing", "day"), ("user_orders_to_date", "totals"),
-                 ("user_logins_to_date", "day"), ("store_visit_detail", "event"),
+                 ("user_logins_to_date", "totals"), ("store_visit_detail", "event"),
                  ("item_daily_monitor", "event"), ("shop_daily_monitor", "event"),
                  ("product_efficiency", "event"), ("product_zones", "event"),
                  ("product_sales_ranking", "event"), ("recent_behaviour", "dated")]),
@@ -91,11 +94,12 @@ LOGISTICS_LAYERS = [
                    ("region_dimension", "full"), ("complex_dimension", "full"),
                    ("courier_dimension", "full"), ("shipper_dimension", "full"),
                    ("shipper_address_dimension", "full")]),
-    ("fact", [("waybill_cargo_fact", "event"), ("waybill_milestones", "event"),
-              ("waybill_lifecycle", "full"), ("trip_fact", "event"), ("hub_events", "event")]),
+    ("fact", [("waybill_cargo_fact", "prints"), ("waybill_milestones", "prints"),
+              ("waybill_lifecycle", "full"), ("trip_fact", "prints"), ("hub_events", "prints")]),
     ("summary", [("org_cargo_orders_daily", "event"), ("org_pickups_daily", "event"),
                  ("org_deliveries_daily", "event"), ("org_sorts_daily", "event"),
-                 ("org_truck_trips_daily", "event"), ("dispatches_daily", "event"),
+                 ("org_truck_trips_daily", "event"), ("milestone_days", "follow"),
+                 ("dispatches_daily", "event"),
                  ("org_cargo_orders_trailing", "day"), ("org_pickups_trailing", "day"),
                  ("org_deliveries_trailing", "day"), ("org_sorts_trailing", "day"),
                  ("shift_trips_trailing", "day")]),
@@ -157,12 +161,12 @@ def load_log_day(app_log: DataFrame, d: _dt.date, path: str,
     parsed, so a skipped day is made up for.  Lines already stored (identical text, whatever
     day they were loaded) are skipped, late lines land in their event date,
     and rerunning a load date changes nothing.  Invalid lines go to
-    ``<path>_quarantine`` by load date, and the event dates of valid ones to
-    ``<path>_changes``.
+    ``<path>_quarantine`` by load date, and the event dates and sessions of
+    valid ones to ``<path>_changes``.
     """
     day = loaded_between(app_log, after, d)
     views = sinks.staged(applog.page_views_with_key(day), "loaded-views")
-    views.select("dt").distinct().withColumn("run_dt", F.lit(d)).write.mode("append").partitionBy(
+    views.select("dt", "session_id").distinct().withColumn("run_dt", F.lit(d)).write.mode("append").partitionBy(
         "run_dt").parquet(path + "_changes")
     sinks.append_new_keys(views, path, "line_key", "dt")
     sinks.append_new_keys(applog.quarantine_with_key(day), path + "_quarantine", "line_key",
@@ -180,7 +184,12 @@ KEYED = {
 FOLLOWS = {"user_orders_daily": "order_line_fact", "user_coupon_uses_daily": "order_line_fact",
            "user_cart_adds_daily": "cart_add_fact", "user_payments_daily": "paid_line_fact",
            "session_summary_daily": "log_page_views", "visitor_page_daily": "log_page_views",
-           "channel_traffic_days": "log_page_views", "channel_visitor_days": "log_page_views"}
+           "channel_traffic_days": "log_page_views", "channel_visitor_days": "log_page_views",
+           "milestone_days": "waybill_milestones"}
+# Facts from feeds without load dates: the key, and the rows they are built from.
+PRINTED = {"waybill_cargo_fact": ("waybill_id", "live_waybill_rows"),
+           "waybill_milestones": ("waybill_id", "live_waybill_rows"),
+           "trip_fact": ("task_id", "transport_task"), "hub_events": ("bound_id", "hub_bound")}
 
 
 def load_changed_keys(wh: Warehouse, name: str, path: str, after: _dt.date | None = None) -> None:
@@ -196,11 +205,50 @@ def load_changed_keys(wh: Warehouse, name: str, path: str, after: _dt.date | Non
         loaded_between(rows, after, wh.d).select(key) for rows in until.values())).distinct()
     if after is not None:
         keys = sinks.staged(keys, "changed-keys")
-        until = {t: rows.join(keys, key, "left_semi") for t, rows in until.items()}
+        until = {t: sinks.of_keys(rows, keys, key) for t, rows in until.items()}
     only = RawTables(wh.spark, wh.raw.root, until)
     sinks.replace_keys(getattr(Warehouse(wh.spark, only, wh.d), name), keys, path, key, wh.d)
 
 
+def load_differing_keys(wh: Warehouse, name: str, path: str) -> None:
+    """Bring a stored fact up to a feed whose rows don't say when they were loaded.
+
+    The feed is read whole, but only a print of each key's rows is shuffled and
+    compared with the last run's.  Keys that are new, gone or corrected are built
+    again; the prints are stored last, so a run that stops finds the same keys.
+    """
+    key, source = PRINTED[name]
+    feed = wh.raw.table(source) if source in LOGISTICS_TABLES else getattr(wh, source)
+    bits = F.xxhash64(*feed.columns)
+    prints = sinks.staged(feed.groupBy(key).agg(
+        F.count("*").alias("rows"), F.sum(F.shiftright(bits, 32)).alias("high"),
+        F.sum(bits.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")), "row-prints")
+    earlier = None if sinks.read_history(wh.spark, path) is None else (
+        sinks.read_history(wh.spark, path + "_prints"))
+    both = prints if earlier is None else prints.unionByName(earlier.drop("feed"))
+    keys = sinks.staged(both.groupBy(*prints.columns).agg(F.count("*").alias("times")).where(
+        "times = 1").select(key).distinct(), "changed-keys")
+    feed = sinks.of_keys(feed, keys, key)
+    part = Warehouse(wh.spark, RawTables(wh.spark, wh.raw.root, {source: feed}), wh.d)
+    if source not in LOGISTICS_TABLES:
+        part.use_stored(source, feed)
+    sinks.replace_keys(getattr(part, name), keys, path, key, wh.d, _EVENT_PARTITIONS.get(name, ["dt"]))
+    sinks.write_partitioned(prints.withColumn("feed", F.lit(source)), path + "_prints", "feed")
+
+
+def load_touched_sessions(wh: Warehouse, path: str, log_path: str, after: _dt.date | None) -> None:
+    """Bring the stored logins up to the log lines loaded later than ``after``."""
+    views, changes = wh.log_page_views, None
+    if after is not None:
+        changes = changes_since(wh.spark, log_path, after)
+        if changes is None:
+            return
+    keys = sinks.staged((views if changes is None else changes).select("session_id").distinct(), "changed-sessions")
+    if after is not None:
+        views = sinks.of_keys(views, keys, "session_id")
+    sinks.replace_keys(rb.login_fact(views, wh.login_zone), keys, path, "session_id", wh.d)
+
+
 def changes_since(spark: SparkSession, fact_path: str, after: _dt.date) -> DataFrame | None:
     """Rows of a fact that differ from before, by runs later than ``after``."""
     changes = sinks.read_history(spark, fact_path + "_changes")
@@ -213,13 +261,13 @@ def follow_dates(wh: Warehouse, name: str, path: str, fact_path: str, after: _dt
         _write(getattr(wh, name), path, "event", name, wh.d)
         return
     changes = changes_since(wh.spark, fact_path, after)
-    dates = [] if changes is None else [r.dt for r in changes.select("dt").distinct().collect()]
+    dates = [] if changes is None else [tuple(r) for r in changes.select("dt").distinct().collect()]
     if dates:
         part = Warehouse(wh.spark, wh.raw, wh.d)
-        part.use_stored(FOLLOWS[name], getattr(wh, FOLLOWS[name]).where(F.col("dt").isin(dates)))
+        part.use_stored(FOLLOWS[name], getattr(wh, FOLLOWS[name]).where(sinks.within(dates, ["dt"])))
         if name == "channel_visitor_days":
             part.use_stored("device_numbers", wh.device_numbers)
-        sinks.replace_dates(getattr(part, name), path, dates)
+        sinks.replace_partitions(getattr(part, name), path, dates, ["dt"])
 
 
 def carry_totals(wh: Warehouse, path: str, fact_path: str, after: _dt.date | None) -> DataFrame:
@@ -242,6 +290,30 @@ def carry_totals(wh: Warehouse, path: str, fact_path: str, after: _dt.date | Non
     return carried.withColumn("dt", F.lit(wh.d)).select(*summed.columns).unionByName(summed)
 
 
+def carry_logins(wh: Warehouse, path: str, login_path: str, after: _dt.date | None) -> DataFrame:
+    """Login totals to date, as ``carry_totals``; a user whose registration date
+    differs from the stored one is counted anew as well."""
+    earlier = None if after is None else sinks.read_history(wh.spark, path)
+    if earlier is None:
+        return wh.user_logins_to_date
+    users, logins = wh.registration_fact.where(F.col("dt") <= F.lit(wh.d)), wh.login_fact
+    touched = logins.where((F.col("dt") > F.lit(after)) & (F.col("dt") <= F.lit(wh.d))).select("user_id")
+    changes = changes_since(wh.spark, login_path, after)
+    if changes is not None:
+        touched = touched.union(changes.select("user_id"))
+    same = users.select("user_id", F.col("dt").alias("login_date_first"))
+    kept = sinks.staged(earlier.where(F.col("dt") == F.lit(after)).join(
+        same, ["user_id", "login_date_first"], "left_semi").join(
+        touched.distinct(), "user_id", "left_anti"), "carried-logins")
+    rest = users.join(kept.select("user_id"), "user_id", "left_anti")
+    summed = rr.user_logins_to_date(rest, logins.join(rest.select("user_id"), "user_id", "left_semi"), wh.d)
+    return kept.withColumn("dt", F.lit(wh.d)).select(*summed.columns).unionByName(summed)
+
+
+TOTALS = {"user_orders_to_date": (carry_totals, "order_line_fact"),
+          "user_logins_to_date": (carry_logins, "login_fact")}
+
+
 def _previous_snapshot(spark: SparkSession, path: str, d: _dt.date):
     """(day, rows) of the latest stored snapshot before ``d``, or None."""
     stored = sinks.read_history(spark, path)
@@ -350,9 +422,13 @@ def run_layers(spark: SparkSession, root: str, d, layers, raw_tables, out_dir: s
                     load_changed_keys(wh, name, path, after)
                 elif mode == "follow":
                     follow_dates(wh, name, path, os.path.join(out_dir, "fact", FOLLOWS[name]), after)
+                elif mode == "prints":
+                    load_differing_keys(wh, name, path)
+                elif mode == "session":
+                    load_touched_sessions(wh, path, os.path.join(out_dir, "fact", "log_page_views"), after)
                 elif mode == "totals":
-                    totals = carry_totals(wh, path, os.path.join(out_dir, "fact", "order_line_fact"), after)
-                    sinks.write_report(totals, path, wh.d)
+                    carry, fact = TOTALS[name]
+                    sinks.write_report(carry(wh, path, os.path.join(out_dir, "fact", fact), after), path, wh.d)
                 elif mode == "numbers":
                     known = sinks.read_history(spark, path)
                     visitors.number_devices(wh.log_page_views, known).write.mode("append").parquet(path)

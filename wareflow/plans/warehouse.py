@@ -370,9 +370,13 @@ class Warehouse:
     def org_truck_trips_daily(self) -> DataFrame:
         return lr.org_truck_trips_daily(self.trip_fact, self.logistics_org_dimension)
 
+    @cached_property
+    def milestone_days(self) -> DataFrame:
+        return lr.milestone_days(self.waybill_milestones)
+
     @cached_property
     def dispatches_daily(self) -> DataFrame:
-        return lr.dispatches_daily(self.waybill_milestones)
+        return lr.dispatches_daily(self.milestone_days)
 
     @cached_property
     def org_cargo_orders_trailing(self) -> DataFrame:
@@ -404,7 +408,7 @@ class Warehouse:
 
     @cached_property
     def pickup_dispatch_stats(self) -> DataFrame:
-        return lr.pickup_dispatch_stats(self.waybill_milestones, self.d)
+        return lr.pickup_dispatch_stats(self.milestone_days, self.d)
 
     @cached_property
     def dispatches_to_date(self) -> DataFrame:
@@ -412,11 +416,11 @@ class Warehouse:
 
     @cached_property
     def transfers_to_date(self) -> DataFrame:
-        return lr.transfers_to_date(self.waybill_milestones, self.d)
+        return lr.transfers_to_date(self.milestone_days, self.d)
 
     @cached_property
     def in_transit_to_date(self) -> DataFrame:
-        return lr.in_transit_to_date(self.waybill_milestones, self.d)
+        return lr.in_transit_to_date(self.milestone_days, self.d)
 
     @cached_property
     def transport_stats(self) -> DataFrame:

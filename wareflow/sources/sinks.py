@@ -11,15 +11,18 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wareflow.session import scratch_path
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under the shared checkpoint folder and read back, so that
@@ -47,44 +50,68 @@ def write_partitioned(df: DataFrame, path: str, by: str | list[str] = "dt",
        .save(path))
 
 
-def replace_dates(df: DataFrame, path: str, dates: Sequence[_dt.date], by: str = "dt") -> None:
-    """Replace the partitions of ``dates`` by the rows of ``df``, which may have
-    been read from ``path`` itself.  A date without rows ends up empty."""
-    write_partitioned(df, path, by)
-    filled = {r[0] for r in df.select(by).distinct().collect()} if len(dates) > 1 else (
-        set(dates) if df.head(1) else set())
-    for date in set(dates) - filled:
-        df.limit(0).drop(by).write.mode("overwrite").parquet(os.path.join(path, f"{by}={date.isoformat()}"))
+def within(parts: Sequence[tuple], by: Sequence[str]) -> Column:
+    """Whether a row is in one of the partitions ``parts``, given by their values of
+    the columns ``by``.  Null is a value too."""
+    *lead, last = by
+    groups, found = defaultdict(list), F.lit(False)
+    for *head, value in parts:
+        groups[tuple(head)].append(value)
+    for head, values in groups.items():
+        inside = F.col(last).isin([v for v in values if v is not None])
+        inside = inside | F.col(last).isNull() if None in values else inside
+        for name, value in zip(lead, head, strict=True):
+            inside = inside & F.col(name).eqNullSafe(F.lit(value))
+        found = found | inside
+    return found
+
+
+def replace_partitions(df: DataFrame, path: str, parts: Sequence[tuple], by: Sequence[str]) -> None:
+    """Replace the partitions ``parts`` by the rows of ``df``, which may have been
+    read from ``path`` itself.  A partition without rows ends up empty."""
+    write_partitioned(df, path, list(by))
+    filled = {tuple(r) for r in df.select(*by).distinct().collect()} if len(parts) > 1 else (
+        set(parts) if df.head(1) else set())
+    for part in set(parts) - filled:
+        folders = [f"{name}={NULL_PARTITION if value is None else value}"
+                   for name, value in zip(by, part, strict=True)]
+        df.limit(0).drop(*by).write.mode("overwrite").parquet(os.path.join(path, *folders))
+
+
+def of_keys(rows: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose key is among ``keys`` (or not, by ``left_anti``).  Null is a key too."""
+    keys = keys.select(F.col(key).alias("_wanted"))
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("_wanted")), how)
 
 
 def write_snapshot(df: DataFrame, path: str, day: _dt.date, by: str = "dt") -> None:
     """Replace the snapshot partition of ``day`` (even when ``df`` is empty)."""
-    replace_dates(df.where(F.col(by) == F.lit(day)), path, [day], by)
+    replace_partitions(df.where(F.col(by) == F.lit(day)), path, [(day,)], [by])
 
 
 def replace_keys(fresh: DataFrame, keys: DataFrame, path: str, key: str, day: _dt.date,
-                 by: str = "dt") -> None:
+                 by: Sequence[str] = ("dt",)) -> None:
     """Replace the stored rows of ``keys`` by ``fresh``, all rows they have now.
 
-    Only the dates on which some row differs are written again.  The differing
-    rows, old and new, are first added to ``<path>_changes`` under ``run_dt``,
-    the day of the load; tables built from this one follow them.
+    Only the partitions in which some row differs are written again.  The
+    differing rows, old and new, are first added to ``<path>_changes`` under
+    ``run_dt``, the day of the load; tables built from this one follow them.
     """
     stored = read_history(fresh.sparkSession, path)
     if stored is None:
-        write_partitioned(fresh, path, by)
+        write_partitioned(fresh, path, list(by))
         return
     fresh = staged(fresh.select(*stored.columns), "fresh-rows")
-    old = stored.join(keys, key, "left_semi").select(*stored.columns)
+    old = of_keys(stored, keys, key)
     changes = staged(old.exceptAll(fresh).unionByName(fresh.exceptAll(old)), "changed-rows")
-    dates = [r[0] for r in changes.select(by).distinct().collect()]
-    if dates:
+    parts = [tuple(r) for r in changes.select(*by).distinct().collect()]
+    if parts:
         changes.withColumn("run_dt", F.lit(day)).write.mode("append").partitionBy("run_dt").parquet(
             path + "_changes")
-        inside = F.col(by).isin(dates)
-        kept = stored.where(inside).join(keys, key, "left_anti")
+        inside = within(parts, by)
+        kept = of_keys(stored.where(inside), keys, key, "left_anti")
         rows = staged(kept.unionByName(fresh.where(inside)), "dates-to-replace")
-        replace_dates(rows, path, dates, by)
+        replace_partitions(rows, path, parts, by)
 
 
 def read_history(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -95,7 +122,7 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType | None = N
     try:
         return reader.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 

@@ -73,6 +73,9 @@ def test_shards_are_even_and_hold_every_source(docs, empty, rows):
     for source in {r[3] for r in rows}:
         held = [mixture[source, shard] for shard in sizes]
         assert max(held) - min(held) <= 2
+    named = docs.withColumns({"shard": F.lit("clash"), "slot": F.lit("clash")})
+    again = sharding.interleaved_shards(named, shards=4).select(*sharding.interleaved_shards(docs).columns)
+    assert sorted(again.collect(), key=lambda r: r.doc_id) == sorted(out, key=lambda r: r.doc_id)
     assert sharding.interleaved_shards(empty).count() == 0
 
 

@@ -22,9 +22,9 @@ def interleaved_shards(docs: DataFrame, shards: int = 8, seed: int = 17) -> Data
     ``docs`` needs ``doc_id`` and ``source``; other columns are kept.  Null is
     a source like any other, equal rows are dealt one by one, and an empty
     table gives an empty result.  Adds ``shard`` and ``slot``, the gapless
-    position in the shard.
+    position in the shard, in place of columns so named.
     """
-    extra = [c for c in docs.columns if c not in ("doc_id", "source")]
+    extra = [c for c in docs.columns if c not in ("doc_id", "source", "shard", "slot")]
     rows = docs.select(
         F.struct("doc_id", "source", *extra).alias("_row"), "doc_id",
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),

@@ -172,7 +172,8 @@ def train_network(docs: DataFrame, sample_docs: int = 1000, sample_words: int =
                 yield pa.RecordBatch.from_arrays([pa.array(piece, pa.binary()), pa.array(lang, pa.string())],
                                                  ["word", "lang"])
 
-    drawn = labelled.select("doc_id", "lang", "text").join(shares, "lang").where(
+    # The network has an output for every language, so a row for each fits anywhere.
+    drawn = labelled.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(
         unit_hash("doc_id", seed=3) < F.col("share")).select("lang", "text")
     rows = drawn.mapInArrow(vocabulary, "word binary, lang string").distinct().orderBy(
         F.xxhash64("word", "lang"), "word", "lang").limit(sample_words).collect()

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from wareflow.llm import (
     similarity,
 )
 from wareflow.llm.pages import extract_main_text, main_text
+from wareflow.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string, row int"
 
@@ -241,6 +243,13 @@ def test_quality_measures_equal_brute_force(docs, empty, rows):
     assert perplexity.quality_rules(empty).count() == 0
 
 
+def test_every_use_of_a_repeated_run_counts():
+    runs = ["a b c d e", "x1 x2 x3 x4 x5 x6", "a b c d e", "y1 y2 y3 y4 y5", "a b c d e", "z"]
+    texts = [" ".join(runs), "a b c d e", " ".join(runs[:2] * 2)]
+    words = split_words(pa.array(texts))
+    assert perplexity.repeated_words(words, 3).tolist() == [15, 0, 22]
+
+
 def test_likelihood_counts_and_held_out_gain(spark, empty):
     # Invented texts in which a word mostly decides the next one.
     rng, rows = random.Random(8), [(1000, None), (1001, ""), (1002, "new words only")]

@@ -173,7 +173,8 @@ def repeated_words(words: Words, texts: int) -> np.ndarray:
     order = whole[np.argsort(runs[whole])]
     same = runs[order][1:] == runs[order][:-1]
     again = np.zeros(len(order), dtype=bool)
-    again[1:], again[:-1] = same, again[:-1] | same
+    again[1:] = same
+    again[:-1] |= same
     edges = np.zeros(len(words.hash) + 1, dtype=np.int64)
     edges[order[again]] += 1
     edges[order[again] + WINDOW] -= 1

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wareflow.llm.components import connected_components
@@ -20,21 +20,22 @@ Compare = Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]
 def connect(table: pa.Table, compare: Compare) -> pa.Table:
     """Links that connect the similar rows of every part of ``table``.
 
-    Each asking row is compared only with rows that nothing connects with it
-    yet.  ``compare`` takes the table and returns a function that says which of
+    Each asking row is compared only with rows that stay in the part and that
+    nothing connects with it yet.  ``compare`` takes the table and returns a function that says which of
     the rows (second argument) are similar to one row (first argument).
     """
-    keys, asks = table["key"].to_numpy(), table["asks"].to_numpy(zero_copy_only=False)
+    keys = table["key"].to_numpy()
+    asks, stays = (table[x].to_numpy(zero_copy_only=False) for x in ("asks", "stays"))
     order = np.lexsort((keys, table["part"].to_numpy(), table["group"].to_numpy()))
     place = np.stack([table["group"].to_numpy(), table["part"].to_numpy()], 1)[order]
     cuts = np.flatnonzero((place[1:] != place[:-1]).any(1)) + 1
     similar, left, right = compare(table), [], []
     for rows in np.split(order, cuts):
-        group = np.arange(len(rows))
+        group, at_home = np.arange(len(rows)), stays[rows]
         for i in np.flatnonzero(asks[rows]):
-            apart = np.flatnonzero(group != group[i])
+            apart = np.flatnonzero(at_home & (group != group[i]))
             if not len(apart):
-                break
+                continue
             near = apart[similar(rows[i], rows[apart])]
             if len(near):
                 _, first = np.unique(group[near], return_index=True)
@@ -74,7 +75,8 @@ def linked_in_groups(rows: DataFrame, weight: Column, compare: Compare) -> DataF
     heads = large.join(large.groupBy("group", "part").agg(F.min("key").alias("key")),
                        ["group", "part", "key"])
     visits = heads.withColumnRenamed("part", "home").withColumn("part", every).where("part != home")
-    both = dealt.unionByName(visits.select(*dealt.columns)).withColumn("asks", F.lit(True))
+    both = dealt.withColumn("stays", F.lit(True)).unionByName(
+        visits.select(*dealt.columns, F.lit(False).alias("stays"))).withColumn("asks", F.lit(True))
     links = stored(links_of(both), "links")
     if not large.head(1):
         return links
@@ -82,11 +84,11 @@ def linked_in_groups(rows: DataFrame, weight: Column, compare: Compare) -> DataF
     large = large.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
     largest = large.groupBy("group", "component").count().groupBy("group").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = large.join(largest, "group").where("component != largest")
-    asking = outside.withColumnRenamed("part", "home").withColumn("part", every)
-    stock = large.join(outside.select("group").distinct(), "group", "left_semi")
-    once = Window.partitionBy("group", "part", "key")
-    both = stock.withColumn("asks", F.lit(False)).unionByName(
-        asking.withColumn("asks", F.lit(True)).select(*large.columns, "asks"))
-    both = both.withColumn("asks", F.max("asks").over(once)).dropDuplicates(["group", "part", "key"])
-    return links.union(links_of(both.select(*columns, "part", "asks")))
+    asks = F.col("component") != F.col("largest")
+    stock = large.join(largest, "group").withColumns({"asks": asks, "stays": F.lit(True)})
+    outside = stock.where("asks")
+    asking = outside.withColumnRenamed("part", "home").withColumn("part", every).where(
+        "part != home").withColumn("stays", F.lit(False))
+    stock = stock.join(outside.select("group").distinct(), "group", "left_semi")
+    both = stock.unionByName(asking.select(*stock.columns))
+    return links.union(links_of(both.select(*columns, "part", "asks", "stays")))

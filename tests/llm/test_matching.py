@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from wareflow.llm import lexical, linking, minhash, negatives
+from wareflow.llm import lexical, linking, minhash, negatives, similarity
 
 
 def shingles(text: str | None, length: int = 5) -> set[tuple]:
@@ -49,6 +49,50 @@ def test_minhash_groups_equal_brute_force(spark, monkeypatch, task_weight):
         assert minhash.minhash_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(monkeypatch):
+    # Invented sets: variants of one set, and one that shares half of it.
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2 ** 63, 200, dtype=np.uint64)
+    rows = [np.append(base[k % 8:], rng.integers(0, 2 ** 63, 4, dtype=np.uint64)) for k in range(300)]
+    rows.append(np.append(base[:100], rng.integers(0, 2 ** 63, 100, dtype=np.uint64)))
+    bounds = np.cumsum([0, *map(len, rows)])
+    sets = similarity.Sets(np.concatenate(rows), bounds, np.zeros(len(rows), np.uint64))
+    table = pa.table({"group": np.zeros(301, int), "part": np.zeros(301, int), "key": np.arange(301),
+                      "asks": np.ones(301, bool), "stays": np.ones(301, bool), "size": sets.sizes(),
+                      "bits": list(similarity.parities(sets).view(np.int64)),
+                      "grams": [r.view(np.int64) for r in rows]})
+    compared, tree = [], similarity.PrefixTree
+    monkeypatch.setattr(similarity, "PrefixTree", lambda sets: compared.append(len(sets)) or tree(sets))
+    links = linking.connect(table, similarity.on_trees(85))
+    assert sorted({*links["a"].to_pylist(), *links["b"].to_pylist()}) == list(range(300))
+    assert links.num_rows == 299 and sum(compared) < 600
+
+
+@pytest.mark.parametrize("task_weight", [linking.TASK_WEIGHT, 1 << 12])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, task_weight):
+    # Invented texts: two families of near copies that share a passage.
+    rng = random.Random(9)
+    vocabulary, rows = [f"w{i}" for i in range(900)], []
+    shared = rng.choices(vocabulary, k=40)
+    for _ in range(2):
+        base = rng.choices(vocabulary, k=110) + shared
+        for edits in range(36):
+            words = list(base)
+            for place in rng.sample(range(150), edits // 6):
+                words[place] = rng.choice(vocabulary)
+            rows.append((len(rows), " ".join(words)))
+    sets, group = [shingles(text, 4) for _, text in rows], list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    monkeypatch.setattr(linking, "TASK_WEIGHT", task_weight)
+    found = similarity.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (doc, len(s), g) for (doc, _), s, g in zip(rows, sets, group, strict=True)]
+
+
 def test_estimates_are_corrected_for_chance():
     rng = np.random.default_rng(1)
     common = rng.integers(0, 2 ** 63, 6000, dtype=np.uint64)

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wareflow.llm.components import connected_components, label_documents
+from wareflow.llm.linking import linked_in_groups
 from wareflow.llm.shingles import BINS, PART, Sets, bin_of, shingle_sets
 from wareflow.llm.tables import stored
 from wareflow.llm.words import slices
 
-BLOCK_SETS = 256
+WORDS = 16  # 64-bit words of a set's parities
 SHARE = 20  # linked sets share one in so many of their n-grams early in the order
 
 
@@ -183,39 +184,60 @@ def candidate_clusters(docs: DataFrame, shared, length: int, percent: int) -> Da
         clusters.select("component", "component").distinct())
 
 
-def tree_join(table: pa.Table, percent: int) -> pa.Table:
-    """Links that connect the similar sets of a pair of blocks."""
-    grams = table["grams"].combine_chunks()
-    bounds = grams.offsets.to_numpy()
-    _, dense = np.unique(grams.flatten().to_numpy(), return_inverse=True)
-    # N-grams get numbers by how many of these sets hold them, the most common
-    # first, so that similar sets share long paths.
-    rank = np.empty(dense.max(initial=-1) + 1, dtype=np.int64)
-    rank[np.argsort(-np.bincount(dense), kind="stable")] = np.arange(len(rank))
-    bounds, numbers = bounds - bounds[0], rank[dense]
-    sets = [np.sort(numbers[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-    keys, block = table["key"].to_pylist(), table["block"].to_numpy()
-    left = np.flatnonzero(block == table["low"][0].as_py())
-    right = np.flatnonzero(block == table["high"][0].as_py())
-    links, leader = [], list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while leader[i] != i:
-            leader[i] = i = leader[leader[i]]
-        return i
-
-    if len(left) and len(right):
-        tree, present = PrefixTree([sets[i] for i in left]), np.zeros(len(rank), dtype=bool)
-        for i in right:
-            present[sets[i]] = True
-            for j in tree.similar(sets[i], present, percent):
-                one, other = root(i), root(left[j])
-                if one != other:
-                    leader[one] = other
-                    links.append((keys[i], keys[left[j]]))
-            present[sets[i]] = False
-    a, b = zip(*links, strict=True) if links else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def parities(sets: Sets) -> np.ndarray:
+    """For each set and each of 64 * ``WORDS`` bits, whether an odd number of
+    n-grams falls on the bit.  Sets differ in at least as many n-grams as bits."""
+    bits = np.zeros(len(sets.key) * WORDS, dtype=np.uint64)
+    row = np.repeat(np.arange(len(sets.key)), sets.sizes())
+    word = row * WORDS + ((sets.grams >> np.uint64(6)) % np.uint64(WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (sets.grams & np.uint64(63)))
+    return bits.reshape(-1, WORDS)
+
+
+def by_parities(percent: int):
+    """Finds rows that may be similar; none that is similar is missed."""
+    def compare(table: pa.Table):
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WORDS)
+        size = table["size"].to_numpy()
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            own, sizes = size[i], size[others]
+            out = 100 * np.minimum(own, sizes) >= percent * np.maximum(own, sizes)
+            near = others[out]
+            differ = np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64)
+            out[out] = differ * (100 + percent) <= (100 - percent) * (own + size[near])
+            return out
+        return similar
+    return compare
+
+
+def on_trees(percent: int):
+    """Compares whole sets on a prefix tree of those that may be similar."""
+    likely = by_parities(percent)
+
+    def compare(table: pa.Table):
+        grams = table["grams"].combine_chunks()
+        bounds = grams.offsets.to_numpy()
+        _, dense = np.unique(grams.flatten().to_numpy(), return_inverse=True)
+        # N-grams get numbers by how many of these sets hold them, the most common
+        # first, so that similar sets share long paths.
+        rank = np.empty(dense.max(initial=-1) + 1, dtype=np.int64)
+        rank[np.argsort(-np.bincount(dense), kind="stable")] = np.arange(len(rank))
+        bounds, numbers = bounds - bounds[0], rank[dense]
+        sets = [np.sort(numbers[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+        may_be, present = likely(table), np.zeros(len(rank), dtype=bool)
+
+        def similar(i: int, others: np.ndarray) -> np.ndarray:
+            out = may_be(i, others)
+            chosen = np.flatnonzero(out)
+            if len(chosen):
+                present[sets[i]] = True
+                found = PrefixTree([sets[j] for j in others[chosen]]).similar(sets[i], present, percent)
+                present[sets[i]] = out[chosen] = False
+                out[chosen[found]] = True
+            return out
+        return similar
+    return compare
 
 
 def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:
@@ -223,10 +245,10 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
 
     Two documents are linked when their sets of ``length``-word runs, lower
     case, have a Jaccard similarity of at least ``percent`` / 100.  Equal sets
-    are compared once.  Sets that may be linked form clusters; a cluster is
-    joined on prefix trees in pairs of blocks of about ``BLOCK_SETS`` sets, so
-    no task holds more, and each task returns only links that connect what it
-    had not connected yet.
+    are compared once.  Sets that share rare n-grams form clusters, which the
+    parities of their n-grams divide into likely copies; these are joined on
+    prefix trees.  Sets already connected are not compared again, so the work
+    grows with a group of near copies and not with its square.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  A text with
     fewer words than ``length`` is one run; a null text or one without words
@@ -239,28 +261,28 @@ def similar_documents(docs: DataFrame, length: int = 4, percent: int = 85) -> Da
     shared = spark.sparkContext.broadcast(common)
     clusters = stored(candidate_clusters(docs, shared, length, percent), "set-clusters")
     keys = described.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    members = F.count("*").over(Window.partitionBy("cluster"))
-    chosen = clusters.withColumn("blocks", F.ceil(members / BLOCK_SETS).cast("int")).join(
-        keys, "key").withColumn("block", F.pmod("key", "blocks").cast("int"))
+    chosen = clusters.withColumnRenamed("cluster", "group").join(keys, "key")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = shingle_sets(part.column("text"), length)
             grams = pa.ListArray.from_arrays(pa.array(sets.bounds.astype(np.int32)),
                                              pa.array(sets.grams.view(np.int64)))
+            bits = pa.ListArray.from_arrays(
+                pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * WORDS),
+                pa.array(parities(sets).ravel().view(np.int64)))
             # An id that repeats may have brought another row's text.
             own = sets.key.view(np.int64) == part.column("key").to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(n) for n in ("key", "cluster", "blocks", "block")), grams],
-                ["key", "cluster", "blocks", "block", "grams"]).filter(pa.array(own))
+                [part.column("group"), part.column("key"), pa.array(sets.sizes()), bits, grams],
+                ["group", "key", "size", "bits", "grams"]).filter(pa.array(own))
 
-    sets = docs.select("doc_id", "text").join(chosen, "doc_id").select(
-        "text", "key", "cluster", "blocks", "block").mapInArrow(
-        sets_of, "key long, cluster long, blocks int, block int, grams array<long>")
+    sets = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "key", "group").mapInArrow(
+        sets_of, "group long, key long, size long, bits array<long>, grams array<long>")
     sets = stored(sets.dropDuplicates(["key"]), "candidate-sets")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("key", "cluster", "block", "grams", F.least("block", "other").alias("low"),
-                         F.greatest("block", "other").alias("high"))
-    links = pairs.groupBy("cluster", "low", "high").applyInArrow(
-        lambda table: tree_join(table, percent), "a long, b long")
+    likely = connected_components(linked_in_groups(
+        sets.drop("grams"), F.lit(1 << 9), by_parities(percent)))
+    likely = likely.select(F.col("node").alias("key"), F.col("component").alias("group")).union(
+        likely.select("component", "component").distinct())
+    links = linked_in_groups(sets.drop("group").join(likely, "key"), F.col("size") + 64, on_trees(percent))
     return label_documents(described, connected_components(links))

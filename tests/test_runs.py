@@ -190,3 +190,38 @@ def test_retail_run_stores_product_traffic_and_launch_tables(spark):
         built = getattr(fresh, row.table_name)
         stored = runs._stored(spark, row.path, modes[row.table_name], fresh.d, row.table_name)
         assert spark_rows(stored.select(*built.columns)) == spark_rows(built), row.table_name
+
+
+def test_report_history_parses_the_log_once_for_all_days_and_reports(spark):
+    # Log lines and users made up for this test.
+    import datetime as dt
+    import json
+
+    def line(session, user, page, at):
+        return json.dumps({"common": {"mid": f"m{user}", "sid": session, "uid": str(user), "ch": "web"},
+                           "page": {"page_id": page, "during_time": 2000}, "ts": 1_751_241_600_000 + at})
+
+    day = 86_400_000  # the first view is of 2025-06-30 00:00 UTC
+    lines = [line("a", 1, "home", 0), line("a", 1, "search", 5000), line("b", 2, "home", 7000),
+             line("c", 1, "home", day), line("d", 3, "home", day + 9000)]
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        parsed.add(1)
+        return text
+
+    log = spark.createDataFrame([(text, dt.date(2025, 7, 1)) for text in lines], "line string, dt date")
+    log = log.withColumn("line", F.udf(count, "string").asNondeterministic()("line"))
+    users = spark.createDataFrame([(n, dt.datetime(2025, 6, 29 + n % 2, 12)) for n in (1, 2, 3)],
+                                  "user_id bigint, create_time timestamp")
+    raw = RawTables(spark, "", {"app_log": log, "user_info": users})
+    out = tempfile.mkdtemp(prefix="wareflow-history-")
+    reports = ("channel_traffic_report", "new_and_active_users")
+    runs.report_history_merge(spark, raw, "2025-07-01", reports, out_dir=out).collect()
+    assert parsed.value == len(lines)
+    for report in reports:
+        stored = spark.read.parquet(os.path.join(out, report))
+        for d in (dt.date(2025, 6, 30), dt.date(2025, 7, 1)):
+            wanted = getattr(Warehouse(spark, raw, d), report)
+            assert wanted.count() > 0
+            assert spark_rows(stored.where(F.col("dt") == F.lit(d)).select(*wanted.columns)) == spark_rows(wanted)

@@ -462,6 +462,11 @@ def logistics_daily_run(spark: SparkSession, root: str, d, out_dir: str | None =
 MERGED_REPORTS = ("channel_traffic_report", "new_and_active_users", "brand_order_report", "top_carted_skus",
                   "top_favorited_skus", "order_to_pay_seconds", "waybill_stats", "transport_stats",
                   "express_by_area")
+# Layers of these reports that are the same on every business day, lowest first.
+SHARED_LAYERS = {"channel_traffic_report": ("log_page_views", "session_summary_daily"),
+                 "new_and_active_users": ("log_page_views", "registration_fact", "login_fact"),
+                 "brand_order_report": ("user_sku_orders_daily",),
+                 "top_favorited_skus": ("sku_favorites_daily",)}
 
 
 def report_history_merge(spark: SparkSession, root: str, d, reports: tuple[str, ...] = MERGED_REPORTS,
@@ -470,19 +475,26 @@ def report_history_merge(spark: SparkSession, root: str, d, reports: tuple[str,
 
     The stored history then holds every earlier day once and exactly one
     version of day d: the merge replaces the day instead of appending to it.
+    Layers that don't depend on the day are built once for all days and reports,
+    so the log is parsed once, and each day of a report is built once.
     Returns the rows stored per ``report`` and ``dt``.
     """
     wh = Warehouse(spark, root, d)
+    days = [wh.at(wh.d - _dt.timedelta(days=back)) for back in range(history_days, 0, -1)] + [wh]
     out_dir = out_dir or scratch_path(spark, f"report-history-{uuid.uuid4().hex}")
-    counts = []
+    counts, shared = [], set()
     for report in reports:
+        for layer in SHARED_LAYERS.get(report, ()):
+            if layer not in shared:
+                rows = sinks.staged(getattr(wh, layer), "shared-layer")
+                for day in days:
+                    day.use_stored(layer, rows)
+                shared.add(layer)
         path = os.path.join(out_dir, report)
-        for back in range(history_days, 0, -1):
-            day = wh.d - _dt.timedelta(days=back)
-            sinks.write_report(getattr(wh.at(day), report), path, day)
-        fresh = sinks.staged(getattr(wh, report), "fresh-report")
-        for _ in range(2):
-            sinks.write_report(fresh, path, wh.d)
+        for day in days:
+            fresh = sinks.staged(getattr(day, report), "fresh-report")
+            for _ in range(2 if day is wh else 1):
+                sinks.write_report(fresh, path, day.d)
         counts.append(spark.read.parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(report).alias("report"), "dt", "row_count"))
     return functools.reduce(DataFrame.union, counts)

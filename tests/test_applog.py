@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from wareflow.plans import product_feeds
 from wareflow.sources import applog
 
 # Made-up log lines for the test.
@@ -37,3 +38,14 @@ def test_quarantine_keeps_invalid_lines_with_load_date(spark):
     log = _log(spark, [GOOD, TRUNCATED, FLOAT_TS, NO_SID, START])
     bad = {r.line for r in applog.quarantine(log).collect()}
     assert bad == {TRUNCATED, FLOAT_TS, NO_SID}
+
+
+def test_copies_are_searched_only_after_the_rows_are_dealt_out(spark):
+    # Otherwise the task that reads a large file holds all its rows in memory.
+    feed = spark.createDataFrame([("base_info", "made up", dt.date(2025, 7, 3))],
+                                 "feed string, line string, dt date")
+    for rows in (applog.page_views(_log(spark, [GOOD, GOOD])), product_feeds.conform_feeds(feed),
+                 product_feeds.conform_feed(feed, "base_info")):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        assert plan.rindex("Exchange") > plan.rindex("Aggregate")

@@ -49,3 +49,15 @@ def test_copies_are_searched_only_after_the_rows_are_dealt_out(spark):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1
         assert plan.rindex("Exchange") > plan.rindex("Aggregate")
+
+
+def test_views_carry_only_the_columns_a_query_reads(spark):
+    log = _log(spark, [GOOD, GOOD, GOOD.replace('"m1"', '"m1","md":"x"'), QUOTED_TS, BAD_UID])
+    sessions = applog.page_views(log).where("page_id = 'home'").select("session_id")
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange")
+    assert "session_id" in below and "channel" not in below and "app_version" not in below
+    assert "= home" in below and "= home" not in above
+    # Lines that differ only in fields nobody reads are still two views.
+    assert [r.session_id for r in sessions.collect()] == ["s1", "s1"]
+    assert applog.page_views(log).where("user_id is null").count() == 2

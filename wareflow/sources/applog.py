Page views: shuffle only the columns a query reads

Symptom: item_daily_monitor shuffled 220 MB to read 0.05 GB of tables; most of it was page views on their way to the search for repeated lines.
Evidence: Removing copies compared every column, so counting the views of a session (stage of 137 MB) carried all 14 columns, though it reads two.
Fix: Copies are found by the line's hash and the four columns that queries filter on. Spark drops the other columns before the shuffle when nobody reads them, and still filters first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 763 s, shuffle 2.31 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 352 -> 276 MB; at 6 GB of input CPU 3041 -> 2953 s, shuffle 14.08 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 837 -> 784 s, shuffle 2.30 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 352 -> 276 MB.

@@ -49,6 +49,10 @@ PAGE_VIEW_SCHEMA = T.StructType([
 ])
 
 
+# Columns that queries pick page views by.
+FILTER_COLUMNS = ("dt", "user_id", "page_id", "item_type")
+
+
 def normalize_channel(ch) -> F.Column:
     """Channel text trimmed and lower-cased, so variants do not split it."""
     return F.lower(strip_ws(ch))
@@ -108,16 +112,17 @@ def page_views(log: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
     Lines are deduplicated on a SHA-256 of their text after parsing and
     filtering, so the shuffle carries only page views and their narrow
     columns rather than whole raw lines.  Equal hashes mean equal lines and
-    so equal parsed columns, which makes a plain ``distinct`` (a hash
-    aggregation) equivalent to keeping one row per hash.  Few lines repeat, so
-    the views are dealt out by hash first: a task that reads a large file would
-    otherwise hold all its views in memory to find the few copies.  ``dt`` is
-    the event date.
+    so equal parsed columns.  Only the hash and ``FILTER_COLUMNS`` are grouped
+    by: Spark then leaves the other columns out of the shuffle where a query
+    does not read them, and still filters on the grouped ones before it.  Few
+    lines repeat, so the views are dealt out by hash first: a task that reads a
+    large file would otherwise hold all its views in memory to find the few
+    copies.  ``dt`` is the event date.
     """
     parsed = parse_lines(log.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
     out = page_view_columns(views, extra_common)
-    return out.repartition("line_key").distinct().drop("line_key")
+    return out.repartition("line_key").dropDuplicates(["line_key", *FILTER_COLUMNS]).drop("line_key")
 
 
 def quarantine(log: DataFrame) -> DataFrame:

Positions in visits: read the log and shuffle the views once

Symptom: store_visit_detail shuffled 293 MB to read 0.03 GB, and parsed the whole log twice.
Evidence: The views are read for their positions and again for the table that links a visit's ten-minute parts. The join's check for missing keys reached only one of the two reads, and they needed different columns, so Spark could not share the parsed log (93 and 111 MB) or the shuffle after it.
Fix: sequence_in_groups shuffles rows by group and bucket first, and both reads use the same columns and filter, so Spark runs them from one shuffle. Page views are deduplicated with a plain grouping, because Spark did not share a shuffle that follows dropDuplicates. The join is always a merge join, as both sides grow with the log. Rows without a time, which parsed views never are, no longer count in a group's positions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 499 s, shuffle 3.84 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.27 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 386 -> 172 MB; at 6 GB of input CPU 3442 -> 2053 s, shuffle 23.64 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.61 GB, longest task 53 -> 43 s, peak JVM execution memory of a task 294 -> 210 MB; with hot keys, at 1 GB of input CPU 821 -> 547 s, shuffle 3.84 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.27 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 386 -> 172 MB.

@@ -24,29 +24,37 @@ def sequence_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     on the next row of the group, NULL on the last row) and ``first_<c>``
     for each column of ``firsts`` (the value on the group's first row).
 
-    ``bucket`` must be non-decreasing along ``order`` within a group, and
-    ``order`` must sort ties the same way everywhere (make it total when
-    successors matter).
+    ``bucket`` must be non-decreasing along ``order`` within a group; rows that
+    ``order`` leaves tied are sorted by their other columns.  Rows without a
+    key or bucket value are left out.
+
+    The rows are shuffled once, by group and bucket, and read from there twice:
+    for the per-bucket table and for the positions.  Spark shares a shuffle
+    only between equal reads, so both sort by the same columns, and the join's
+    filter on missing keys is applied before they part.
     """
-    keys, order, carry, firsts = list(keys), list(order), list(carry), list(firsts)
-    packed = list(dict.fromkeys(carry + firsts))
-    rows = df.withColumn("_b", bucket)
+    keys, carry, firsts = list(keys), list(carry), list(firsts)
+    order = list(dict.fromkeys([*order, *carry, *firsts, *(c for c in df.columns if c not in keys)]))
     part = keys + ["_b"]
+    rows = df.withColumn("_b", bucket)
+    for key in part:
+        rows = rows.where(F.col(key).isNotNull())
+    rows = rows.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order)
-    head = F.min(F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)],
-                          *[F.col(c).alias(f"v_{c}") for c in packed])).alias("_first")
-    stats = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"), head)
+    stats = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_cnt"),
+                                    F.min(F.struct(*order)).alias("_first"))
     over = Window.partitionBy(*keys).orderBy("_b")
     before = over.rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select(
         *part, "_cnt",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("group_rows"),
-        *[F.lead(F.col(f"_first.v_{c}")).over(over).alias(f"_nb_{c}") for c in carry],
-        *[F.first(F.col(f"_first.v_{c}")).over(over).alias(f"first_{c}") for c in firsts])
+        *[F.lead(F.col(f"_first.{c}")).over(over).alias(f"_nb_{c}") for c in carry],
+        *[F.first(F.col(f"_first.{c}")).over(over).alias(f"first_{c}") for c in firsts])
     local = rows.select("*", F.row_number().over(w).alias("_rn"),
                         *[F.lead(c).over(w).alias(f"_nl_{c}") for c in carry])
-    joined = local.join(stats, part)
+    # Both sides grow with the rows, so neither is copied to every executor.
+    joined = local.join(stats.hint("merge"), part)
     last = F.col("_rn") == F.col("_cnt")
     nexts = [F.when(last, F.col(f"_nb_{c}")).otherwise(F.col(f"_nl_{c}")).alias(f"next_{c}")
              for c in carry]

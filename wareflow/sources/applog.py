@@ -114,15 +114,19 @@ def page_views(log: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
     columns rather than whole raw lines.  Equal hashes mean equal lines and
     so equal parsed columns.  Only the hash and ``FILTER_COLUMNS`` are grouped
     by: Spark then leaves the other columns out of the shuffle where a query
-    does not read them, and still filters on the grouped ones before it.  Few
-    lines repeat, so the views are dealt out by hash first: a task that reads a
-    large file would otherwise hold all its views in memory to find the few
-    copies.  ``dt`` is the event date.
+    does not read them, and still filters on the grouped ones before it.  The
+    hash comes last, so that like views lie together and later shuffles pack
+    well; after ``dropDuplicates`` Spark would not share those between readers.
+    Few lines repeat, so the views are dealt out by hash first: a task that
+    reads a large file would otherwise hold all its views in memory to find the
+    few copies.  ``dt`` is the event date.
     """
     parsed = parse_lines(log.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
     out = page_view_columns(views, extra_common)
-    return out.repartition("line_key").dropDuplicates(["line_key", *FILTER_COLUMNS]).drop("line_key")
+    columns = [c for c in out.columns if c != "line_key"]
+    others = [F.first(c).alias(c) for c in columns if c not in FILTER_COLUMNS]
+    return out.repartition("line_key").groupBy(*FILTER_COLUMNS, "line_key").agg(*others).select(*columns)
 
 
 def quarantine(log: DataFrame) -> DataFrame:

@@ -61,3 +61,10 @@ def test_views_carry_only_the_columns_a_query_reads(spark):
     # Lines that differ only in fields nobody reads are still two views.
     assert [r.session_id for r in sessions.collect()] == ["s1", "s1"]
     assert applog.page_views(log).where("user_id is null").count() == 2
+
+
+def test_line_hash_is_shuffled_as_bytes(spark):
+    views = applog.page_views(_log(spark, [GOOD, GOOD, BAD_UID]))
+    assert "unhex(sha2(" in views._jdf.queryExecution().executedPlan().toString().split("Exchange")[1]
+    assert sorted(r.device_id for r in views.collect()) == ["m1", "m3"]
+    assert tuple(views.columns) == applog.PAGE_VIEW_COLUMNS

Page views: shuffle the line's hash as bytes, not as text

Symptom: channel_traffic_report shuffled 70 MB to read 0.03 GB, most of it page views on their way to the search for repeated lines.
Evidence: That shuffle was 53 MB for 458,855 views. Each carried its line's SHA-256 as 64 hex digits, more than any other column.
Fix: The hash is turned into its 32 bytes before the shuffle. It is the same hash, so the same lines count as copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 522 -> 541 s, shuffle 0.88 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 40 -> 41 s, peak JVM execution memory of a task 277 -> 159 MB; at 6 GB of input CPU 2422 -> 2387 s, shuffle 5.50 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 107 -> 101 s, peak JVM execution memory of a task 386 -> 319 MB; with hot keys, at 1 GB of input CPU 565 -> 588 s, shuffle 0.88 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 277 -> 159 MB.

@@ -123,7 +123,8 @@ def page_views(log: DataFrame, extra_common: tuple[str, ...] = ()) -> DataFrame:
     """
     parsed = parse_lines(log.select("line"))
     views = parsed.where(F.col("is_valid") & F.col("j.page.page_id").isNotNull())
-    out = page_view_columns(views, extra_common)
+    # As bytes the hash takes half the room of its hex text.
+    out = page_view_columns(views, extra_common).withColumn("line_key", F.unhex("line_key"))
     columns = [c for c in out.columns if c != "line_key"]
     others = [F.first(c).alias(c) for c in columns if c not in FILTER_COLUMNS]
     return out.repartition("line_key").groupBy(*FILTER_COLUMNS, "line_key").agg(*others).select(*columns)
